@@ -49,8 +49,8 @@ def replay_refresh_schedule_job(spark: SparkSession, data_dir: str, first: str =
     """Replay the 4-day refresh cadence over the last half year."""
     panels, quotes, rates, instruments = _landed(spark, data_dir)
     store = _seeded_store(spark, data_dir)
-    return rf.replay_schedule(store, "macro_daily", panels, quotes, rates, instruments,
-                              rf.schedule(first, last, every_days))
+    return rf.replay_store_batched(store, "macro_daily", panels, quotes, rates, instruments,
+                                   rf.schedule(first, last, every_days))
 
 
 def stored_vs_rebuilt_diff_job(spark: SparkSession, data_dir: str, as_of: str = "2027-01-01T00:00:00") -> DataFrame:

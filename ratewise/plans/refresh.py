@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ratewise.catalog import STORED_COLUMNS
 from ratewise.operators import align as al
@@ -110,3 +110,61 @@ def replay_schedule(store: TableStore, name: str, panels: DataFrame, quotes: Dat
     for as_of in as_ofs:
         out = refresh(store, name, panels, quotes, rates, instruments, as_of)
     return out
+
+
+_RUN_SEP = "|run="
+
+
+def replay_schedule_batched(stored: DataFrame, panels: DataFrame, quotes: DataFrame, rates: DataFrame,
+                            instruments: DataFrame, as_ofs: list[str], history_days: int = 15 * 365) -> DataFrame:
+    """The table :func:`replay_schedule` leaves, computed as one plan instead of one job chain per run.
+
+    Every landed row is copied to each run whose ``as_of`` is after its
+    ``loaded_at``, and each ``(panel, run)`` pair is integrated as a series of
+    its own, so all runs share one clustering and one set of windows.  A run
+    inserts its integrated rows after the panel's mark and before its own
+    day; the mark before run ``r`` is the greatest of the initial mark and
+    every earlier run's integrated dates before that run's day, a running
+    maximum read with one range window over runs.  Work
+    grows with rows times runs, as running the refreshes one by one does, but
+    without a separate plan, shuffle and write per run.
+    """
+    runs = F.array(*[F.struct(F.lit(i).alias("run"), _ts(a).alias("as_of")) for i, a in enumerate(as_ofs)])
+    ids = panels.select("series_id").distinct()
+
+    def per_run(df: DataFrame) -> DataFrame:
+        seen = F.filter(runs, lambda r: r["as_of"] > F.col("loaded_at"))
+        return (df.join(ids, "series_id", "left_semi").select("*", F.explode(seen).alias("_r"))
+                .withColumn("series_id", F.concat("series_id", F.lit(_RUN_SEP), F.col("_r.run").cast("string")))
+                .drop("_r"))
+
+    closes = quote_scan(per_run(quotes), instruments, cluster_by_series=True)
+    obs = rate_scan(per_run(rates), instruments, cluster_by_series=True)
+    panel = al.integrate_panel(closes, obs)
+    as_of_by_run = F.element_at(runs, F.col("run") + 1)["as_of"]
+    panel = (panel.withColumn("run", F.substring_index("series_id", _RUN_SEP, -1).cast("int"))
+             .withColumn("series_id", F.substring_index("series_id", _RUN_SEP, 1))
+             .withColumn("as_of", as_of_by_run)
+             .withColumn("day", F.to_date("as_of")))
+    marks0 = stored.groupBy("series_id").agg(F.max("date").alias("_mark0"))
+    earlier_runs = Window.partitionBy("series_id").orderBy("run").rangeBetween(Window.unboundedPreceding, -1)
+    in_range = (F.col("date") < F.col("day")) & (F.col("date") >= F.date_sub(F.col("day"), history_days))
+    stored_before = F.max(F.when(in_range, F.col("date"))).over(earlier_runs)
+    lo = F.coalesce(F.greatest(F.col("_mark0"), F.col("_stored_before")),
+                    F.date_sub(F.col("day"), history_days + 1))
+    inserted = (panel.join(marks0, "series_id", "left")
+                .withColumn("_stored_before", stored_before)
+                .where((F.col("date") > lo) & (F.col("date") < F.col("day")))
+                .withColumn("created_at", F.col("as_of")).withColumn("updated_at", F.col("as_of"))
+                .select(*STORED_COLUMNS))
+    return stored.select(*STORED_COLUMNS).unionByName(inserted)
+
+
+def replay_store_batched(store: TableStore, name: str, panels: DataFrame, quotes: DataFrame, rates: DataFrame,
+                         instruments: DataFrame, as_ofs: list[str]) -> DataFrame:
+    """Validate the rows the replay inserts, write the resulting table and return it."""
+    store.ensure(name, STORED_SCHEMA)
+    table = replay_schedule_batched(store.read(name), panels, quotes, rates, instruments, as_ofs)
+    ps.require_valid(table, "replayed table")
+    store.replace(name, table)
+    return store.read(name)
