@@ -55,7 +55,7 @@ def minmax_inverse(y: Column, stats_min: Column, stats_range: Column) -> Column:
 
 def samples_global_scaled(features: DataFrame, window: int = WINDOW_SIZE,
                           train_share: float = 0.72, validation_end: float = 0.90,
-                          with_window: bool = True) -> DataFrame:
+                          with_window: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Windows of the ``window`` rows before each origin row, labelled by its scaled return.
 
     Features and the label are scaled per series over all rows.  For each row
@@ -63,10 +63,10 @@ def samples_global_scaled(features: DataFrame, window: int = WINDOW_SIZE,
     ``r - window .. r - 1`` oldest first; ``label`` is the scaled
     ``target_return`` of row ``r``.  With ``m`` samples numbered ``k`` by date,
     ``train`` is ``k < floor(0.72 m)``, ``validation`` ``k < floor(0.90 m)``,
-    then ``test``.
+    then ``test``.  ``carry`` names origin-row columns kept unscaled as ``raw_<name>``.
     """
     w = Window.partitionBy("series_id").orderBy("date")
-    base = features.select("series_id", "date", *SCALED_COLUMNS)
+    base = features.select("series_id", "date", *SCALED_COLUMNS, *[F.col(c).alias(f"raw_{c}") for c in carry])
     scaled = minmax_scale(base, SCALED_COLUMNS)
     df = (scaled.withColumn("_r", F.row_number().over(w) - 1)
           .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("series_id"))))
@@ -78,12 +78,14 @@ def samples_global_scaled(features: DataFrame, window: int = WINDOW_SIZE,
     k = F.col("_r") - window
     split = (F.when(k < F.floor(m * F.lit(train_share)), "train")
              .when(k < F.floor(m * F.lit(validation_end)), "validation").otherwise("test"))
-    return (df.select(*cols, F.col(LABEL).alias("label"), split.alias("split"), "_r")
+    return (df.select(*cols, F.col(LABEL).alias("label"), split.alias("split"), "_r",
+                      *[f"raw_{c}" for c in carry])
             .where(F.col("_r") >= window).drop("_r"))
 
 
 def samples_window_scaled(features: DataFrame, window: int = WINDOW_SIZE, test_share: float = 0.1,
-                          validation_share: float = 0.2, with_window: bool = True) -> DataFrame:
+                          validation_share: float = 0.2, with_window: bool = True,
+                          carry: tuple[str, ...] = ()) -> DataFrame:
     """Windows of ``window`` rows ending at the origin row, scaled inside each window.
 
     Each feature is scaled by its own minimum and maximum within the window
@@ -94,7 +96,8 @@ def samples_window_scaled(features: DataFrame, window: int = WINDOW_SIZE, test_s
     """
     w = Window.partitionBy("series_id").orderBy("date")
     frame = w.rowsBetween(-(window - 1), Window.currentRow)
-    df = (features.select("series_id", "date", *FEATURE_COLUMNS, LABEL)
+    df = (features.select("series_id", "date", *FEATURE_COLUMNS, LABEL,
+                          *[F.col(c).alias(f"raw_{c}") for c in carry])
           .withColumn("_r", F.row_number().over(w) - 1)
           .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("series_id"))))
     cols = ["series_id", F.col("date").alias("origin_date")]
@@ -113,7 +116,7 @@ def samples_window_scaled(features: DataFrame, window: int = WINDOW_SIZE, test_s
     split = (F.when(k >= p, "test").when(k < F.ceil(p * F.lit(1.0 - validation_share)), "train")
              .otherwise("validation"))
     return (df.where((F.col("_r") >= window - 1) & (F.col("_r") <= F.col("_n") - 2))
-            .select(*cols, F.col(LABEL).alias("label"), split.alias("split")))
+            .select(*cols, F.col(LABEL).alias("label"), split.alias("split"), *[f"raw_{c}" for c in carry]))
 
 
 def split_diagnostics(samples: DataFrame) -> DataFrame:
