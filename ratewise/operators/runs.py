@@ -16,8 +16,10 @@ def latest_run(runs: DataFrame) -> DataFrame:
     is per series; the top-1 filter runs as a window group limit.
     """
     w = Window.partitionBy("series_id").orderBy(F.col("trained_date").desc(), F.col("run_id").desc())
-    return (runs.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")
-            .withColumn("model_type", F.coalesce(F.col("model_type"), F.lit(DEFAULT_MODEL_TYPE))))
+    latest = runs.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")
+    if "model_type" in runs.columns:
+        latest = latest.withColumn("model_type", F.coalesce(F.col("model_type"), F.lit(DEFAULT_MODEL_TYPE)))
+    return latest
 
 
 def latest_run_summary(runs: DataFrame) -> DataFrame:
