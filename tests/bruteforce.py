@@ -150,3 +150,77 @@ def frames_match(spark_df, ref: pd.DataFrame, keys, cols, rel=1e-9):
         both = np.isnan(a) & np.isnan(b)
         close = np.isclose(a, b, rtol=rel, atol=1e-9)
         assert np.all(both | close), (c, a[~(both | close)][:5], b[~(both | close)][:5])
+
+
+def advice(folder):
+    req = read(folder, "exchange_requests").drop_duplicates("request_id")
+    runs = read(folder, "run_records")
+    by_series = {sid: g for sid, g in runs.groupby("series_id")}
+    out = []
+    for r in req.itertuples(index=False):
+        g = by_series.get(r.series_id)
+        run = None
+        if g is not None:
+            cand = g[g.trained_date <= r.requested_at]
+            if len(cand):
+                run = cand.sort_values(["trained_date", "run_id"]).iloc[-1]
+        rate = r.current_rate
+        missing = rate is None or (isinstance(rate, float) and math.isnan(rate)) or rate == 0 or \
+            r.travel_date is None or (not isinstance(r.travel_date, str) and pd.isna(r.travel_date))
+        preds = list(run.predicted_rates) if run is not None else []
+        status = "missing_input" if missing else ("no_forecast" if run is None or not preds else "ok")
+        row = {"request_id": r.request_id, "status": status, "run_id": None if run is None else run.run_id,
+               "action": None, "min_rate": np.nan, "day_number": np.nan, "amount": np.nan}
+        if status == "ok":
+            h = preds[-min(7, len(preds)):]
+            mn = min(h)
+            b = h.index(mn)
+            diff = rate - mn
+            action = "wait" if diff > 1 else ("exchange_now" if diff < -1 else "any_time")
+            row.update(action=action, min_rate=mn, day_number=b + 1 if action == "wait" else np.nan,
+                       amount=100 * abs(diff) if action != "any_time" else np.nan)
+        out.append(row)
+    return pd.DataFrame(out)
+
+
+def early_stop(folder, patience=15, max_epochs=100):
+    lh = read(folder, "loss_history").drop_duplicates(["run_id", "epoch"])
+    out = []
+    for rid, g in lh.groupby("run_id"):
+        g = g.sort_values("epoch").head(max_epochs)
+        epochs, vals = list(g.epoch), list(g.val_loss)
+        best_v, best_k, stop = None, -1, len(epochs) - 1
+        for k, v in enumerate(vals):
+            if v is not None and not math.isnan(v) and (best_v is None or v < best_v):
+                best_v, best_k = v, k
+            if k - best_k >= patience:
+                stop = k
+                break
+        sel_k = -1
+        best_v2 = None
+        for k in range(stop + 1):
+            v = vals[k]
+            if v is not None and not math.isnan(v) and (best_v2 is None or v < best_v2):
+                best_v2, sel_k = v, k
+        out.append({"run_id": rid, "stop_epoch": epochs[stop],
+                    "selected_epoch": epochs[sel_k] if sel_k >= 0 else np.nan,
+                    "selected_val_loss": best_v2 if best_v2 is not None else np.nan,
+                    "stopped_early": stop < len(epochs) - 1})
+    return pd.DataFrame(out)
+
+
+def rates_asof(folder):
+    closes = valid_closes(folder)
+    obs = rate_obs(folder)
+    rows = []
+    for sid, g in closes.groupby("series_id"):
+        days = pd.date_range(g.date.min(), g.date.max(), freq="D").date
+        per = {m: obs[(obs.series_id == sid) & (obs.measure == m)].sort_values("date") for m in RATES}
+        for d in days:
+            row = {"series_id": sid, "date": d}
+            for m, o in per.items():
+                before = o[o.date <= d]
+                row[m] = before.value.iloc[-1] if len(before) else (o.value.iloc[0] if len(o) else np.nan)
+            row["ird"] = row["us_rate"] - row["kr_rate"]
+            rows.append(row)
+    return pd.DataFrame(rows)
