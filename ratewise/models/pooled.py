@@ -10,7 +10,8 @@ feature dimension.  Each round is scored on the validation split, and early
 stopping keeps the round with the lowest validation Huber loss (``patience``
 rounds without a strictly lower one, at most ``max_rounds``; a round whose
 weights no longer change ends the search because every later round would
-repeat it).
+repeat it; when no training residual of the first, unweighted round lies
+outside ``delta`` the first round already minimises the Huber objective).
 
 This is a different model family from a recurrent network; it is chosen
 because it trains as a handful of distributed aggregations and scores with
@@ -46,10 +47,15 @@ class FitResult:
 
 
 def _losses(model: LinearRegressionModel, data: DataFrame, delta: float) -> dict:
+    """Mean Huber loss per split, and the number of training rows outside ``delta``."""
     scored = model.transform(data)
-    rows = (scored.groupBy("split").agg(F.avg(huber(F.col("label") - F.col("prediction"), delta)).alias("loss"))
+    r = F.col("label") - F.col("prediction")
+    rows = (scored.groupBy("split").agg(F.avg(huber(r, delta)).alias("loss"),
+                                        F.sum((F.abs(r) > delta).cast("long")).alias("outside"))
             .collect())
-    return {r["split"]: r["loss"] for r in rows}
+    out = {x["split"]: x["loss"] for x in rows}
+    out["_outside"] = sum(x["outside"] for x in rows if x["split"] == "train")
+    return out
 
 
 def _num(v):
@@ -100,6 +106,8 @@ def fit_huber_irls(samples: DataFrame, *, delta: float = 1.0, reg_param: float =
             prev_model = model
             if since_best >= patience or (change is not None and change <= tol):
                 break
+            if rnd == 0 and losses["_outside"] == 0:
+                break
     finally:
         data.unpersist()
     return FitResult(model=best[2], best_round=best[1], history=history)

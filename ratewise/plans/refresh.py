@@ -127,10 +127,15 @@ def replay_schedule_batched(stored: DataFrame, panels: DataFrame, quotes: DataFr
     every earlier run's integrated dates before that run's day, a running
     maximum read with one range window over runs.  Work
     grows with rows times runs, as running the refreshes one by one does, but
-    without a separate plan, shuffle and write per run.
+    without a separate plan, shuffle and write per run.  Market history a
+    panel's new rows cannot depend on is cut first (:func:`history_cut`), so
+    only recent rows are copied per run.
     """
     runs = F.array(*[F.struct(F.lit(i).alias("run"), _ts(a).alias("as_of")) for i, a in enumerate(as_ofs)])
     ids = panels.select("series_id").distinct()
+    cut = history_cut(quotes, instruments, stored, as_ofs[0])
+    quotes = (quotes.join(cut, "series_id", "left")
+              .where(F.col("_cut").isNull() | (F.col("date") >= F.col("_cut"))).drop("_cut"))
 
     def per_run(df: DataFrame) -> DataFrame:
         seen = F.filter(runs, lambda r: r["as_of"] > F.col("loaded_at"))
@@ -160,6 +165,35 @@ def replay_schedule_batched(stored: DataFrame, panels: DataFrame, quotes: DataFr
     return stored.select(*STORED_COLUMNS).unionByName(inserted)
 
 
+def history_cut(quotes: DataFrame, instruments: DataFrame, stored: DataFrame, first_as_of: str) -> DataFrame:
+    """Per panel, the earliest market date the replay still needs: ``series_id, _cut``.
+
+    Rows inserted by any run are dated after the panel's stored mark.  If
+    every market measure has a close dated at or before the mark that is
+    present in every run's view (all deliveries of that key carry a close,
+    and the first arrived before the first run), the filled values after the
+    mark depend only on market rows from the earliest such date on: the
+    nearest known value before any later day lies at or after it, and so do
+    the rows counted between.  Panels without such a date for every measure,
+    or without a mark, get no cut.  Rate observations are never cut.
+    """
+    from ratewise.catalog import MARKET_MEASURES, market_codes
+
+    codes = F.broadcast(market_codes(instruments))
+    q = (quotes.where(F.dayofweek("date").between(2, 6))
+         .join(codes, F.col("instrument") == codes["code"]))
+    present = F.col("close").isNotNull() & ~F.isnan("close")
+    keys = (q.groupBy("series_id", "measure", "date")
+            .agg(F.min(present.cast("int")).alias("_all_present"), F.min("loaded_at").alias("_first"))
+            .where((F.col("_all_present") == 1) & (F.col("_first") < _ts(first_as_of))))
+    marks = stored.groupBy("series_id").agg(F.max("date").alias("_mark"))
+    last_known = (keys.join(marks, "series_id").where(F.col("date") <= F.col("_mark"))
+                  .groupBy("series_id", "measure").agg(F.max("date").alias("_c")))
+    return (last_known.groupBy("series_id")
+            .agg(F.min("_c").alias("_cut"), F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") == len(MARKET_MEASURES)).select("series_id", "_cut"))
+
+
 def replay_store_batched(store: TableStore, name: str, panels: DataFrame, quotes: DataFrame, rates: DataFrame,
                          instruments: DataFrame, as_ofs: list[str]) -> DataFrame:
     """Validate the rows the replay inserts, write the resulting table and return it."""
