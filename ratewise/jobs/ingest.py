@@ -115,9 +115,16 @@ def daily_rates_asof_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.daily_rates_asof(valid_closes(spark, data_dir), rate_observations(spark, data_dir))
 
 
-def integrate_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each panel's gap-free daily table of 15 measures."""
-    return al.integrate_panel(valid_closes(spark, data_dir), rate_observations(spark, data_dir))
+def integrate_panel_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Each panel's gap-free daily table of 15 measures.
+
+    Panels that lose every row because a whole measure is missing are
+    recorded in the ``dropped_panels`` table of ``store``.
+    """
+    closes, obs = valid_closes(spark, data_dir), rate_observations(spark, data_dir)
+    store = store or TableStore(spark, scratch_path(spark, "integrate"))
+    store.replace("dropped_panels", al.missing_measures(closes, obs))
+    return al.integrate_panel(closes, obs)
 
 
 def dropped_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,13 +181,15 @@ def merge_into_store(store, name: str, batch: DataFrame, now, *, report: dict |
     from ratewise.sources.tables import STORED_SCHEMA
 
     store.ensure(name, STORED_SCHEMA)
-    batch = batch.select(*[c for c in STORED_COLUMNS if c in batch.columns])
-    require_valid(batch, "batch")
-    n = batch.count()
-    if report is not None:
-        report["batch_rows"] = n
-    if n == 0:
-        return store.read(name)
-    merged = upsert(store.read(name), batch, now)
-    store.replace(name, merged)
+    batch = batch.select(*[c for c in STORED_COLUMNS if c in batch.columns]).persist()
+    try:
+        require_valid(batch, "batch")
+        n = batch.count()
+        if report is not None:
+            report["batch_rows"] = n
+        if n == 0:
+            return store.read(name)
+        store.replace(name, upsert(store.read(name), batch, now))
+    finally:
+        batch.unpersist()
     return store.read(name)

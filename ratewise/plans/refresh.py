@@ -55,9 +55,12 @@ def rebuild(quotes: DataFrame, rates: DataFrame, instruments: DataFrame, as_of:
 def rebuild_store(store: TableStore, name: str, quotes: DataFrame, rates: DataFrame, instruments: DataFrame,
                   as_of: str) -> DataFrame:
     """Validate a full rebuild and replace the stored table with it."""
-    table = rebuild(quotes, rates, instruments, as_of)
-    ps.require_valid(table, "rebuild")
-    store.replace(name, table)
+    table = rebuild(quotes, rates, instruments, as_of).persist()
+    try:
+        ps.require_valid(table, "rebuild")
+        store.replace(name, table)
+    finally:
+        table.unpersist()
     return store.read(name)
 
 
@@ -86,10 +89,12 @@ def refresh(store: TableStore, name: str, panels: DataFrame, quotes: DataFrame,
     batch = refresh_batch(panels, stored, quotes, rates, instruments, as_of)
     out = ps.merge_into_store(store, name, batch, _ts(as_of), report=report)
     if report is not None:
-        report["status"] = ps.table_status(out)
         cut = _ts(as_of)
-        report["missing_sources"] = al.missing_measures(
-            quote_scan(quotes, instruments, loaded_before=cut), rate_scan(rates, instruments, loaded_before=cut))
+        store.replace(f"{name}_status", ps.table_status(out))
+        store.replace(f"{name}_missing_sources", al.missing_measures(
+            quote_scan(quotes, instruments, loaded_before=cut), rate_scan(rates, instruments, loaded_before=cut)))
+        report["status"] = store.read(f"{name}_status")
+        report["missing_sources"] = store.read(f"{name}_missing_sources")
     return out
 
 
@@ -198,7 +203,10 @@ def replay_store_batched(store: TableStore, name: str, panels: DataFrame, quotes
                          instruments: DataFrame, as_ofs: list[str]) -> DataFrame:
     """Validate the rows the replay inserts, write the resulting table and return it."""
     store.ensure(name, STORED_SCHEMA)
-    table = replay_schedule_batched(store.read(name), panels, quotes, rates, instruments, as_ofs)
-    ps.require_valid(table, "replayed table")
-    store.replace(name, table)
+    table = replay_schedule_batched(store.read(name), panels, quotes, rates, instruments, as_ofs).persist()
+    try:
+        ps.require_valid(table, "replayed table")
+        store.replace(name, table)
+    finally:
+        table.unpersist()
     return store.read(name)
