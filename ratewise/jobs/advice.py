@@ -57,3 +57,35 @@ SELECT series_id, CAST(requested_at AS DATE) AS day, channel, count(*) AS n_rows
        count(DISTINCT CASE WHEN travel_date IS NOT NULL THEN request_id END) AS n_with_travel_date
 FROM exchange_requests GROUP BY 1, 2, 3
 """
+
+
+_ADVICE_BASE_SQL = """
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM exchange_requests),
+runs AS (SELECT DISTINCT ON (series_id, trained_date) series_id, run_id, trained_date, predicted_rates
+         FROM run_records ORDER BY series_id, trained_date, run_id DESC),
+m AS (SELECT req.*, runs.run_id, runs.predicted_rates
+      FROM req ASOF LEFT JOIN runs ON req.series_id = runs.series_id AND runs.trained_date <= req.requested_at),
+v AS (SELECT *, CASE WHEN current_rate IS NULL OR isnan(current_rate) OR current_rate = 0 OR travel_date IS NULL
+                     THEN 'missing_input'
+                     WHEN run_id IS NULL OR len(predicted_rates) = 0 THEN 'no_forecast' ELSE 'ok' END AS status,
+             predicted_rates[len(predicted_rates) - least(7, len(predicted_rates)) + 1:] AS h
+      FROM m)
+"""
+
+REQUEST_VALIDATION_SQL = _ADVICE_BASE_SQL + """
+SELECT request_id, series_id, requested_at, current_rate, travel_date, status, run_id FROM v
+"""
+
+EXCHANGE_ADVICE_SQL = _ADVICE_BASE_SQL + """,
+s AS (SELECT *, list_min(h) AS mn, list_max(h) AS mx, list_avg(h) AS av,
+             list_position(h, list_min(h)) - 1 AS b, current_rate - list_min(h) AS diff FROM v),
+a AS (SELECT *, CASE WHEN status <> 'ok' THEN NULL WHEN diff > 1 THEN 'wait' WHEN diff < -1 THEN 'exchange_now'
+                     ELSE 'any_time' END AS action FROM s)
+SELECT request_id, series_id, status, run_id, action,
+       CASE WHEN status = 'ok' THEN mn END AS min_rate, CASE WHEN status = 'ok' THEN mx END AS max_rate,
+       CASE WHEN status = 'ok' THEN av END AS avg_rate,
+       CAST(CASE WHEN action = 'wait' THEN b + 1 END AS INTEGER) AS day_number,
+       CASE WHEN action = 'wait' THEN CAST(CAST(requested_at AS DATE) + CAST(b AS INTEGER) AS DATE) END AS best_date,
+       CASE WHEN action IN ('wait', 'exchange_now') THEN abs(diff) * 100 END AS amount
+FROM a
+"""

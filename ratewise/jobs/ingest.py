@@ -133,3 +133,33 @@ def dropped_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if n.endswith("_job")] + ["MARKET_MEASURES"]
+
+
+ALIGN_SERIES_SQL = f"""
+WITH c AS ({QUOTE_SCAN_SQL.replace("AND q.date >= DATE '2012-01-02' AND q.date < DATE '2027-01-01'", "")})
+SELECT series_id, date,
+       max(close) FILTER (WHERE measure = 'usd_krw') AS usd_krw,
+       max(close) FILTER (WHERE measure = 'wti_price') AS wti_price,
+       max(close) FILTER (WHERE measure = 'sp500_index') AS sp500_index,
+       max(close) FILTER (WHERE measure = 'kospi_index') AS kospi_index,
+       max(close) FILTER (WHERE measure = 'usd_jpy') AS usd_jpy,
+       max(close) FILTER (WHERE measure = 'usd_cny') AS usd_cny,
+       max(close) FILTER (WHERE measure = 'eur_usd') AS eur_usd,
+       max(close) FILTER (WHERE measure = 'vix') AS vix,
+       max(close) FILTER (WHERE measure = 'gold') AS gold,
+       max(close) FILTER (WHERE measure = 'dxy') AS dxy
+FROM c GROUP BY series_id, date
+"""
+
+QUOTE_REVISIONS_SQL = """
+WITH q AS (
+  SELECT q.series_id, q.instrument, q.date, q.close, q.loaded_at
+  FROM quotes q JOIN instruments i ON q.instrument = i.code AND i.source = 'market' AND i.active
+  WHERE isodow(q.date) <= 5)
+SELECT series_id, instrument, date, count(*) AS n_rows,
+       count(DISTINCT coalesce(CAST(close AS VARCHAR), 'null')) AS n_values,
+       arg_min(close, loaded_at) AS first_close, min(loaded_at) AS first_loaded_at,
+       arg_max(close, loaded_at) AS last_close, max(loaded_at) AS last_loaded_at
+FROM q GROUP BY 1, 2, 3
+HAVING count(DISTINCT coalesce(CAST(close AS VARCHAR), 'null')) >= 2
+"""

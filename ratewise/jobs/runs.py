@@ -69,3 +69,52 @@ def early_stop_selection_job(spark: SparkSession, data_dir: str, patience: int =
     series = losses.select("run_id", "series_id").dropDuplicates(["run_id"])
     return sel.join(series, "run_id").select("run_id", "series_id", "stop_epoch", "selected_epoch",
                                              "selected_val_loss", "stopped_early")
+
+
+_LATEST_RUNS_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY trained_date DESC, run_id DESC) AS rk
+               FROM run_records) WHERE rk = 1
+"""
+
+FORECAST_HORIZON_SQL = f"""
+WITH l AS ({_LATEST_RUNS_SQL}),
+h AS (SELECT series_id, run_id, len(predicted_rates) AS n, least(7, len(predicted_rates)) AS k, predicted_rates
+      FROM l WHERE len(predicted_rates) > 0),
+p AS (SELECT series_id, run_id, n, k, predicted_rates, unnest(range(k)) AS p FROM h)
+SELECT series_id, run_id, CAST(p + 1 AS INTEGER) AS day_number,
+       CAST(DATE '2027-01-01' + CAST(p AS INTEGER) AS DATE) AS forecast_date,
+       predicted_rates[n - k + p + 1] AS rate
+FROM p
+"""
+
+HORIZON_STATS_SQL = f"""
+WITH h AS ({FORECAST_HORIZON_SQL})
+SELECT series_id, CAST(count(*) AS INTEGER) AS n, min(rate) AS min_rate, max(rate) AS max_rate,
+       avg(rate) AS avg_rate, CAST(arg_min(day_number, (rate, day_number)) AS INTEGER) AS best_day_number,
+       arg_min(forecast_date, (rate, day_number)) AS best_date
+FROM h GROUP BY series_id
+"""
+
+BACKTEST_TAIL_SQL = f"""
+WITH l AS ({_LATEST_RUNS_SQL}),
+c AS (SELECT series_id, run_id, predicted_rates, actual_rates, dates,
+             least(len(predicted_rates), len(actual_rates), len(dates)) AS L FROM l),
+p AS (SELECT *, unnest(range(greatest(L - 60, 0), L)) AS pos FROM c WHERE L > 0)
+SELECT series_id, run_id, CAST(pos AS INTEGER) AS pos, dates[pos + 1] AS date,
+       predicted_rates[pos + 1] AS predicted_rate, actual_rates[pos + 1] AS actual_rate
+FROM p
+"""
+
+LOSS_HISTORY_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT ON (run_id, epoch) * FROM loss_history),
+a AS (SELECT run_id, any_value(series_id) AS series_id, CAST(count(*) AS INTEGER) AS epochs,
+             arg_min(loss, epoch) AS first_loss, arg_min({'v': val_loss}, epoch).v AS first_val_loss,
+             arg_max(loss, epoch) AS last_loss, arg_max({'v': val_loss}, epoch).v AS last_val_loss,
+             arg_min(epoch, (val_loss, epoch)) FILTER (WHERE val_loss IS NOT NULL) AS best_epoch,
+             min(val_loss) AS best_val_loss
+      FROM d GROUP BY run_id)
+SELECT run_id, series_id, epochs, first_loss, first_val_loss, last_loss, last_val_loss,
+       first_val_loss / nullif(first_loss, 0) AS first_ratio, last_val_loss / nullif(last_loss, 0) AS last_ratio,
+       best_epoch, best_val_loss, CAST(CASE WHEN epochs - 15 > 0 THEN epochs - 15 END AS INTEGER) AS marker_epoch
+FROM a
+"""
