@@ -39,7 +39,7 @@ def quote_scan_job(spark: SparkSession, data_dir: str, start: str = "2012-01-02"
 QUOTE_SCAN_SQL = """
 WITH won AS (
   SELECT q.series_id, i.measure, q.date,
-         arg_max(q.close, q.loaded_at) AS close
+         arg_max({'v': q.close}, q.loaded_at).v AS close
   FROM quotes q JOIN instruments i
     ON q.instrument = i.code AND i.source = 'market' AND i.active
   WHERE isodow(q.date) <= 5 AND q.date >= DATE '2012-01-02' AND q.date < DATE '2027-01-01'
@@ -59,7 +59,7 @@ def rate_scan_job(spark: SparkSession, data_dir: str, start: str = "2011-01-01",
 RATE_SCAN_SQL = """
 WITH won AS (
   SELECT r.series_id, i.measure, r.date,
-         arg_max(r.value, r.realtime_start) AS value, max(r.realtime_start) AS realtime_start
+         arg_max({'v': r.value}, r.realtime_start).v AS value, max(r.realtime_start) AS realtime_start
   FROM rates r JOIN instruments i ON r.indicator = i.code AND i.source = 'rates'
   WHERE r.date >= DATE '2011-01-01' AND r.date < DATE '2027-01-01'
   GROUP BY 1, 2, 3)
@@ -158,8 +158,8 @@ WITH q AS (
   WHERE isodow(q.date) <= 5)
 SELECT series_id, instrument, date, count(*) AS n_rows,
        count(DISTINCT coalesce(CAST(close AS VARCHAR), 'null')) AS n_values,
-       arg_min(close, loaded_at) AS first_close, min(loaded_at) AS first_loaded_at,
-       arg_max(close, loaded_at) AS last_close, max(loaded_at) AS last_loaded_at
+       arg_min({'v': close}, loaded_at).v AS first_close, min(loaded_at) AS first_loaded_at,
+       arg_max({'v': close}, loaded_at).v AS last_close, max(loaded_at) AS last_loaded_at
 FROM q GROUP BY 1, 2, 3
 HAVING count(DISTINCT coalesce(CAST(close AS VARCHAR), 'null')) >= 2
 """
