@@ -174,9 +174,12 @@ def merge_into_store(store, name: str, batch: DataFrame, now, *, report: dict |
     """Validate ``batch``, merge it into table ``name`` of ``store`` and commit; return the table.
 
     A batch with a repeated key or a missing target is rejected whole; an
-    empty batch commits nothing.  The merged table is written as a new
-    snapshot (the old one is still being read while merging).  ``report``
-    receives the batch row count.
+    empty batch commits nothing.  When every batch row is dated after its
+    series' high-water mark (the incremental refresh), the rows are new keys
+    and are appended with ``created_at = updated_at = now``: no stored row is
+    read beyond two columns, and nothing is rewritten.  Otherwise the merged
+    table is written as a new snapshot (the old one is still being read
+    while merging).  ``report`` receives the batch row count.
     """
     from ratewise.sources.tables import STORED_SCHEMA
 
@@ -189,7 +192,17 @@ def merge_into_store(store, name: str, batch: DataFrame, now, *, report: dict |
             report["batch_rows"] = n
         if n == 0:
             return store.read(name)
-        store.replace(name, upsert(store.read(name), batch, now))
+        now_col = now if not isinstance(now, str) else F.lit(now).cast("timestamp_ntz")
+        stored = store.read(name)
+        marks = high_water_mark(stored)
+        overlapping = (batch.join(marks, "series_id").where(F.col("date") <= F.col("mark"))
+                       .limit(1).count())
+        if overlapping == 0:
+            fresh = batch.select("series_id", "date", *STORED_MEASURES, now_col.alias("created_at"),
+                                 now_col.alias("updated_at"))
+            store.append(name, fresh)
+        else:
+            store.replace(name, upsert(stored, batch, now))
     finally:
         batch.unpersist()
     return store.read(name)

@@ -32,9 +32,12 @@ def latest_quote_deliveries(quotes: DataFrame, instruments: DataFrame, *,
     """Winning delivery per ``(series_id, measure, date)``, close possibly missing.
 
     Returns ``series_id, instrument, measure, date, close, loaded_at``.  The
-    catalog join is a broadcast of the fixed instrument catalog.  With
-    ``cluster_by_series`` the rows are hash-partitioned by series first, so
-    that this aggregation and every later per-series window share one shuffle.
+    catalog join is a broadcast of the fixed instrument catalog.  The
+    aggregation combines map-side, so re-delivered copies collapse before the
+    shuffle however many there are.  With ``cluster_by_series`` the
+    de-duplicated rows (at most one per instrument and day) are then
+    hash-partitioned by series, so every later per-series step (pivot, as-of
+    rates, fill, daily change) reuses that one partitioning.
     """
     q = quotes.select("series_id", "instrument", "date", "close", "loaded_at")
     if loaded_before is not None:
@@ -46,11 +49,10 @@ def latest_quote_deliveries(quotes: DataFrame, instruments: DataFrame, *,
     q = q.where(_is_weekday(F.col("date")))
     codes = F.broadcast(market_codes(instruments))
     q = q.join(codes, q["instrument"] == codes["code"]).drop("code")
-    if cluster_by_series:
-        q = q.repartition("series_id")
-    return (q.groupBy("series_id", "instrument", "measure", "date")
-            .agg(F.max_by("close", "loaded_at").alias("close"),
-                 F.max("loaded_at").alias("loaded_at")))
+    won = (q.groupBy("series_id", "instrument", "measure", "date")
+           .agg(F.max_by("close", "loaded_at").alias("close"),
+                F.max("loaded_at").alias("loaded_at")))
+    return won.repartition("series_id") if cluster_by_series else won
 
 
 def quote_scan(quotes: DataFrame, instruments: DataFrame, *, start: str | None = None,
@@ -77,20 +79,19 @@ def quote_quarantine(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     ``superseded`` (a later ``loaded_at`` exists for the key) and
     ``missing_close``.  One output row per input row, repeats included.
 
-    Identical rows are counted, not compared pairwise: rows are clustered by
-    the quote key, identical rows collapse to one row with a copy count, the
-    key's latest load comes from a window over the same clustering, and the
-    copies are expanded again at the end.
+    Identical rows are counted, not compared pairwise: they collapse to one
+    row with a copy count in an aggregation that combines map-side (so a huge
+    group of copies never reaches one task), the key's latest load comes from
+    a window over the distinct rows, and the copies are expanded again at the
+    end (see :func:`expand_copies`).
     """
     key = ["series_id", "instrument", "date"]
     all_cols = quotes.columns
-    grouped = (quotes.repartition(*key)
-               .groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_copies")))
+    grouped = quotes.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_copies"))
     latest = F.max("loaded_at").over(Window.partitionBy(*key))
     codes = F.broadcast(market_codes(instruments).select("code").distinct())
-    labelled = (grouped.withColumn("_latest", latest)
-                .join(codes, grouped["instrument"] == codes["code"], "left")
-                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
+    labelled = expand_copies(grouped.withColumn("_latest", latest)
+                             .join(codes, grouped["instrument"] == codes["code"], "left"), "_copies", "_copy")
     reason = (F.when(F.col("code").isNull(), "unknown_instrument")
               .when(~_is_weekday(F.col("date")), "weekend")
               .when(F.col("_copy") > 1, "duplicate")
@@ -101,6 +102,25 @@ def quote_quarantine(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
                            reason.alias("reason"))
 
 
+def expand_copies(df: DataFrame, count: str, index: str, chunk: int = 100_000) -> DataFrame:
+    """One row per copy, ``index`` numbering the copies 1..``count``.
+
+    Groups of up to ``chunk`` copies expand in place.  Larger groups are first
+    cut into chunk rows, which are spread over tasks before they expand, so a
+    group of copies holding a large share of the data is not regenerated by
+    a single task.  Only those few chunk rows are shuffled.
+    """
+    small = df.where(F.col(count) <= chunk).withColumn(index, F.explode(F.sequence(F.lit(1), F.col(count))))
+    n_chunks = F.ceil(F.col(count) / chunk).cast("int")
+    big = (df.where(F.col(count) > chunk)
+           .withColumn("_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
+           .repartition("_chunk")
+           .withColumn(index, F.explode(F.sequence(F.col("_chunk") * chunk + 1,
+                                                   F.least((F.col("_chunk") + 1) * chunk, F.col(count)))))
+           .drop("_chunk"))
+    return small.unionByName(big)
+
+
 def quote_revisions(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     """Quote keys delivered with two or more distinct closes (NULL and NaN count as values).
 

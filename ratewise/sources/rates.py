@@ -29,9 +29,8 @@ def rate_scan(rates: DataFrame, instruments: DataFrame, *, start: str | None = N
         r = r.where(F.col("date") < F.lit(end).cast("date"))
     codes = F.broadcast(rate_codes(instruments))
     r = r.join(codes, r["indicator"] == codes["code"]).drop("code", "loaded_at")
-    if cluster_by_series:
-        r = r.repartition("series_id")
     won = (r.groupBy("series_id", "measure", "date")
            .agg(F.max_by("value", "realtime_start").alias("value"),
                 F.max("realtime_start").alias("realtime_start")))
-    return won.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    won = won.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    return won.repartition("series_id") if cluster_by_series else won

@@ -110,3 +110,23 @@ def test_quarantine_reasons_and_law(spark):
     accepted = labels.where(F.col("reason") == "accepted").select("series_id", "date", "close")
     scan = quote_scan(q, _instruments(spark)).select("series_id", "date", "close")
     assert accepted.exceptAll(scan).count() == 0 and scan.exceptAll(accepted).count() == 0
+
+
+def test_expand_copies_spreads_large_groups(spark):
+    from ratewise.sources.quotes import expand_copies
+    df = spark.createDataFrame([("a", 1), ("b", 3), ("c", 7)], "k string, n long")
+    out = expand_copies(df, "n", "i", chunk=3)
+    got = sorted((r.k, r.i) for r in out.collect())
+    assert got == [("a", 1)] + [("b", i) for i in range(1, 4)] + [("c", i) for i in range(1, 8)]
+
+
+def test_merge_of_new_dates_appends_and_equals_full_merge(spark):
+    d = [dt.date(2026, 1, i) for i in range(1, 5)]
+    stored = _stored(spark, [("s", d[0], 1.0, OLD), ("s", d[1], 2.0, OLD)])
+    batch = _stored(spark, [("s", d[2], 3.0, OLD), ("s", d[3], 4.0, OLD), ("t", d[0], 5.0, OLD)])
+    store = TableStore(spark, scratch_path(spark, "test-store"))
+    store.replace("t", stored)
+    out = ps.merge_into_store(store, "t", batch, NOW)
+    assert len(store.live_paths("t")) == 2
+    full = ps.upsert(stored, batch, NOW)
+    assert out.exceptAll(full).count() == 0 and full.exceptAll(out).count() == 0
