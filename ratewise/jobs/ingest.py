@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratewise.catalog import MARKET_MEASURES
 from ratewise.operators import align as al
 from ratewise.session import scratch_path, tune_for_wide_plans
 from ratewise.sources.quotes import quote_quarantine, quote_revisions, quote_scan
@@ -132,8 +131,6 @@ def dropped_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.missing_measures(valid_closes(spark, data_dir), rate_observations(spark, data_dir))
 
 
-__all__ = [n for n in dir() if n.endswith("_job")] + ["MARKET_MEASURES"]
-
 
 ALIGN_SERIES_SQL = f"""
 WITH c AS ({QUOTE_SCAN_SQL.replace("AND q.date >= DATE '2012-01-02' AND q.date < DATE '2027-01-01'", "")})

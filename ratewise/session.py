@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,7 +66,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-before-used folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/ratewise/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)
