@@ -10,12 +10,17 @@ returns rows of the declared ``schema``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
+# Ship this module's code with each task, so executors need only NumPy and pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RIDGE_SCHEMA = ("series_id string, n_train long, intercept double, coefficients array<double>, "
                 "train_huber double")
 

@@ -14,9 +14,15 @@ independent of the data.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+# Ship this module's code with each task, so executors need only NumPy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LAYER_SIZES = (64, 32, 16)
 BN_EPSILON = 1e-3
 

@@ -62,3 +62,25 @@ def test_lstm_step_matches_scalar_definition():
         h = sig(z[3]) * np.tanh(c)
     assert lstm(x, k, r, b, return_sequences=False)[0, 0] == pytest.approx(h)
     assert forward is not None
+
+
+def test_sequence_scoring_in_spark_matches_numpy(spark):
+    from ratewise.models.sequence import LAYER_SIZES, score_windows
+    rng = np.random.default_rng(2)
+    u1, u2, d = LAYER_SIZES
+    n_feat = 3
+
+    def direction(n_in, u):
+        return (rng.normal(scale=0.2, size=(n_in, 4 * u)), rng.normal(scale=0.2, size=(u, 4 * u)), np.zeros(4 * u))
+
+    def bn(n):
+        return {"gamma": np.ones(n), "beta": np.zeros(n), "mean": np.zeros(n), "var": np.ones(n)}
+
+    w = {"l1_fwd": direction(n_feat, u1), "l1_bwd": direction(n_feat, u1), "bn1": bn(2 * u1),
+         "l2_fwd": direction(2 * u1, u2), "l2_bwd": direction(2 * u1, u2), "bn2": bn(2 * u2),
+         "dense1": (rng.normal(scale=0.2, size=(2 * u2, d)), np.zeros(d)), "out": (rng.normal(size=(d, 1)), np.zeros(1))}
+    wins = rng.normal(size=(6, 5, n_feat))
+    df = spark.createDataFrame([(i, wins[i].tolist()) for i in range(6)], "k int, window array<array<double>>")
+    got = {r.k: r.score for r in score_windows(spark, df, w).collect()}
+    ref = forward(wins, w)
+    assert np.allclose([got[i] for i in range(6)], ref, atol=1e-12)
