@@ -33,7 +33,7 @@ def rebuild_panel_store_job(spark: SparkSession, data_dir: str, as_of: str = "20
 
 def _seeded_store(spark: SparkSession, data_dir: str) -> TableStore:
     store = TableStore(spark, scratch_path(spark, "panel-store"))
-    store.replace("macro_daily", read_table(spark, data_dir, "macro_daily"))
+    ps.write_panel_table(store, "macro_daily", read_table(spark, data_dir, "macro_daily"))
     return store
 
 

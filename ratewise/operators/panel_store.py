@@ -170,6 +170,14 @@ def approx_quantiles(df: DataFrame, value: str, probs: list[float], names: list[
     return agg.select("series_id", "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
+YEAR_PART = "_year"
+
+
+def write_panel_table(store, name: str, df: DataFrame) -> str:
+    """Replace a stored panel table, partitioned by calendar year for later partial merges."""
+    return store.replace_partitioned(name, df.select(*STORED_COLUMNS), YEAR_PART, F.year("date"))
+
+
 def merge_into_store(store, name: str, batch: DataFrame, now, *, report: dict | None = None) -> DataFrame:
     """Validate ``batch``, merge it into table ``name`` of ``store`` and commit; return the table.
 
@@ -177,9 +185,13 @@ def merge_into_store(store, name: str, batch: DataFrame, now, *, report: dict |
     empty batch commits nothing.  When every batch row is dated after its
     series' high-water mark (the incremental refresh), the rows are new keys
     and are appended with ``created_at = updated_at = now``: no stored row is
-    read beyond two columns, and nothing is rewritten.  Otherwise the merged
-    table is written as a new snapshot (the old one is still being read
-    while merging).  ``report`` receives the batch row count.
+    read beyond two columns, and nothing is rewritten.  Otherwise, on a table
+    stored by year (:func:`write_panel_table`), only the calendar years the
+    batch touches are read, merged and written as new partitions (the old
+    snapshot is still being read while merging); the other years are neither
+    read nor rewritten.  A table not yet stored by year is merged whole once
+    and written by year.  ``report`` receives the
+    batch row count.
     """
     from ratewise.sources.tables import STORED_SCHEMA
 
@@ -197,12 +209,20 @@ def merge_into_store(store, name: str, batch: DataFrame, now, *, report: dict |
         marks = high_water_mark(stored)
         overlapping = (batch.join(marks, "series_id").where(F.col("date") <= F.col("mark"))
                        .limit(1).count())
+        by_year = store.partition_column(name) == YEAR_PART
         if overlapping == 0:
             fresh = batch.select("series_id", "date", *STORED_MEASURES, now_col.alias("created_at"),
                                  now_col.alias("updated_at"))
-            store.append(name, fresh)
+            if by_year:
+                store.append(name, fresh, part=YEAR_PART, value=F.year("date"))
+            else:
+                store.append(name, fresh)
+        elif by_year:
+            years = sorted(r[0] for r in batch.select(F.year("date")).distinct().collect())
+            touched = stored.where(F.year("date").isin(years))
+            store.overwrite_partitions(name, upsert(touched, batch, now), YEAR_PART, F.year("date"), years)
         else:
-            store.replace(name, upsert(stored, batch, now))
+            write_panel_table(store, name, upsert(stored, batch, now))
     finally:
         batch.unpersist()
     return store.read(name)

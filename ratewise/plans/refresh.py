@@ -58,7 +58,7 @@ def rebuild_store(store: TableStore, name: str, quotes: DataFrame, rates: DataFr
     table = rebuild(quotes, rates, instruments, as_of).persist()
     try:
         ps.require_valid(table, "rebuild")
-        store.replace(name, table)
+        ps.write_panel_table(store, name, table)
     finally:
         table.unpersist()
     return store.read(name)
@@ -206,7 +206,7 @@ def replay_store_batched(store: TableStore, name: str, panels: DataFrame, quotes
     table = replay_schedule_batched(store.read(name), panels, quotes, rates, instruments, as_ofs).persist()
     try:
         ps.require_valid(table, "replayed table")
-        store.replace(name, table)
+        ps.write_panel_table(store, name, table)
     finally:
         table.unpersist()
     return store.read(name)

@@ -4,8 +4,11 @@ Spark cannot safely overwrite a parquet table it is reading, and an in-place
 overwrite on an object store is not atomic.  Each write therefore lands in a
 fresh snapshot folder, and a one-row commit is then appended to the table's
 ``_commits`` log.  Readers see the newest ``replace`` commit plus every later
-``append`` commit; a write that fails before its commit is invisible.  Nothing
-is ever deleted, so a replayed job cannot destroy data.
+``append`` commit; an ``overwrite`` commit replaces only the listed values of a
+partition column, so earlier snapshots are read with those partitions
+filtered out (partition pruning skips their files).  A write that fails
+before its commit is invisible.  Nothing is ever deleted, so a replayed job
+cannot destroy data.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-_COMMIT_SCHEMA = "version STRING, path STRING, mode STRING"
+_COMMIT_SCHEMA = "version STRING, path STRING, mode STRING, part STRING, parts ARRAY<STRING>"
 
 
 class TableStore:
@@ -37,39 +40,63 @@ class TableStore:
             return []
         return sorted(rows, key=lambda r: r["version"])
 
-    def live_paths(self, name: str) -> list[str]:
-        """Snapshot folders that make up the current table, oldest first."""
-        commits = self._commits(name)
-        live: list[str] = []
-        for row in commits:
+    def _live(self, name: str) -> list[tuple[str, str | None, list[str]]]:
+        """``(path, partition column, excluded values)`` of the current table, oldest first."""
+        live: list[tuple[str, str | None, list[str]]] = []
+        for row in self._commits(name):
             if row["mode"] == "replace":
-                live = [row["path"]]
+                live = [(row["path"], row["part"], [])]
+            elif row["mode"] == "overwrite":
+                gone = list(row["parts"] or [])
+                live = [(p, c, sorted(set(ex) | set(gone))) for p, c, ex in live]
+                live.append((row["path"], row["part"], []))
             else:
-                live.append(row["path"])
+                live.append((row["path"], row["part"], []))
         return live
 
+    def partition_column(self, name: str) -> str | None:
+        """The partition column shared by every live snapshot of ``name``, else None."""
+        cols = {c for _, c, _ in self._live(name)}
+        return cols.pop() if len(cols) == 1 else None
+
+    def live_paths(self, name: str) -> list[str]:
+        """Snapshot folders that make up the current table, oldest first."""
+        return [p for p, _, _ in self._live(name)]
+
     def exists(self, name: str) -> bool:
         return bool(self.live_paths(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        paths = self.live_paths(name)
-        if not paths:
+        """The current table.  A partition column used by ``overwrite`` is not returned."""
+        live = self._live(name)
+        if not live:
             if schema is None:
                 raise FileNotFoundError(f"table {name!r} has no committed snapshot under {self.root}")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
+        parts = []
+        for path, col, excluded in live:
+            df = self.spark.read.parquet(path)
+            if col:
+                if excluded:
+                    df = df.where(~F.col(col).cast("string").isin(excluded))
+                df = df.drop(col)
+            parts.append(df)
+        out = parts[0]
+        for df in parts[1:]:
+            out = out.unionByName(df)
         if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+            out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return out
 
-    def _commit(self, name: str, df: DataFrame, mode: str, partition_by: list[str] | None) -> str:
+    def _commit(self, name: str, df: DataFrame, mode: str, partition_by: list[str] | None,
+                part: str | None = None, parts: list[str] | None = None) -> str:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/v={version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        (self.spark.createDataFrame([(version, path, mode)], _COMMIT_SCHEMA)
+        (self.spark.createDataFrame([(version, path, mode, part, parts)], _COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").json(self._log(name)))
         return path
 
@@ -77,10 +104,28 @@ class TableStore:
         """Make ``df`` the whole table (a new snapshot; earlier ones stay on disk)."""
         return self._commit(name, df, "replace", partition_by)
 
-    def append(self, name: str, df: DataFrame, key: list[str] | None = None) -> str:
-        """Add rows; with ``key``, rows whose key is already stored are skipped (idempotent)."""
+    def replace_partitioned(self, name: str, df: DataFrame, part: str, value) -> str:
+        """Make ``df`` the whole table, stored partitioned by ``part = value`` (a column expression)."""
+        return self._commit(name, df.withColumn(part, value), "replace", [part], part=part)
+
+    def overwrite_partitions(self, name: str, df: DataFrame, part: str, value, values: list) -> str:
+        """Replace the rows of partitions ``values`` of ``part`` with ``df``; other partitions stay.
+
+        ``df`` must hold exactly the new rows of those partitions.
+        """
+        return self._commit(name, df.withColumn(part, value), "overwrite", [part], part=part,
+                            parts=[str(v) for v in values])
+
+    def append(self, name: str, df: DataFrame, key: list[str] | None = None, part: str | None = None,
+               value=None) -> str:
+        """Add rows; with ``key``, rows whose key is already stored are skipped (idempotent).
+
+        With ``part`` the rows are stored partitioned by ``part = value``.
+        """
         if key and self.exists(name):
             df = df.join(self.read(name).select(*key).distinct(), key, "left_anti")
+        if part:
+            return self._commit(name, df.withColumn(part, value), "append", [part], part=part)
         return self._commit(name, df, "append", None)
 
     def ensure(self, name: str, schema: T.StructType) -> bool:

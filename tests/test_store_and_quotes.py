@@ -130,3 +130,19 @@ def test_merge_of_new_dates_appends_and_equals_full_merge(spark):
     assert len(store.live_paths("t")) == 2
     full = ps.upsert(stored, batch, NOW)
     assert out.exceptAll(full).count() == 0 and full.exceptAll(out).count() == 0
+
+
+def test_merge_rewrites_only_touched_years(spark):
+    d_old, d_new = dt.date(2024, 5, 1), dt.date(2026, 5, 1)
+    stored = _stored(spark, [("s", d_old, 1.0, OLD), ("s", d_new, 2.0, OLD)])
+    batch = _stored(spark, [("s", d_new, 7.0, OLD)])
+    store = TableStore(spark, scratch_path(spark, "test-store"))
+    ps.write_panel_table(store, "t", stored)
+    out = ps.merge_into_store(store, "t", batch, NOW)
+    full = ps.upsert(stored, batch, NOW)
+    assert out.exceptAll(full).count() == 0 and full.exceptAll(out).count() == 0
+    assert out.columns == full.columns
+    live = store._live("t")
+    assert live[0][2] == ["2026"] and len(live) == 2
+    again = ps.merge_into_store(store, "t", batch, NOW)
+    assert again.exceptAll(full).count() == 0 and again.count() == 2
