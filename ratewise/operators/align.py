@@ -100,11 +100,20 @@ def _with_rates_asof(df: DataFrame) -> DataFrame:
         for m in RATE_MEASURES])
 
 
-def daily_rates_asof(closes: DataFrame, observations: DataFrame) -> DataFrame:
-    """Every calendar day from a panel's first to last valid quote, with the rates in force."""
-    calendar = (closes.groupBy("series_id").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-                .select("series_id", F.explode(F.sequence("lo", "hi")).alias("date"))
+def daily_rates_asof(closes: DataFrame, observations: DataFrame, lookback: bool = True) -> DataFrame:
+    """Every calendar day from a panel's first to last valid quote, with the rates in force.
+
+    With ``lookback=False`` observations dated before the panel's first day
+    are ignored, as a reindex-then-fill over the range would (a monthly value
+    published before the range is then lost and the first day takes the
+    first observation inside the range).
+    """
+    span = closes.groupBy("series_id").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    calendar = (span.select("series_id", F.explode(F.sequence("lo", "hi")).alias("date"))
                 .withColumn("_kind", F.lit(1)))
+    if not lookback:
+        observations = (observations.join(span.select("series_id", "lo"), "series_id")
+                        .where(F.col("date") >= F.col("lo")).drop("lo"))
     obs = _observation_rows(observations).withColumn("_kind", F.lit(0))
     unioned = calendar.unionByName(obs, allowMissingColumns=True)
     out = _with_rates_asof(unioned).where(F.col("_kind") == 1)

@@ -119,6 +119,28 @@ def samples_window_scaled(features: DataFrame, window: int = WINDOW_SIZE, test_s
             .select(*cols, F.col(LABEL).alias("label"), split.alias("split"), *[f"raw_{c}" for c in carry]))
 
 
+def sliding_windows(df: DataFrame, columns: list[str], label: str, window: int = WINDOW_SIZE,
+                    label_offset: int = 0, drop_last: bool = False) -> DataFrame:
+    """Raw windows of ``window`` rows per series, labelled ``label_offset`` rows after their last row.
+
+    ``origin_date`` is the date of the labelling row.  Offset 0 labels a window
+    by its own last row and keeps all ``n - window + 1`` windows
+    (``drop_last`` leaves out the final one); offset 1 labels it by the next
+    row, giving ``n - window`` windows.
+    """
+    w = Window.partitionBy("series_id").orderBy("date")
+    frame = w.rowsBetween(-(window - 1), Window.currentRow)
+    df = (df.withColumn("_r", F.row_number().over(w) - 1)
+          .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("series_id")))
+          .withColumn("_win", F.collect_list(F.array(*columns)).over(frame))
+          .withColumn("_label", F.lead(label, label_offset).over(w) if label_offset else F.col(label))
+          .withColumn("_origin", F.lead("date", label_offset).over(w) if label_offset else F.col("date")))
+    last = F.col("_n") - 1 - label_offset - (1 if drop_last else 0)
+    return (df.where((F.col("_r") >= window - 1) & (F.col("_r") <= last))
+            .select("series_id", F.col("_origin").alias("origin_date"), F.col("_win").alias("window"),
+                    F.col("_label").alias("label")))
+
+
 def split_diagnostics(samples: DataFrame) -> DataFrame:
     """Size, share, label mean and deviation, and label-step deviation per split."""
     w = Window.partitionBy("series_id", "split").orderBy("origin_date")

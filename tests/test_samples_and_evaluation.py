@@ -103,3 +103,27 @@ def test_forecast_alignment_uses_origin_row_and_drops_bad_prices(spark):
     out = ev.forecast_alignment(panel, horizon=1).orderBy("origin_date").collect()
     assert [(r.base_price, r.actual_price) for r in out] == [(100.0, 110.0)]
     assert out[0].actual_return == pytest.approx(math.log(1.1))
+
+
+def test_sliding_windows_offsets(spark):
+    rows = [("s", D0 + dt.timedelta(days=i), float(i)) for i in range(5)]
+    df = spark.createDataFrame(rows, "series_id string, date date, x double")
+
+    def labels(**kw):
+        return [r.label for r in sp.sliding_windows(df, ["x"], "x", window=3, **kw).orderBy("origin_date").collect()]
+    assert labels() == [2.0, 3.0, 4.0]
+    assert labels(drop_last=True) == [2.0, 3.0]
+    assert labels(label_offset=1) == [3.0, 4.0]
+    first = sp.sliding_windows(df, ["x"], "x", window=3).orderBy("origin_date").first()
+    assert first.window == [[0.0], [1.0], [2.0]]
+
+
+def test_asof_without_lookback_loses_earlier_observation(spark):
+    from ratewise.operators.align import daily_rates_asof
+    closes = spark.createDataFrame([("s", "usd_krw", dt.date(2024, 1, 30), 1.0), ("s", "usd_krw", dt.date(2024, 2, 2), 1.0)],
+                                   "series_id string, measure string, date date, close double")
+    obs = spark.createDataFrame([("s", "us_rate", dt.date(2024, 1, 1), 5.0), ("s", "us_rate", dt.date(2024, 2, 1), 6.0)],
+                                "series_id string, measure string, date date, value double")
+    full = [r.us_rate for r in daily_rates_asof(closes, obs).orderBy("date").collect()]
+    cut = [r.us_rate for r in daily_rates_asof(closes, obs, lookback=False).orderBy("date").collect()]
+    assert full == [5.0, 5.0, 6.0, 6.0] and cut == [6.0, 6.0, 6.0, 6.0]
