@@ -1,5 +1,3 @@
-import pytest
-
 from ratewise.functions import columns as cl
 
 
@@ -20,4 +18,3 @@ def test_empty_rows_numeric_columns_and_non_finite(spark):
     assert rows == {"a": (None, None), "b": (1.0, None), "c": (None, None)}
     rows = {r.k: r.y for r in cl.clean_non_finite(df, ["y"], fill=0.0).collect()}
     assert rows == {"a": 0.0, "b": 0.0, "c": 0.0}
-    assert pytest is not None

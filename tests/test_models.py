@@ -55,13 +55,15 @@ def test_lstm_step_matches_scalar_definition():
     x = rng.normal(size=(1, 3, 2))
     k, r, b = rng.normal(size=(2, 4)), rng.normal(size=(1, 4)), rng.normal(size=4)
     h = c = 0.0
-    sig = lambda z: 1 / (1 + np.exp(-z))
+
+    def sig(z):
+        return 1 / (1 + np.exp(-z))
+
     for t in range(3):
         z = x[0, t] @ k + h * r[0] + b
         c = sig(z[1]) * c + sig(z[0]) * np.tanh(z[2])
         h = sig(z[3]) * np.tanh(c)
     assert lstm(x, k, r, b, return_sequences=False)[0, 0] == pytest.approx(h)
-    assert forward is not None
 
 
 def test_sequence_scoring_in_spark_matches_numpy(spark):

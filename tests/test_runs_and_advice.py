@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ratewise.operators import advice as ad
 from ratewise.operators import runs as rn
@@ -110,4 +109,3 @@ def test_advice_summary_outcomes(spark):
     out = {r.outcome: r for r in ad.advice_summary(adv).collect()}
     assert out["wait"].n_requests == 2 and out["wait"].total_amount == 5.0 and out["wait"].avg_amount == 5.0
     assert out["missing_input"].total_amount is None
-    assert F is not None
