@@ -16,7 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ratewise.catalog import STORED_COLUMNS
+from ratewise.catalog import MARKET_MEASURES, STORED_COLUMNS, market_codes
 from ratewise.operators import align as al
 from ratewise.operators import panel_store as ps
 from ratewise.sources.quotes import quote_scan
@@ -182,8 +182,6 @@ def history_cut(quotes: DataFrame, instruments: DataFrame, stored: DataFrame, fi
     the rows counted between.  Panels without such a date for every measure,
     or without a mark, get no cut.  Rate observations are never cut.
     """
-    from ratewise.catalog import MARKET_MEASURES, market_codes
-
     codes = F.broadcast(market_codes(instruments))
     q = (quotes.where(F.dayofweek("date").between(2, 6))
          .join(codes, F.col("instrument") == codes["code"]))
