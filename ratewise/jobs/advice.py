@@ -89,3 +89,14 @@ SELECT request_id, series_id, status, run_id, action,
        CASE WHEN action IN ('wait', 'exchange_now') THEN abs(diff) * 100 END AS amount
 FROM a
 """
+
+ADVICE_SUMMARY_SQL = _ADVICE_BASE_SQL + """,
+s AS (SELECT *, current_rate - list_min(h) AS diff FROM v),
+a AS (SELECT *, CASE WHEN status <> 'ok' THEN NULL WHEN diff > 1 THEN 'wait' WHEN diff < -1 THEN 'exchange_now'
+                     ELSE 'any_time' END AS action FROM s),
+z AS (SELECT series_id, CAST(requested_at AS DATE) AS day,
+             CASE WHEN status = 'ok' THEN action ELSE status END AS outcome,
+             CASE WHEN action IN ('wait', 'exchange_now') THEN abs(diff) * 100 END AS amount FROM a)
+SELECT series_id, day, outcome, count(*) AS n_requests, sum(amount) AS total_amount, avg(amount) AS avg_amount
+FROM z GROUP BY 1, 2, 3
+"""

@@ -160,3 +160,43 @@ SELECT series_id, instrument, date, count(*) AS n_rows,
 FROM q GROUP BY 1, 2, 3
 HAVING count(DISTINCT coalesce(CAST(close AS VARCHAR), 'null')) >= 2
 """
+
+
+def scan_sql(loaded_before: str | None = None) -> tuple[str, str]:
+    """Valid closes and rate observations over all dates, optionally loaded before a time."""
+    cut_q = f"AND q.loaded_at < TIMESTAMP '{loaded_before}'" if loaded_before else ""
+    cut_r = f"WHERE r.loaded_at < TIMESTAMP '{loaded_before}'" if loaded_before else ""
+    closes = f"""
+      SELECT * FROM (
+        SELECT q.series_id, i.measure, q.date, arg_max({{'v': q.close}}, q.loaded_at).v AS close
+        FROM quotes q JOIN instruments i ON q.instrument = i.code AND i.source = 'market' AND i.active
+        WHERE isodow(q.date) <= 5 {cut_q} GROUP BY 1, 2, 3)
+      WHERE close IS NOT NULL AND NOT isnan(close)"""
+    obs = f"""
+      SELECT * FROM (
+        SELECT r.series_id, i.measure, r.date, arg_max({{'v': r.value}}, r.realtime_start).v AS value
+        FROM rates r JOIN instruments i ON r.indicator = i.code AND i.source = 'rates' {cut_r} GROUP BY 1, 2, 3)
+      WHERE value IS NOT NULL AND NOT isnan(value)"""
+    return closes, obs
+
+
+_CLOSES_SQL, _OBS_SQL = scan_sql()
+
+DAILY_RATES_ASOF_SQL = f"""
+WITH c AS ({_CLOSES_SQL}), o AS ({_OBS_SQL}),
+span AS (SELECT series_id, min(date) AS lo, max(date) AS hi FROM c GROUP BY 1),
+cal AS (SELECT series_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span),
+first_obs AS (SELECT series_id, measure, arg_min(value, date) AS v FROM o GROUP BY 1, 2),
+us AS (SELECT * FROM o WHERE measure = 'us_rate'), kr AS (SELECT * FROM o WHERE measure = 'kr_rate'),
+sp AS (SELECT * FROM o WHERE measure = 'ust_spread'),
+a AS (SELECT cal.series_id, cal.date, us.value AS us_v FROM cal ASOF LEFT JOIN us
+        ON cal.series_id = us.series_id AND cal.date >= us.date),
+b AS (SELECT a.*, kr.value AS kr_v FROM a ASOF LEFT JOIN kr ON a.series_id = kr.series_id AND a.date >= kr.date),
+d AS (SELECT b.*, sp.value AS sp_v FROM b ASOF LEFT JOIN sp ON b.series_id = sp.series_id AND b.date >= sp.date),
+f AS (SELECT d.series_id, d.date,
+             coalesce(us_v, (SELECT v FROM first_obs x WHERE x.series_id = d.series_id AND x.measure = 'us_rate')) AS us_rate,
+             coalesce(kr_v, (SELECT v FROM first_obs x WHERE x.series_id = d.series_id AND x.measure = 'kr_rate')) AS kr_rate,
+             coalesce(sp_v, (SELECT v FROM first_obs x WHERE x.series_id = d.series_id AND x.measure = 'ust_spread')) AS ust_spread
+      FROM d)
+SELECT series_id, date, us_rate, kr_rate, ust_spread, us_rate - kr_rate AS ird FROM f
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratewise.catalog import sourced_measures
+from ratewise.jobs.ingest import scan_sql
 from ratewise.operators import panel_store as ps
 from ratewise.operators import reports as rp
 from ratewise.plans import refresh as rf
@@ -80,3 +81,28 @@ def stale_series_report_job(spark: SparkSession, data_dir: str, as_of: str = "20
     cov = rp.source_coverage(panels, quote_scan(quotes, instruments, loaded_before=cut),
                              rate_scan(rates, instruments, loaded_before=cut), sourced_measures(instruments))
     return rp.staleness(cov, as_of)
+
+
+def _coverage_sql(loaded_before: str | None) -> str:
+    closes, obs = scan_sql(loaded_before)
+    return f"""
+WITH c AS ({closes}), o AS ({obs}),
+u AS (SELECT series_id, measure, date FROM c UNION ALL SELECT series_id, measure, date FROM o),
+cnt AS (SELECT series_id, measure, count(*) AS n, min(date) AS f, max(date) AS l FROM u GROUP BY 1, 2),
+m AS (SELECT measure FROM instruments WHERE code IS NOT NULL AND position IS NOT NULL),
+g AS (SELECT p.series_id, m.measure FROM panels p, m)
+SELECT g.series_id, g.measure, coalesce(cnt.n, 0) AS n_obs, cnt.f AS first_date, cnt.l AS last_date,
+       coalesce(cnt.n, 0) > 0 AS present,
+       CAST(sum(CASE WHEN coalesce(cnt.n, 0) > 0 THEN 1 ELSE 0 END) OVER (PARTITION BY g.series_id) AS INTEGER)
+         AS n_present,
+       CAST((SELECT count(*) FROM m) AS INTEGER) AS n_expected
+FROM g LEFT JOIN cnt ON g.series_id = cnt.series_id AND g.measure = cnt.measure
+"""
+
+
+SOURCE_COVERAGE_SQL = _coverage_sql(None)
+
+STALE_SERIES_REPORT_SQL = f"""
+WITH cov AS ({_coverage_sql("2027-01-01 00:00:00")})
+SELECT series_id, measure, last_date, CAST(DATE '2027-01-01' - last_date AS INTEGER) AS days_stale FROM cov
+"""

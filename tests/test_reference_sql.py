@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from ratewise.jobs import advice, ingest, runs, store
+from ratewise.jobs import advice, ingest, refresh, runs, store
 
 CASES = {
     "quote_scan": (ingest.quote_scan_job, ingest.QUOTE_SCAN_SQL),
@@ -28,6 +28,10 @@ CASES = {
     "request_validation": (advice.request_validation_job, advice.REQUEST_VALIDATION_SQL),
     "exchange_advice": (advice.exchange_advice_job, advice.EXCHANGE_ADVICE_SQL),
     "request_volume_daily": (advice.request_volume_daily_job, advice.REQUEST_VOLUME_DAILY_SQL),
+    "daily_rates_asof": (ingest.daily_rates_asof_job, ingest.DAILY_RATES_ASOF_SQL),
+    "source_coverage": (refresh.source_coverage_job, refresh.SOURCE_COVERAGE_SQL),
+    "stale_series_report": (refresh.stale_series_report_job, refresh.STALE_SERIES_REPORT_SQL),
+    "advice_summary": (advice.advice_summary_job, advice.ADVICE_SUMMARY_SQL),
 }
 
 TABLES = ("instruments", "panels", "quotes", "rates", "macro_daily", "run_records", "loss_history",
