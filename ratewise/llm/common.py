@@ -37,7 +37,16 @@ class Words:
 
     def __init__(self, column: pa.Array, lower: bool = False):
         column = pc.fill_null(column.cast(pa.large_string()), "")
-        split = pc.ascii_split_whitespace(pc.ascii_lower(column) if lower else column)
+        self._code(pc.ascii_split_whitespace(pc.ascii_lower(column) if lower else column))
+
+    @classmethod
+    def separated(cls, column: pa.Array, separator: str) -> Words:
+        """Words parted by single separators instead of white space."""
+        words = object.__new__(cls)
+        words._code(pc.split_pattern(column, separator))
+        return words
+
+    def _code(self, split: pa.Array) -> None:
         coded = split.flatten().dictionary_encode()
         self.distinct: list[bytes] = coded.dictionary.cast(pa.large_binary()).to_pylist()
         self.codes = coded.indices.to_numpy(zero_copy_only=False)
@@ -54,6 +63,12 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def regrouped(self, ends: np.ndarray) -> Words:
+        """The same words by runs of texts: run i is texts ``ends[i]`` to ``ends[i + 1] - 1``."""
+        other = object.__new__(Words)
+        other.distinct, other.codes, other.offsets = self.distinct, self.codes, self.offsets[ends]
+        return other
+
     def owners(self) -> np.ndarray:
         """The text each word belongs to."""
         return np.repeat(np.arange(len(self)), self.counts)
