@@ -87,6 +87,21 @@ def sums_by_run(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+class Shared:
+    """A value sent to every executor once, with the code of its class.
+
+    Plain broadcasts need that code to be installed on the executors.  Read
+    ``value`` once per task, as each read unpacks it.
+    """
+
+    def __init__(self, spark: SparkSession, value):
+        self.sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @property
+    def value(self):
+        return cloudpickle.loads(self.sent.value)
+
+
 def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratewise.llm.common import Words, fold, offsets_of, sums_by_run
+from ratewise.llm.common import Shared, Words, fold, offsets_of, sums_by_run
 from ratewise.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -134,11 +134,12 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     if model is None:
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(UNKNOWN).alias("lang_pred"),
                            F.lit(0.0).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def run(batches):
+        fitted = shared.value
         for batch in batches:
-            names, scores = shared.value.predict(batch.column(1))
+            names, scores = fitted.predict(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)],
                                              ["doc_id", "lang_pred", "score"])
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratewise.llm.common import Words, chunks_by_size, fold, offsets_of, stage, sums_by_run
+from ratewise.llm.common import Shared, Words, chunks_by_size, fold, offsets_of, stage, sums_by_run
 from ratewise.llm.pattern_packing import cut_lengths
 from ratewise.sources.tables import read_table
 
@@ -183,7 +183,7 @@ def coded_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     ``rare`` lists the other words, whose counts are joined later.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = Shared(docs.sparkSession, vocabulary)
 
     def run(batches):
         known = shared.value
@@ -238,13 +238,14 @@ def train(coded: DataFrame, vocabulary: Vocabulary, states: int = STATES) -> Hid
 
     names = [f"s{k}" for k in range(states)]
     for _ in range(PASSES if n else 0):
-        shared = coded.sparkSession.sparkContext.broadcast(model)
+        shared = Shared(coded.sparkSession, model)
 
         def run(batches):
+            tables = shared.value
             total = np.zeros((1 + states + CLASSES, states))
             for batch in batches:
                 for part in training_runs(*unpacked(batch.column(0))):
-                    start, move, emit = shared.value.expected_counts(*part)
+                    start, move, emit = tables.expected_counts(*part)
                     total += np.concatenate([start[None, :], move, emit])
             some = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(total[some, k]) for k in range(states))],
@@ -255,7 +256,6 @@ def train(coded: DataFrame, vocabulary: Vocabulary, states: int = STATES) -> Hid
         total = np.zeros((1 + states + CLASSES, states))
         total[found["row"].to_numpy()] = np.stack([found[s].to_numpy() for s in names], axis=1)
         model = HiddenMarkovModel.from_counts(total[0], total[1:1 + states], total[1 + states:], shares)
-        shared.unpersist()
     return model
 
 
@@ -277,7 +277,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     vocabulary = Vocabulary(sent["word"].to_pylist(), sent["n"].to_pylist(), tokens, types)
     vocabulary.weigh(counts)
     coded = stage(spark, coded_documents(docs, vocabulary), "coded-documents")
-    shared = spark.sparkContext.broadcast((train(coded, vocabulary), np.log10(vocabulary.weights)))
+    shared = Shared(spark, (train(coded, vocabulary), np.log10(vocabulary.weights)))
 
     def run(batches):
         model, logs = shared.value

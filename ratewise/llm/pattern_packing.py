@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ratewise.llm.common import offsets_of, ragged_positions, stage
+from ratewise.llm.common import Shared, offsets_of, ragged_positions, stage
 from ratewise.llm.tokens import WordEncoder, read_vocabulary
 from ratewise.sources.tables import read_table
 
@@ -221,12 +221,13 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str |
     schema = f"{PIECES}, sequence_id long, offset long"
     if not histogram.any():
         return spark.createDataFrame([], schema)
-    places = spark.sparkContext.broadcast(Places(packing_plan(histogram), capacity))
+    shared = Shared(spark, Places(packing_plan(histogram), capacity))
 
     def put(batches):
+        places = shared.value
         for batch in batches:
             length, rank = (batch.column(k).to_numpy() for k in ("length", "rank"))
-            where = places.value.find(length, rank)
+            where = places.find(length, rank)
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in ("doc_id", "piece", "start", "length",
                                                                           "ids_crc32")), *map(pa.array, where)],
                                              ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id",
