@@ -147,6 +147,20 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
             .mapInArrow(run, "doc_id long, lang_pred string, score double"))
 
 
+def drop_unidentified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """``docs`` without the rows that have no language: null or letterless texts, or all when there is no model."""
+    shared = Shared(docs.sparkSession, model)
+    text = docs.columns.index("text")
+
+    def run(batches):
+        fitted = shared.value
+        for batch in batches:
+            found = fitted.predict(batch.column(text))[0] if fitted else [UNKNOWN] * len(batch)
+            yield batch.filter(pa.array([name != UNKNOWN for name in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def identify_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, and whether it was held out from learning."""
     docs = read_table(spark, data_dir, "documents")

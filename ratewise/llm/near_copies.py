@@ -160,6 +160,15 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits:
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
+    """``docs`` with one document of every near-duplicate group, the one of smallest ``doc_id``.
+
+    Of rows that repeat an id, one stays.
+    """
+    copies = near_copies(docs, shingle_words, most_bits).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+
+
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_copies(read_table(spark, data_dir, "documents"))

@@ -140,6 +140,21 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, SCHEMA)
 
 
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """The documents that ``quality_rules`` keeps, with their clean text and its ``n_chars``; other columns stay."""
+    places = {name: docs.columns.index(name) for name in ("doc_id", "text", "n_chars")}
+
+    def run(batches):
+        for batch in batches:
+            found = judge(batch.column(places["doc_id"]), batch.column(places["text"]))
+            columns = list(batch.columns)
+            columns[places["text"]] = found["clean_text"].cast(batch.schema.field("text").type)
+            columns[places["n_chars"]] = pc.utf8_length(found["clean_text"]).cast(batch.schema.field("n_chars").type)
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(found["kept"])
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality_rules(read_table(spark, data_dir, "documents")).drop("clean_text")
