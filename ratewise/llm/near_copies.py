@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ratewise.llm.common import Words, stage
 from ratewise.sources.tables import read_table
@@ -117,11 +117,10 @@ def link_groups(bits: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     rows in proportion to its size.
     """
     spark = bits.sparkSession
-    indexed = bits.select("bits", F.inline(variants(F.col("bits"), most_bits)))
-    shared = indexed.groupBy("place", "signature").agg(F.min("bits").alias("first"), F.max("bits").alias("last"))
-    near_first = (indexed.join(shared.where("first <> last"), ["place", "signature"])
-                  .where((F.col("bits") != F.col("first")) & (distance("bits", "first") <= most_bits))
-                  .select(F.col("bits").alias("a"), F.col("first").alias("b")))
+    sharing = Window.partitionBy("place", "signature")
+    near_first = (bits.select("bits", F.inline(variants(F.col("bits"), most_bits)))
+                  .select(F.col("bits").alias("a"), F.min("bits").over(sharing).alias("b"))
+                  .where((F.col("a") != F.col("b")) & (distance("a", "b") <= most_bits)))
     groups = components(spark, near_first)
 
     sizes = groups.groupBy("root").agg((F.count("*") + 1).alias("size"))
@@ -130,10 +129,7 @@ def link_groups(bits: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
                     .select("bits", F.coalesce("root", "bits").alias("root"), F.coalesce("size", F.lit(1)).alias("size")),
                     "grouped-fingerprints")
     indexed = grouped.select("bits", "root", "size", F.inline(variants(F.col("bits"), most_bits)))
-    mixed = (indexed.groupBy("place", "signature")
-             .agg(F.max(F.struct("size", "root"))["root"].alias("main"), F.min("root").alias("low"),
-                  F.max("root").alias("high")).where("low <> high").select("place", "signature", "main"))
-    strays = (indexed.join(mixed, ["place", "signature"]).where("root <> main")
+    strays = (indexed.withColumn("main", F.max(F.struct("size", "root")).over(sharing)["root"]).where("root <> main")
               .select("place", "signature", F.col("bits").alias("stray"), F.col("root").alias("a")))
     across = (strays.join(indexed, ["place", "signature"])
               .where((F.col("a") != F.col("root")) & (distance("stray", "bits") <= most_bits))
