@@ -87,6 +87,13 @@ def sums_by_run(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def portions(batches: Iterator[pa.RecordBatch], most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches in smaller ones of about ``most_bytes``, which bound a task's memory."""
+    for batch in batches:
+        rows = max(1, len(batch) * most_bytes // max(batch.nbytes, 1))
+        yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
+
 class Shared:
     """A value sent to every executor once, with the code of its class.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratewise.llm.common import Shared, Words, fold, offsets_of, sums_by_run
+from ratewise.llm.common import Shared, Words, fold, offsets_of, portions, sums_by_run
 from ratewise.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -101,18 +101,19 @@ def fit_language_model(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> L
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("lang", "text")
 
     def count(batches):
-        for batch in batches:
+        for batch in portions(batches):
             words = Words(batch.column(1))
             languages = batch.column(0).dictionary_encode()
             n_words = len(words.distinct) or 1
             keys, n = np.unique(np.repeat(languages.indices.to_numpy(zero_copy_only=False), words.counts)
                                 .astype(np.int64) * n_words + words.codes, return_counts=True)
             names = languages.dictionary.to_pylist()
-            rows = [(names[k // n_words], w, c) for k, c in zip(keys.tolist(), n.tolist())
-                    for w in letter_words(words.distinct[k % n_words])]
-            yield pa.RecordBatch.from_pylist([{"lang": a, "word": w, "n": c} for a, w, c in rows],
-                                             pa.schema([("lang", pa.string()), ("word", pa.string()),
-                                                        ("n", pa.int64())]))
+            found = [(names[k // n_words], w, c) for k, c in zip(keys.tolist(), n.tolist())
+                     for w in letter_words(words.distinct[k % n_words])]
+            columns = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in
+                                              zip(columns, (pa.string(), pa.string(), pa.int64()))],
+                                             ["lang", "word", "n"])
 
     counts = sample.mapInArrow(count, "lang string, word string, n long").groupBy("word", "lang").agg(
         F.sum("n").alias("n"))
@@ -138,7 +139,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
 
     def run(batches):
         fitted = shared.value
-        for batch in batches:
+        for batch in portions(batches):
             names, scores = fitted.predict(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)],
                                              ["doc_id", "lang_pred", "score"])
@@ -154,7 +155,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel | None) -> DataFrame
 
     def run(batches):
         fitted = shared.value
-        for batch in batches:
+        for batch in portions(batches):
             found = fitted.predict(batch.column(text))[0] if fitted else [UNKNOWN] * len(batch)
             yield batch.filter(pa.array([name != UNKNOWN for name in found], pa.bool_()))
 

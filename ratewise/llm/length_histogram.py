@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ratewise.llm.tokens import WordEncoder, read_vocabulary
+from ratewise.llm.common import portions
+from ratewise.llm.tokens import TEXT_TOGETHER, WordEncoder, read_vocabulary
 from ratewise.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,7 +24,7 @@ def encoded_lengths(docs: DataFrame, vocabulary: str | None = None) -> DataFrame
 
     def measure(batches):
         encoder = WordEncoder(definition.value)
-        for batch in batches:
+        for batch in portions(batches, TEXT_TOGETHER):
             yield pa.RecordBatch.from_arrays([pa.array(encoder.lengths(batch.column(0)), pa.int64())], ["n_tokens"])
 
     return docs.select("text").mapInArrow(measure, "n_tokens long")

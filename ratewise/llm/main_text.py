@@ -19,7 +19,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratewise.llm.common import Shared, offsets_of
+from ratewise.llm.common import Shared, offsets_of, portions
 from ratewise.llm.page_layouts import MARK, PageMaker
 from ratewise.sources.tables import read_table
 
@@ -266,14 +266,12 @@ def main_text(pages: DataFrame, trees: BoostedTrees | None = None) -> DataFrame:
 
     def run(batches):
         fitted = shared.value
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                read = Pages([x or "" for x in part.column(2).to_pylist()])
-                texts = read.main_texts(fitted.log_odds(read.features()))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string()),
-                                                  pa.array([len(t) for t in texts], pa.int64())],
-                                                 ["page_id", "url", "text", "n_chars"])
+        for batch in portions(batches, 2_000_000):
+            read = Pages([x or "" for x in batch.column(2).to_pylist()])
+            texts = read.main_texts(fitted.log_odds(read.features()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
+                                              pa.array([len(t) for t in texts], pa.int64())],
+                                             ["page_id", "url", "text", "n_chars"])
 
     return (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
             .mapInArrow(run, "page_id long, url string, text string, n_chars long"))

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratewise.llm.common import Shared, Words, chunks_by_size, fold, offsets_of, stage, sums_by_run
+from ratewise.llm.common import (Shared, Words, chunks_by_size, fold, offsets_of, portions, stage,
+                                   sums_by_run)
 from ratewise.llm.pattern_packing import cut_lengths
 from ratewise.sources.tables import read_table
 
@@ -139,7 +140,7 @@ def training_runs(codes: np.ndarray, offsets: np.ndarray):
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` (UTF-8 bytes, A-Z as a-z) and ``n``; the end of a text is the empty word."""
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             words = Words(batch.column(0), lower=True)
             n = np.bincount(words.codes, minlength=len(words.distinct))
             yield pa.RecordBatch.from_arrays([pa.array([*words.distinct, END], pa.binary()),
@@ -188,7 +189,7 @@ def coded_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches):
         known = shared.value
         logs = np.log10(known.counts + SMOOTHING)
-        for batch in batches:
+        for batch in portions(batches):
             words = Words(batch.column(2), lower=True)
             end = known.place.get(END, -1)
             place = np.array([known.place.get(w, -1) for w in words.distinct], np.int64)[words.codes]

@@ -10,7 +10,7 @@ import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ratewise.llm.common import Words, stage
+from ratewise.llm.common import Words, portions, stage
 from ratewise.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,7 +43,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     words is one shingle; one with none, or null, has fingerprint 0.
     """
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             words = Words(batch.column(1), lower=True)
             spelled = np.empty(len(words.distinct), object)
             spelled[:] = words.distinct

@@ -9,15 +9,15 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratewise.llm.common import chunks_by_size, offsets_of, ragged_positions
+from ratewise.llm.common import chunks_by_size, offsets_of, portions, ragged_positions
 from ratewise.llm.pattern_packing import CAPACITY, END_ID, cut_lengths
-from ratewise.llm.tokens import WordEncoder, read_vocabulary
+from ratewise.llm.tokens import TEXT_TOGETHER, WordEncoder, read_vocabulary
 from ratewise.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Ids packed together at once, which bounds a task's memory.
-IDS_TOGETHER = 8_000_000
+IDS_TOGETHER = 4_000_000
 
 SCHEMA = ("input_ids binary, position_ids binary, cu_seqlens array<int>, "
           "doc_ids array<long>, starts array<long>, n_tokens int")
@@ -132,7 +132,7 @@ def packed_ids(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None
                 own = slice(ends[part.start], ends[part.stop])
                 yield pack(doc_ids[part], ids[own], ends[part.start:part.stop + 1] - ends[part.start])
 
-        for batch in batches:
+        for batch in portions(batches, TEXT_TOGETHER):
             if not len(batch):
                 continue
             ids, ends = encoder.encode(batch.column(1))

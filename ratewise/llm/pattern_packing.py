@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ratewise.llm.common import Shared, offsets_of, ragged_positions, stage
-from ratewise.llm.tokens import WordEncoder, read_vocabulary
+from ratewise.llm.common import Shared, offsets_of, portions, ragged_positions, stage
+from ratewise.llm.tokens import TEXT_TOGETHER, WordEncoder, read_vocabulary
 from ratewise.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,7 +53,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | No
 
     def cut(batches):
         encoder = WordEncoder(definition.value)
-        for batch in batches:
+        for batch in portions(batches, TEXT_TOGETHER):
             ids, ends = encoder.encode(batch.column(1))
             texts = np.arange(len(ends) - 1)
             ids = np.insert(ids, ends[1:], END_ID).astype("<u4")

@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratewise.llm.common import Words, offsets_of, ragged_positions, tokenizer_file
+from ratewise.llm.common import Words, offsets_of, portions, ragged_positions, tokenizer_file
 from ratewise.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -180,7 +180,7 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     def run(batches):
         codec = PieceCodec(shared.value)
-        for batch in batches:
+        for batch in portions(batches, 4_000_000):
             ids, ends = codec.encode(batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
@@ -201,7 +201,7 @@ def encoding_digests(docs: DataFrame, model: str | None = None) -> DataFrame:
     def run(batches):
         codec = PieceCodec(shared.value)
         numbers = [b"%d" % i for i in range(codec.size)]
-        for batch in batches:
+        for batch in portions(batches, 4_000_000):
             ids, ends = codec.encode(batch.column(1))
             id_sums, text_sums = [], []
             for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):

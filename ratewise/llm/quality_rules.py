@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratewise.llm.common import Words, offsets_of, sums_by_run
+from ratewise.llm.common import Words, offsets_of, portions, sums_by_run
 from ratewise.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -134,7 +134,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     as an empty one, which is not kept.
     """
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             yield judge(batch.column(0), batch.column(1))
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, SCHEMA)
@@ -145,7 +145,7 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     places = {name: docs.columns.index(name) for name in ("doc_id", "text", "n_chars")}
 
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             found = judge(batch.column(places["doc_id"]), batch.column(places["text"]))
             columns = list(batch.columns)
             columns[places["text"]] = found["clean_text"].cast(batch.schema.field("text").type)

@@ -19,6 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: The vocabulary the length and packing operators use unless told otherwise.
 VOCABULARY = "word_bpe_49k.json"
 
+#: Bytes of text encoded at once: the more, the fewer words are looked up again, and the more memory it takes.
+TEXT_TOGETHER = 16_000_000
+
 #: Marks that may follow a word and are split off before the look-up.
 MARKS = ".,!*#$%&"
 
