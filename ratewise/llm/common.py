@@ -37,7 +37,9 @@ class Words:
 
     def __init__(self, column: pa.Array, lower: bool = False):
         column = pc.fill_null(column.cast(pa.large_string()), "")
-        self._code(pc.ascii_split_whitespace(pc.ascii_lower(column) if lower else column))
+        if lower:  # on a copy, as ascii_lower misreads slices whose bytes start elsewhere in the buffer
+            column = pc.ascii_lower(column.take(pa.array(np.arange(len(column)))))
+        self._code(pc.ascii_split_whitespace(column))
 
     @classmethod
     def separated(cls, column: pa.Array, separator: str) -> Words:

@@ -80,6 +80,18 @@ def distance(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
+def first_shared(a: str, b: str, most_bits: int) -> Column:
+    """Whether ``place`` is the first one at which two fingerprints share a signature, so each link counts once."""
+    differing = F.col(a).bitwiseXOR(F.col(b))
+    found, earlier = F.lit(False), F.lit(True)
+    for mask in segment_masks(most_bits):
+        low, high = (mask & -mask).bit_length() - 1, mask.bit_length() - 1
+        own = differing.bitwiseAND(F.lit(signed(mask)))
+        found = found | (earlier & F.col("place").between(low, high) & ((own != 0) | (F.col("place") == low)))
+        earlier = earlier & (F.bit_count(own) > 1)
+    return found
+
+
 def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Connected components of ``edges`` (long columns ``a``, ``b``): ``node`` and ``root``, its least node.
 
@@ -132,7 +144,8 @@ def link_groups(bits: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     strays = (indexed.withColumn("main", F.max(F.struct("size", "root")).over(sharing)["root"]).where("root <> main")
               .select("place", "signature", F.col("bits").alias("stray"), F.col("root").alias("a")))
     across = (strays.join(indexed, ["place", "signature"])
-              .where((F.col("a") != F.col("root")) & (distance("stray", "bits") <= most_bits))
+              .where((F.col("a") != F.col("root")) & (distance("stray", "bits") <= most_bits)
+                     & first_shared("stray", "bits", most_bits))
               .select("a", F.col("root").alias("b")))
     merged = components(spark, across)
     return (grouped.join(merged, grouped["root"] == merged["node"], "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import sys
+from array import array
 from itertools import chain
 from pathlib import Path
 
@@ -19,8 +20,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: The vocabulary the length and packing operators use unless told otherwise.
 VOCABULARY = "word_bpe_49k.json"
 
-#: Bytes of text encoded at once: the more, the fewer words are looked up again, and the more memory it takes.
-TEXT_TOGETHER = 16_000_000
+#: Bytes of text encoded at once: the more, the fewer words are looked up again.
+TEXT_TOGETHER = 32_000_000
+#: Words and ids handled at once within that, which bound the memory on top of it.
+WORDS_TOGETHER, IDS_TOGETHER = 20_000, 1_000_000
 
 #: Marks that may follow a word and are split off before the look-up.
 MARKS = ".,!*#$%&"
@@ -61,8 +64,10 @@ class WordEncoder:
         other = [p for p in place if not (p.isascii() and "<|" not in p)]
         found: list = [None] * len(place)
         for tokenizer, texts in ((self.bare, plain), (self.full, other)):
-            for p, e in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[place[p]] = e.ids
+            for at in range(0, len(texts), WORDS_TOGETHER):
+                part = texts[at:at + WORDS_TOGETHER]
+                for p, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                    found[place[p]] = array("I", e.ids)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
         codes = np.fromiter(map(place.__getitem__, parts), np.int64, len(parts))
@@ -73,9 +78,12 @@ class WordEncoder:
         """The ids of a text column in a row, and the offsets of each text's ids; null is empty."""
         words = Words(column)
         ids, sizes = self.encode_words(words.distinct)
-        lengths = sizes[words.codes]
-        flat = ids[ragged_positions(offsets_of(sizes)[words.codes], lengths)]
-        return flat, offsets_of(lengths)[words.offsets]
+        ends, starts = offsets_of(sizes[words.codes]), offsets_of(sizes)
+        flat = np.empty(ends[-1], np.uint32)
+        for at in range(0, len(words.codes), IDS_TOGETHER):
+            part = words.codes[at:at + IDS_TOGETHER]
+            flat[ends[at]:ends[at + len(part)]] = ids[ragged_positions(starts[part], sizes[part])]
+        return flat, ends[words.offsets]
 
     def lengths(self, column: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
