@@ -278,7 +278,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     vocabulary = Vocabulary(sent["word"].to_pylist(), sent["n"].to_pylist(), tokens, types)
     vocabulary.weigh(counts)
     coded = stage(spark, coded_documents(docs, vocabulary), "coded-documents")
-    shared = Shared(spark, (train(coded, vocabulary), np.log10(vocabulary.weights)))
+    shared = Shared(spark, (train(coded, vocabulary), np.log10(np.maximum(vocabulary.weights, SMOOTHING))))
 
     def run(batches):
         model, logs = shared.value

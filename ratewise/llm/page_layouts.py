@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MARK = ""
+MARK = "\ue000"
 
 LETTERS = ("etaoinshrdlucmfwyp", "enirsatdhulcgmobwfkzü", "aeiouñlsrndcmtpbgáéó", "есаинтоврлкмдпуя")
 
