@@ -8,10 +8,10 @@ previous round's residuals.  Every round is one distributed pass that
 aggregates the weighted Gram matrix; the driver only solves a system of the
 feature dimension.  Each round is scored on the validation split, and early
 stopping keeps the round with the lowest validation Huber loss (``patience``
-rounds without a strictly lower one, at most ``max_rounds``; a round whose
-weights no longer change ends the search because every later round would
-repeat it; when no training residual of the first, unweighted round lies
-outside ``delta`` the first round already minimises the Huber objective).
+rounds without a strictly lower one, at most ``max_rounds``).  The search goes
+through several strengths of regularisation, weakest first.  It moves on to
+the next when a round's weights no longer change, or when no training residual
+lies outside ``delta``, as every later round would then repeat this one.
 
 This is a different model family from a recurrent network; it is chosen
 because it trains as a handful of distributed aggregations and scores with
@@ -62,8 +62,11 @@ def _num(v):
     return None if v is None else float(v)
 
 
-def fit_huber_irls(samples: DataFrame, *, delta: float = 1.0, reg_param: float = 1e-4, patience: int = 15,
-                   max_rounds: int = 100, tol: float = 1e-9) -> FitResult:
+STRENGTHS = (1e-4, 1e-2, 1e-1, 1.0, 10.0)
+
+
+def fit_huber_irls(samples: DataFrame, *, delta: float = 1.0, reg_params: tuple[float, ...] = STRENGTHS,
+                   patience: int = 15, max_rounds: int = 100, tol: float = 1e-9) -> FitResult:
     """Fit on ``split == 'train'`` rows, select the round on ``split == 'validation'`` rows.
 
     ``samples`` has ``features`` (vector), ``label`` and ``split``.
@@ -71,9 +74,9 @@ def fit_huber_irls(samples: DataFrame, *, delta: float = 1.0, reg_param: float =
     data = (samples.where(F.col("split").isin("train", "validation"))
             .select("features", "label", "split").persist(StorageLevel.MEMORY_AND_DISK))
     train = data.where(F.col("split") == "train")
+    strengths = list(reg_params)
     lr = LinearRegression(featuresCol="features", labelCol="label", weightCol="w", solver="normal",
-                          regParam=reg_param, elasticNetParam=0.0, standardization=True)
-    weights = F.lit(1.0)
+                          regParam=strengths.pop(0), elasticNetParam=0.0, standardization=True)
     prev_model = None
     best = (float("inf"), -1, None)
     history = []
@@ -81,7 +84,7 @@ def fit_huber_irls(samples: DataFrame, *, delta: float = 1.0, reg_param: float =
     try:
         for rnd in range(max_rounds):
             if prev_model is None:
-                fit_rows = train.withColumn("w", weights)
+                fit_rows = train.withColumn("w", F.lit(1.0))
                 change = None
             else:
                 scored = prev_model.transform(train)
@@ -104,10 +107,13 @@ def fit_huber_irls(samples: DataFrame, *, delta: float = 1.0, reg_param: float =
             if best[2] is None and val is None:
                 best = (float("inf"), rnd, model)
             prev_model = model
-            if since_best >= patience or (change is not None and change <= tol):
-                break
-            if rnd == 0 and losses["_outside"] == 0:
+            if since_best >= patience:
                 break
+            if losses["_outside"] == 0 or (change is not None and change <= tol):
+                if not strengths:
+                    break
+                lr.setRegParam(strengths.pop(0))
+                prev_model = None
     finally:
         data.unpersist()
     return FitResult(model=best[2], best_round=best[1], history=history)

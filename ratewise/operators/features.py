@@ -6,7 +6,9 @@ with the same ordering share a sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ratewise.catalog import (AUDIT_COLUMNS, CHANGE_SOURCES, FEATURE_TABLE_COLUMNS, FORECAST_DAYS,
                               INDICATOR_COLUMNS, LABEL, STORED_MEASURES, TARGET)
@@ -52,7 +54,7 @@ def build_feature_table(stored: DataFrame, *, keep_unlabelled: bool = False,
     keys = ["series_id"]
     base = stored.select("series_id", "date", *STORED_MEASURES, *AUDIT_COLUMNS)
     filled = fill_by_position(base, STORED_MEASURES, keys=keys, order=["date"], leading="keep")
-    filled = filled.dropna(how="any", subset=STORED_MEASURES)
+    filled = filled.where(reduce(Column.__and__, [F.col(m).isNotNull() for m in STORED_MEASURES]))
     df = add_technical_indicators(filled)
     df = df.select("*", ind.forward_log_return(TARGET, horizon, keys, "date").alias(LABEL),
                    *[ind.pct_change(c, keys, "date").alias(f"{c}_chg") for c in CHANGE_SOURCES])

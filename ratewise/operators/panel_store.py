@@ -103,7 +103,7 @@ def upsert(stored: DataFrame, batch: DataFrame, now, *, measures: list[str] | No
     Keys in the batch take all measures from it; ``created_at`` is kept for
     stored keys and set to ``now`` for new ones; ``updated_at`` moves to
     ``now`` for new keys and keys whose measures changed (NULL against a value
-    is a change, NULL against NULL is not).  The caller validates the batch
+    is a change, NULL against NULL is not), and is never earlier than ``created_at``.  The caller validates the batch
     with :func:`require_valid` first; merging the same batch twice is the same
     as once.
     """
@@ -123,7 +123,7 @@ def upsert(stored: DataFrame, batch: DataFrame, now, *, measures: list[str] | No
         *key,
         *[F.when(in_b, F.col(f"b_{m}")).otherwise(F.col(f"s_{m}")).alias(m) for m in measures],
         F.when(in_s, F.col("created_at")).otherwise(now).alias("created_at"),
-        F.when(~in_s | (in_b & changed), now).otherwise(F.col("updated_at")).alias("updated_at"))
+        F.when(~in_s | (in_b & changed), F.greatest(now, "created_at")).otherwise(F.col("updated_at")).alias("updated_at"))
     return out.select(*[c for c in STORED_COLUMNS if c in out.columns])
 
 

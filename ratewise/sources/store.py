@@ -36,7 +36,9 @@ class TableStore:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log(name))
             rows = log.collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(rows, key=lambda r: r["version"])
 

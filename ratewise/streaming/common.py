@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from ratewise.sources.store import TableStore
 
 
-def land_batch(store: TableStore, name: str, batch: DataFrame, batch_id: int) -> bool:
-    """Append a micro-batch to table ``name`` once; False when this batch id is already landed."""
+def land_batch(store: TableStore, name: str, batch: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch to table ``name``, unless this batch id is already landed."""
     if store.exists(name):
         seen = store.read(name).where(F.col("_batch") == batch_id).limit(1).count()
         if seen:
-            return False
+            return
     store.append(name, batch.withColumn("_batch", F.lit(batch_id).cast("long")))
-    return True
 
 
 def run_file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, checkpoint: str,

@@ -21,8 +21,12 @@ KEY = ["series_id", "instrument", "date"]
 
 
 def process_batch(store: TableStore, instruments: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    if not land_batch(store, "landed_quotes", batch, batch_id):
-        return
+    """Land a micro-batch and label the keys it touches.
+
+    Each step is done once per batch id, so a batch that was stopped between
+    them is finished when the stream hands it over again.
+    """
+    land_batch(store, "landed_quotes", batch, batch_id)
     touched = batch.select(*KEY).distinct()
     rows = store.read("landed_quotes").join(touched, KEY, "left_semi").drop("_batch")
     labels = quote_quarantine(rows, instruments).withColumn("_batch", F.lit(batch_id).cast("long"))

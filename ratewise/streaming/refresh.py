@@ -74,9 +74,13 @@ def recompute_bounds(closes: DataFrame, observations: DataFrame, batch: DataFram
 
 def process_batch(store: TableStore, instruments: DataFrame, kind: str, batch: DataFrame, batch_id: int,
                   now: str | None = None, bounded: bool = True) -> None:
-    name = f"landed_{kind}"
-    if not land_batch(store, name, batch, batch_id):
-        return
+    """Land a micro-batch and merge the panel rows it changes.
+
+    Landing happens once per batch id and merging the same rows again changes
+    nothing, so a batch that was stopped between the two is finished when the
+    stream hands it over again.
+    """
+    land_batch(store, f"landed_{kind}", batch, batch_id)
     touched = batch.select("series_id").distinct()
     quotes = _landed(store, "landed_quotes", QUOTES_SCHEMA)
     rates = _landed(store, "landed_rates", RATES_SCHEMA)

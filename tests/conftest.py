@@ -14,7 +14,7 @@ def spark():
     s = build_session("ratewise-tests", master="local[*]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ratewise-tests-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ratewise-tests-"))
     yield s
 
 

@@ -29,7 +29,7 @@ def _planted(spark, n=3000, rows=6, cols=4, seed=5):
 
 def test_pooled_huber_recovers_planted_signal_and_reloads(spark):
     samples = pooled.with_vectors(_planted(spark)).persist()
-    fit = pooled.fit_huber_irls(samples, reg_param=1e-6)
+    fit = pooled.fit_huber_irls(samples, reg_params=(1e-6,))
     assert fit.history and fit.model is not None
     test = pooled.predict(fit.model, samples.where(F.col("split") == "test"))
     losses = test.agg(F.avg(huber(F.col("label") - F.col("predicted_label"))).alias("model"),
