@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ratewise.llm.common import portions
+from ratewise.llm.common import portions, stage
 from ratewise.llm.tokens import TEXT_TOGETHER, WordEncoder, read_vocabulary
 from ratewise.sources.tables import read_table
 
@@ -41,8 +41,10 @@ def length_histogram(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     * ``share_at_most`` share of documents no longer than this (read quantiles from it)
 
     Repeated rows count as often as they occur; an empty table gives no rows.
+    The counts are written once, so that no text is encoded twice.
     """
-    counts = (encoded_lengths(docs, vocabulary).groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    by_length = encoded_lengths(docs, vocabulary).groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    counts = (stage(docs.sparkSession, by_length, "token-lengths")
               .withColumn("block", F.expr(f"n_tokens div {BLOCK}")))
     longer_first = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = (counts.groupBy("block")
