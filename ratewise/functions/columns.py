@@ -50,3 +50,8 @@ def clean_non_finite(df: DataFrame, cols: list[str], fill: float | None = None)
         v = finite_or_null(c)
         return (F.coalesce(v, F.lit(float(fill))) if fill is not None else v).alias(c)
     return df.select(*[clean(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def fixed_decimals(value: Column, places: int) -> Column:
+    """A number as text with ``places`` decimals, halves rounded away from zero; NULL without a finite value."""
+    return value.try_cast(f"decimal(38,{places})").cast("string")

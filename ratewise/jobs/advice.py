@@ -33,6 +33,11 @@ def exchange_advice_job(spark: SparkSession, data_dir: str, store: TableStore |
     return store.read("exchange_advice")
 
 
+def advice_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advice text of every request: what to do, by which day, and what is at stake."""
+    return ad.advice_messages(advice_rows(spark, data_dir), read_table(spark, data_dir, "panels"))
+
+
 def advice_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advice outcomes per panel and day with the money at stake."""
     return ad.advice_summary(advice_rows(spark, data_dir))
@@ -90,6 +95,25 @@ SELECT request_id, series_id, status, run_id, action,
 FROM a
 """
 
+ADVICE_MESSAGES_SQL = f"""
+WITH adv AS ({EXCHANGE_ADVICE_SQL}),
+t AS (SELECT adv.*, coalesce(p.quote_currency, '?') AS cur,
+             CAST(CAST(CAST(min_rate AS DECIMAL(18, 6)) AS DECIMAL(18, 2)) AS VARCHAR) AS low,
+             CAST(CAST(CAST(max_rate AS DECIMAL(18, 6)) AS DECIMAL(18, 2)) AS VARCHAR) AS high,
+             CAST(CAST(CAST(avg_rate AS DECIMAL(18, 6)) AS DECIMAL(18, 2)) AS VARCHAR) AS mean,
+             CAST(CAST(CAST(amount AS DECIMAL(18, 6)) AS DECIMAL(18, 2)) AS VARCHAR) AS stake
+      FROM adv LEFT JOIN panels p ON p.series_id = adv.series_id)
+SELECT request_id, series_id, status, action, CASE
+  WHEN status = 'missing_input' THEN 'Please enter the current rate and the travel date.'
+  WHEN status = 'no_forecast' THEN 'No forecast yet. Please try again later.'
+  WHEN action = 'wait' THEN format('Wait until {{}} (day {{}}): the rate should fall to {{}} {{}}. Exchanging now may '
+                                   'cost {{}} {{}} more per 100 USD.', best_date::VARCHAR, day_number, low, cur, stake, cur)
+  WHEN action = 'exchange_now' THEN format('Exchange now: the rate should average {{}} {{}}. Waiting may cost {{}} {{}} '
+                                           'more per 100 USD.', mean, cur, stake, cur)
+  ELSE format('Exchange any time: the rate should stay between {{}} and {{}} {{}}.', low, high, cur) END AS message
+FROM t
+"""
+
 ADVICE_SUMMARY_SQL = _ADVICE_BASE_SQL + """,
 s AS (SELECT *, current_rate - list_min(h) AS diff FROM v),
 a AS (SELECT *, CASE WHEN status <> 'ok' THEN NULL WHEN diff > 1 THEN 'wait' WHEN diff < -1 THEN 'exchange_now'

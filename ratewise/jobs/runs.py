@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ratewise.jobs.ingest import scan_sql
 from ratewise.operators import runs as rn
+from ratewise.session import scratch_path
+from ratewise.sources.quotes import quote_scan
+from ratewise.sources.store import TableStore
 from ratewise.sources.tables import read_table
 
 
@@ -43,6 +47,37 @@ def horizon_stats_job(spark: SparkSession, data_dir: str, as_of: str = "2027-01-
     return rn.horizon_stats(rn.forecast_horizon(rn.latest_run(_runs(spark, data_dir)), as_of))
 
 
+def outlook_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of every outlook shown, per panel and day ahead, beside those of an unchanged rate."""
+    closes = quote_scan(read_table(spark, data_dir, "quotes"), read_table(spark, data_dir, "instruments"))
+    return rn.outlook_accuracy(read_table(spark, data_dir, "run_records"), closes.where(F.col("measure") == "usd_krw"))
+
+
+OUTLOOK_ACCURACY_SQL = f"""
+WITH c AS (SELECT series_id, date, close FROM ({scan_sql()[0]}) WHERE measure = 'usd_krw'),
+r AS (SELECT series_id, CAST(trained_date AS DATE) AS day, predicted_rates[-7:] AS rates FROM run_records),
+s AS (SELECT series_id, day, unnest(rates) AS rate, unnest(range(len(rates))) AS pos FROM r),
+j AS (SELECT s.*, c.close FROM s JOIN c ON c.series_id = s.series_id AND c.date = s.day + CAST(s.pos AS INTEGER)),
+l AS (SELECT j.*, c.close AS last_close FROM j ASOF JOIN c ON j.series_id = c.series_id AND j.day > c.date)
+SELECT series_id, CAST(pos + 1 AS INTEGER) AS day_number, count(*) AS n, avg(rate - close) AS bias,
+       avg(abs(rate - close)) AS mae, sqrt(avg((rate - close) ** 2)) AS rmse,
+       avg(abs(last_close - close)) AS mae_unchanged
+FROM l GROUP BY 1, 2
+"""
+
+
+def publish_dashboard_pages_job(spark: SparkSession, data_dir: str, as_of: str = "2027-01-01",
+                                store: TableStore | None = None) -> DataFrame:
+    """Publish one dashboard document per panel, replacing the panel's earlier one; returns all published pages."""
+    store = store or TableStore(spark, scratch_path(spark, "dashboard"))
+    pages = rn.dashboard_pages(rn.latest_run(_runs(spark, data_dir)), read_table(spark, data_dir, "panels"), as_of)
+    if store.exists("dashboard_pages"):
+        others = store.read("dashboard_pages").join(pages.select("series_id"), "series_id", "left_anti")
+        pages = pages.unionByName(others)
+    store.replace("dashboard_pages", pages)
+    return store.read("dashboard_pages")
+
+
 def run_metrics_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast quality across successive runs of each panel."""
     return rn.run_metrics_history(read_table(spark, data_dir, "run_records"))

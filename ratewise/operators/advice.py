@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ratewise.catalog import FORECAST_DAYS
+from ratewise.functions.columns import fixed_decimals
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
@@ -111,6 +112,32 @@ ADVICE_COLUMNS = ["request_id", "series_id", "status", "run_id", "action", "min_
                   "day_number", "best_date", "amount"]
 
 
+def advice_messages(advice: DataFrame, panels: DataFrame) -> DataFrame:
+    """The text each traveller reads, in the currency their panel quotes ('?' for an unknown panel).
+
+    Amounts and rates lose floating-point noise below six decimals before they are rounded to two.
+    """
+    currency = F.coalesce("quote_currency", F.lit("?"))
+
+    def text(*parts):
+        return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
+
+    low, high, mean, amount = (fixed_decimals(F.round(c, 6), 2) for c in ("min_rate", "max_rate", "avg_rate", "amount"))
+    message = (
+        F.when(F.col("status") == "missing_input", "Please enter the current rate and the travel date.")
+        .when(F.col("status") == "no_forecast", "No forecast yet. Please try again later.")
+        .when(F.col("action") == "wait", text(
+            "Wait until ", F.col("best_date").cast("string"), " (day ", F.col("day_number").cast("string"),
+            "): the rate should fall to ", low, " ", currency, ". Exchanging now may cost ", amount, " ", currency,
+            " more per 100 USD."))
+        .when(F.col("action") == "exchange_now", text(
+            "Exchange now: the rate should average ", mean, " ", currency, ". Waiting may cost ", amount, " ", currency,
+            " more per 100 USD."))
+        .otherwise(text("Exchange any time: the rate should stay between ", low, " and ", high, " ", currency, ".")))
+    return (advice.join(panels.select("series_id", "quote_currency"), "series_id", "left")
+            .select("request_id", "series_id", "status", "action", message.alias("message")))
+
+
 def advice_summary(advice: DataFrame) -> DataFrame:
     """Outcomes per series and request day with the money at stake."""
     outcome = F.when(F.col("status") == "ok", F.col("action")).otherwise(F.col("status"))

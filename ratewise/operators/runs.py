@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ratewise.catalog import DEFAULT_MODEL_TYPE, FEATURE_COLUMNS, FORECAST_DAYS, WINDOW_SIZE
+from ratewise.functions.columns import fixed_decimals
 from ratewise.operators.evaluate import _price_scores
 
 
@@ -56,6 +57,62 @@ def backtest_tail(latest: DataFrame, last: int = 60) -> DataFrame:
                      F.col("z.a").alias("actual_rate"))
 
 
+def outlook_accuracy(runs: DataFrame, target_closes: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+    """Errors of every outlook shown, per series and day ahead, beside those of an unchanged rate.
+
+    A run's outlook is its last ``days`` predictions, dated from the run's
+    day.  Each is paired with the close of its date and with the last close
+    before the run's day; predictions that lack either are left out.  The
+    last closes come from one window over closes and run days, so a series'
+    task is bounded by the calendar.
+    """
+    tail, _ = _last_k("predicted_rates", days)
+    day = F.to_date("trained_date")
+    shown = runs.select("series_id", day.alias("day"), F.posexplode(tail).alias("p", "rate"))
+    closes = target_closes.select("series_id", "date", "close")
+    run_days = runs.select("series_id", day.alias("date")).distinct().withColumn("_kind", F.lit(0))
+    before = (Window.partitionBy("series_id").orderBy("date", "_kind")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last = (closes.withColumn("_kind", F.lit(1)).unionByName(run_days, allowMissingColumns=True)
+            .withColumn("last_close", F.last("close", ignorenulls=True).over(before))
+            .where((F.col("_kind") == 0) & F.col("last_close").isNotNull())
+            .select("series_id", F.col("date").alias("day"), "last_close"))
+    pairs = (shown.withColumn("date", F.date_add("day", F.col("p")))
+             .join(last, ["series_id", "day"]).join(closes, ["series_id", "date"]))
+    error = F.col("rate") - F.col("close")
+    return pairs.groupBy("series_id", (F.col("p") + 1).cast("int").alias("day_number")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(F.col("last_close") - F.col("close"))).alias("mae_unchanged"))
+
+
+def dashboard_pages(latest: DataFrame, panels: DataFrame, as_of: str, days: int = FORECAST_DAYS,
+                    last: int = 60) -> DataFrame:
+    """One dashboard document per series from its newest run.
+
+    Holds the metrics as text ('-' where there is none), the outlook dated
+    from ``as_of``, the form's defaults and the last back-test points.  A run
+    without predictions has empty arrays and no default rate.
+    """
+    tail, _ = _last_k("predicted_rates", days)
+    today = F.lit(as_of).cast("date")
+    length = F.least(F.size("predicted_rates"), F.size("actual_rates"), F.size("dates"))
+    k = F.least(F.lit(last), length)
+
+    def chart(name: str) -> Column:
+        return F.slice(name, length - k + 1, k)
+
+    return latest.join(panels.select("series_id", "pair_name"), "series_id", "left").select(
+        "series_id", "pair_name", F.col("model_type").alias("model"),
+        F.coalesce(fixed_decimals(F.col("rmse"), 2), F.lit("-")).alias("rmse_text"),
+        F.coalesce(fixed_decimals(F.col("r2_score"), 4), F.lit("-")).alias("r2_text"),
+        F.to_date("trained_date").alias("trained_on"),
+        F.transform(tail, lambda _, i: F.date_add(today, i)).alias("outlook_dates"), tail.alias("outlook_rates"),
+        F.round(F.get(tail, F.lit(0)), 2).alias("default_rate"), F.date_add(today, 7).alias("default_travel_date"),
+        chart("dates").alias("chart_dates"), chart("predicted_rates").alias("chart_predicted"),
+        chart("actual_rates").alias("chart_actual"))
+
+
 def horizon_stats(horizon: DataFrame) -> DataFrame:
     """Lowest, highest and mean outlook rate and the first day holding the lowest."""
     first_min = F.min(F.struct("rate", "day_number", "forecast_date"))

@@ -31,6 +31,8 @@ CASES = {
     "daily_rates_asof": (ingest.daily_rates_asof_job, ingest.DAILY_RATES_ASOF_SQL),
     "source_coverage": (refresh.source_coverage_job, refresh.SOURCE_COVERAGE_SQL),
     "stale_series_report": (refresh.stale_series_report_job, refresh.STALE_SERIES_REPORT_SQL),
+    "advice_messages": (advice.advice_messages_job, advice.ADVICE_MESSAGES_SQL),
+    "outlook_accuracy": (runs.outlook_accuracy_job, runs.OUTLOOK_ACCURACY_SQL),
     "advice_summary": (advice.advice_summary_job, advice.ADVICE_SUMMARY_SQL),
 }
 

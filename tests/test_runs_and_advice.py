@@ -109,3 +109,43 @@ def test_advice_summary_outcomes(spark):
     out = {r.outcome: r for r in ad.advice_summary(adv).collect()}
     assert out["wait"].n_requests == 2 and out["wait"].total_amount == 5.0 and out["wait"].avg_amount == 5.0
     assert out["missing_input"].total_amount is None
+
+
+def test_advice_messages_name_the_currency_and_round_halves_up(spark):
+    adv = spark.createDataFrame(
+        [(1, "s", "ok", "wait", 1395.005, 1404.0, 1399.0, 3, dt.date(2026, 3, 6), 0.5),
+         (2, "other", "ok", "any_time", 1.0, 2.0, 1.5, None, None, None),
+         (3, "s", "no_forecast", None, None, None, None, None, None, None)],
+        "request_id long, series_id string, status string, action string, min_rate double, max_rate double, "
+        "avg_rate double, day_number int, best_date date, amount double")
+    panels = spark.createDataFrame([("s", "KRW")], "series_id string, quote_currency string")
+    out = {r.request_id: r.message for r in ad.advice_messages(adv, panels).collect()}
+    assert out == {1: "Wait until 2026-03-06 (day 3): the rate should fall to 1395.01 KRW. "
+                      "Exchanging now may cost 0.50 KRW more per 100 USD.",
+                   2: "Exchange any time: the rate should stay between 1.00 and 2.00 ?.",
+                   3: "No forecast yet. Please try again later."}
+
+
+def test_outlook_accuracy_pairs_rates_with_closes(spark):
+    first, second = dt.datetime(2026, 3, 3, 3), dt.datetime(2026, 3, 5, 3)
+    runs = _runs(spark, [("s", "a", first, [10.0]), ("s", "b", second, [14.0]), ("s", "c", T0, [9.0]), ("s", "d", T0, [])])
+    closes = spark.createDataFrame([("s", dt.date(2026, 3, d), c) for d, c in ((2, 11.0), (3, 11.0), (4, 12.0), (5, 11.0))],
+                                   "series_id string, date date, close double")
+    r, = rn.outlook_accuracy(runs, closes).collect()
+    assert (r.day_number, r.n, r.bias, r.mae, r.mae_unchanged) == (1, 2, 1.0, 2.0, 0.5)
+    assert r.rmse == pytest.approx(5 ** 0.5)
+
+
+def test_dashboard_page_of_full_and_empty_runs(spark):
+    days = [dt.date(2026, 1, d) for d in range(1, 10)]
+    runs = spark.createDataFrame(
+        [("s", "m", T0, 17.824, -0.5, [1234.565] * 9, [1.0] * 8, days), ("e", "m", T0, None, None, [], [], [])],
+        "series_id string, model_type string, trained_date timestamp_ntz, rmse double, r2_score double, "
+        "predicted_rates array<double>, actual_rates array<double>, dates array<date>")
+    panels = spark.createDataFrame([("s", "USD/KRW")], "series_id string, pair_name string")
+    page = {r.series_id: r for r in rn.dashboard_pages(runs, panels, "2027-01-01", last=2).collect()}
+    s, e = page["s"], page["e"]
+    assert (s.pair_name, s.rmse_text, s.r2_text, s.default_rate) == ("USD/KRW", "17.82", "-0.5000", 1234.57)
+    assert s.outlook_dates == [dt.date(2027, 1, d) for d in range(1, 8)] and s.chart_dates == days[6:8]
+    assert (e.pair_name, e.rmse_text, e.default_rate, e.outlook_rates, e.chart_dates) == (None, "-", None, [], [])
+    assert e.default_travel_date == dt.date(2027, 1, 8)
