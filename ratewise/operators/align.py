@@ -152,13 +152,18 @@ def integrate_panel(closes: DataFrame, observations: DataFrame, *, keep_incomple
     return out if keep_incomplete else out.dropna(how="any", subset=STORED_MEASURES)
 
 
-def missing_measures(closes: DataFrame, observations: DataFrame) -> DataFrame:
-    """Panels with market rows that lack a whole measure, which drops all their rows.
+def missing_measures(closes: DataFrame, observations: DataFrame, panels: DataFrame | None = None) -> DataFrame:
+    """Panels that lack a whole measure, which drops all their rows.
+
+    With ``panels``, one without any valid quote or rate is reported too, as missing every measure.
 
     Returns ``series_id, missing`` (array of measure names, stored order).
     """
     seen = (closes.select("series_id", "measure").unionByName(observations.select("series_id", "measure"))
             .groupBy("series_id").agg(F.collect_set("measure").alias("seen")))
+    if panels is not None:
+        seen = (panels.select("series_id").join(seen, "series_id", "left")
+                .withColumn("seen", F.coalesce("seen", F.array().cast("array<string>"))))
     wanted = F.array(*[F.lit(m) for m in MARKET_MEASURES + RATE_MEASURES])
     return (seen.select("series_id", F.array_except(wanted, F.col("seen")).alias("missing"))
             .where(F.size("missing") > 0))

@@ -218,7 +218,7 @@ def merge_into_store(store, name: str, batch: DataFrame, now, *, report: dict |
                 store.append(name, fresh)
         elif by_year:
             years = sorted(r[0] for r in batch.select(F.year("date")).distinct().collect())
-            touched = stored.where(F.year("date").isin(years))
+            touched = store.read(name, only=years)
             store.overwrite_partitions(name, upsert(touched, batch, now), YEAR_PART, F.year("date"), years)
         else:
             write_panel_table(store, name, upsert(stored, batch, now))

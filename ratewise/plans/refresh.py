@@ -92,7 +92,8 @@ def refresh(store: TableStore, name: str, panels: DataFrame, quotes: DataFrame,
         cut = _ts(as_of)
         store.replace(f"{name}_status", ps.table_status(out))
         store.replace(f"{name}_missing_sources", al.missing_measures(
-            quote_scan(quotes, instruments, loaded_before=cut), rate_scan(rates, instruments, loaded_before=cut)))
+            quote_scan(quotes, instruments, loaded_before=cut), rate_scan(rates, instruments, loaded_before=cut),
+            panels))
         report["status"] = store.read(f"{name}_status")
         report["missing_sources"] = store.read(f"{name}_missing_sources")
     return out

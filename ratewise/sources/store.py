@@ -68,8 +68,11 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.live_paths(name))
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current table.  A partition column used by ``overwrite`` is not returned."""
+    def read(self, name: str, schema: T.StructType | None = None, only: list | None = None) -> DataFrame:
+        """The current table.  A partition column used by ``overwrite`` is not returned.
+
+        With ``only``, snapshots stored by a partition column open just the partitions of these values.
+        """
         live = self._live(name)
         if not live:
             if schema is None:
@@ -79,6 +82,8 @@ class TableStore:
         for path, col, excluded in live:
             df = self.spark.read.parquet(path)
             if col:
+                if only is not None:
+                    df = df.where(F.col(col).isin(only))
                 if excluded:
                     df = df.where(~F.col(col).cast("string").isin(excluded))
                 df = df.drop(col)

@@ -3,7 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.catalog import STORED_MEASURES
+from ratewise.catalog import MARKET_MEASURES, RATE_MEASURES, STORED_MEASURES
+from ratewise.operators import align as al
 from ratewise.operators import panel_store as ps
 from ratewise.session import scratch_path
 from ratewise.sources.quotes import quote_quarantine, quote_scan
@@ -146,3 +147,23 @@ def test_merge_rewrites_only_touched_years(spark):
     assert live[0][2] == ["2026"] and len(live) == 2
     again = ps.merge_into_store(store, "t", batch, NOW)
     assert again.exceptAll(full).count() == 0 and again.count() == 2
+
+
+def test_merge_reads_only_the_years_of_the_batch(spark):
+    store = TableStore(spark, scratch_path(spark, "pruned-merge"))
+    ps.write_panel_table(store, "t", _stored(spark, [("s", dt.date(y, 1, 5), float(y), OLD) for y in (2024, 2025, 2026)]))
+    touched = store.read("t", only=[2025])
+    assert [r.usd_krw for r in touched.collect()] == [2025.0]
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "_year" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    out = ps.merge_into_store(store, "t", _stored(spark, [("s", dt.date(2025, 1, 5), 7.0, OLD)]), NOW)
+    assert sorted(r.usd_krw for r in out.collect()) == [7.0, 2024.0, 2026.0]
+
+
+def test_missing_sources_include_panels_without_any_row(spark):
+    closes = spark.createDataFrame([("s", "usd_krw")], "series_id string, measure string")
+    rates = spark.createDataFrame([("s", "us_rate")], "series_id string, measure string")
+    panels = spark.createDataFrame([("s",), ("silent",)], "series_id string")
+    missing = {r.series_id: r.missing for r in al.missing_measures(closes, rates, panels).collect()}
+    assert set(missing["silent"]) == set(MARKET_MEASURES + RATE_MEASURES)
+    assert len(missing["s"]) == len(missing["silent"]) - 2
