@@ -32,6 +32,13 @@ def letter_words(word: bytes) -> list[str]:
     return [w for w in LETTERS.findall(word.decode("utf-8", "replace").lower()) if not w.isnumeric() or w.isalpha()]
 
 
+def has_letters(texts: pa.Array) -> np.ndarray:
+    """Which texts hold a letter; null ones do not."""
+    words = Words(texts)
+    lettered = np.fromiter((bool(letter_words(w)) for w in words.distinct), bool, len(words.distinct))
+    return words.sums(lettered[words.codes]) > 0
+
+
 class LanguageModel:
     """Log frequencies of words and of letter groups, by language.
 
@@ -149,15 +156,16 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` without the rows that have no language: null or letterless texts, or all when there is no model."""
+    """``docs`` without the rows that have no language: null or letterless texts, with or without a model."""
     shared = Shared(docs.sparkSession, model)
     text = docs.columns.index("text")
 
     def run(batches):
         fitted = shared.value
         for batch in portions(batches):
-            found = fitted.predict(batch.column(text))[0] if fitted else [UNKNOWN] * len(batch)
-            yield batch.filter(pa.array([name != UNKNOWN for name in found], pa.bool_()))
+            texts = batch.column(text)
+            told = [name != UNKNOWN for name in fitted.predict(texts)[0]] if fitted else has_letters(texts)
+            yield batch.filter(pa.array(told, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ratewise.llm import (language, length_histogram, main_text, markov_model, near_copies, packed_ids,
@@ -215,6 +216,13 @@ def test_language_of_held_out_texts(docs, texts, empty):
     assert {r["lang_pred"] for r in language.identify_language(docs, None).collect()} == {"und"}
 
 
+def test_unlabelled_documents_with_letters_stay(docs, texts):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert language.fit_language_model(unlabelled) is None
+    left = {r["doc_id"] for r in language.drop_unidentified(unlabelled, None).collect()}
+    assert left == {7 * i for i, t in enumerate(texts) if any(map(str.isalpha, t or ""))}
+
+
 def test_near_copies_equal_pairwise_comparison(spark, empty):
     rng = random.Random(2)
     base = [rng.getrandbits(64) for _ in range(40)]
