@@ -19,11 +19,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SYMBOLS = r"[#*$%&|<>]"
 SEPARATORS = frozenset([b"|", b">", b">>", b"<", b"/", b"-", b"\xc2\xbb", b"\xe2\x80\xa2", b"\xc2\xb7", b"\xe2\x80\xba"])
 END_MARKS = (b".", b"!", b"?", b":", b";", b'"', b")", b"\xe2\x80\xa6", b"\xc2\xbb", b"\xe2\x80\x9d", b"\xe3\x80\x82")
-NOTICES = (r"cookies?\b|javascript|privacy policy|terms of (use|service)|all rights reserved|"
+#: Wording around a term, as in "we use cookies", counts as part of the notice.
+NOTICES = (r"((we |sites? |websites? )?(uses? |use of |accept |accept all |enable ))?(cookies?\b|javascript)|"
+           r"privacy policy|terms of (use|service)|all rights reserved|"
            r"sign (in|up) (to|for)|subscribe (to|now)|lorem ipsum")
 
 #: A line fails when more than this share of its words are of the kind the rule looks for.
-MARKED_WORDS, SEPARATING_WORDS, SHOUTED_WORDS, STUTTERED_WORDS = 0.3, 0.1, 0.5, 0.5
+MARKED_WORDS, SEPARATING_WORDS, SHOUTED_WORDS, STUTTERED_WORDS, NOTICE_WORDS = 0.3, 0.1, 0.5, 0.5, 0.1
 #: An unfinished line with fewer words than this is taken for a menu entry.
 MENU_WORDS = 5
 #: A document goes when less than this share of its words is left.
@@ -62,6 +64,15 @@ def repeated_words(words: Words, size: int = WINDOW) -> np.ndarray:
     return words.sums(np.cumsum(change[:-1]) > 0)
 
 
+def notice_words(lines: pa.Array) -> np.ndarray:
+    """How many words of each line belong to site notices."""
+    found = np.zeros(len(lines), np.int64)
+    some = pc.match_substring_regex(lines, NOTICES, ignore_case=True).to_numpy(zero_copy_only=False)
+    found[some] = [sum(len(m[0].split()) for m in re.finditer(NOTICES, line, re.I | re.A))
+                   for line in lines.filter(pa.array(some)).to_pylist()]
+    return found
+
+
 def failed_lines(lines: pa.Array, words: Words) -> np.ndarray:
     """Which lines break the punctuation, navigation or boilerplate rules; blank lines never do."""
     distinct = words.distinct
@@ -79,7 +90,7 @@ def failed_lines(lines: pa.Array, words: Words) -> np.ndarray:
     again = np.zeros(len(codes), bool)
     again[1:] = (codes[1:] == codes[:-1]) & (np.diff(words.owners()) == 0)
     stutter = (words.sums(again) > STUTTERED_WORDS * count) & (count >= MENU_WORDS)
-    notice = pc.match_substring_regex(lines, NOTICES, ignore_case=True).to_numpy(zero_copy_only=False)
+    notice = notice_words(lines) > NOTICE_WORDS * count
     return some & (punctuation | navigation | shouting | stutter | notice)
 
 
@@ -125,10 +136,11 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     """Judge every document by its lines.
 
     A line fails when it is mostly marks, separators, capitals or words said
-    again at once, is a short unfinished menu entry, or holds a site notice.  A document is ``kept``
-    when at least half of its words stand in lines that pass; documents of
-    fewer than 20 words, or with over 30 % of their words in repeated 8-word
-    windows, never are.  ``clean_text`` is the text without the failed lines.
+    again at once, is a short unfinished menu entry, or holds site notices that
+    make up over a tenth of its words.  A document is ``kept`` when at least
+    half of its words stand in lines that pass; documents of fewer than 20
+    words, or with over 30 % of their words in repeated 8-word windows, never
+    are.  ``clean_text`` is the text without the failed lines.
 
     One row per row of ``docs``, repeated ones included.  A null text counts
     as an empty one, which is not kept.

@@ -149,6 +149,18 @@ def test_quality_measures_and_verdicts(docs, texts, empty):
     assert quality_rules.quality_rules(empty).count() == 0
 
 
+def test_notices_fail_short_lines_only(spark):
+    """Made-up lines: an article in one line that names JavaScript, and site notices under an article."""
+    rng = random.Random(8)
+    article = f"{prose(rng, 150)} The page runs on JavaScript and keeps no cookies. {prose(rng, 150)}"
+    notices = ["We use cookies to make sure that you get the best experience on our website.",
+               "Please enable JavaScript to view this page.", "Copyright 2020 by the owners. All rights reserved."]
+    table = spark.createDataFrame([(1, article), (2, "\n".join([prose(rng, 90), *notices]))], "doc_id long, text string")
+    found = by_id(quality_rules.quality_rules(table))
+    assert found[1]["kept"] and found[1]["clean_text"] == article
+    assert found[2]["kept"] and found[2]["n_failed_lines"] == 3 and found[2]["n_words_left"] == 90
+
+
 def test_text_scores(docs, texts, empty):
     found = by_id(markov_model.text_scores(docs))
     tokens = [lower(t).split() + [b""] for t in texts]
