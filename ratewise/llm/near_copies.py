@@ -36,23 +36,23 @@ def text_fingerprint(words: list[bytes], shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes), bitorder="little").tobytes(), "little", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits``, the 64-bit SimHash of each text's word shingles.
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keys`` and ``bits``, the 64-bit SimHash of each text's word shingles.
 
     Shingles count as often as they occur, A-Z as a-z.  A text with fewer
     words is one shingle; one with none, or null, has fingerprint 0.
     """
     def run(batches):
         for batch in portions(batches):
-            words = Words(batch.column(1), lower=True)
+            words = Words(batch.column(len(keys)), lower=True)
             spelled = np.empty(len(words.distinct), object)
             spelled[:] = words.distinct
             bits = [text_fingerprint(spelled[words.codes[a:b]].tolist(), shingle_words)
                     for a, b in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(bits, pa.int64())], [*keys, "bits"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(run, "doc_id long, bits long"))
+    return (docs.select(*(F.col(key).cast("long").alias(key) for key in keys), "text")
+            .mapInArrow(run, ", ".join(f"{name} long" for name in (*keys, "bits"))))
 
 
 def segment_masks(most_bits: int) -> list[int]:
@@ -172,10 +172,17 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits:
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """``docs`` with one document of every near-duplicate group, the one of smallest ``doc_id``.
 
-    Of rows that repeat an id, one stays.
+    Rows are told apart by a key of their own, so those that share an id, or
+    have none, go only as near copies.  A row without an id stays only where
+    no row of its group has one.
     """
-    copies = near_copies(docs, shingle_words, most_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    spark = docs.sparkSession
+    keyed = stage(spark, docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    marked = stage(spark, fingerprints(keyed, shingle_words, ("doc_id", "row_key")), "fingerprints")
+    firsts = marked.groupBy("bits").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first"))
+    kept = (link_groups(marked.select("bits").distinct(), most_bits).join(firsts, "bits")
+            .groupBy("root").agg(F.min("first")["row_key"].alias("row_key")))
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -271,6 +271,14 @@ def test_near_copy_fingerprints(docs, texts):
     assert found[49]["component_id"] == found[63]["component_id"] == found[42]["component_id"]
 
 
+def test_only_near_copies_are_dropped(spark):
+    rng = random.Random(9)
+    a, b, c, d, e = (prose(rng, 200) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (1, c), (2, c), (2, d), (2, d), (3, e), (None, e)]
+    left = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter(map(tuple, left)) == Counter([(None, a), (None, b), (1, c), (2, d), (3, e)])
+
+
 def test_codec_equals_library(texts):
     model = piece_codec.read_model()
     codec, library = piece_codec.PieceCodec(model), sentencepiece.SentencePieceProcessor(model_proto=model)
