@@ -30,11 +30,15 @@ TRAINING_PAGES, TREES, DEPTH = 1_500, 20, 5
 
 #: Elements whose content is never text of the page.
 UNSHOWN = ("script", "style", "noscript", "template", "head", "title", "svg", "iframe", "select", "textarea", "button",
-           "object", "canvas", "math")
+           "object", "canvas")
 RAW = ("script", "style", "title", "textarea", "iframe", "noscript", "template")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var".split())
+#: What can stand in a page's head; anything else ends it, as its closing tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes".split())
+#: Forms of a formula for programs, beside the one that readers see.
+ANNOTATIONS = ("annotation", "annotation-xml")
 #: Opening the first closes an open element of the second kind.
 CLOSES = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th", "p"),
           "td": ("td", "th", "p"), "th": ("td", "th", "p"), "option": ("option",)}
@@ -101,6 +105,7 @@ class Pages:
     def _read(self, page: str) -> None:
         opened = [("", self._open(-1, "", "", 0))]
         hidden = links = linked = at = 0
+        formula = annotation = False
         held: list[str] = []
 
         def flush() -> None:
@@ -119,12 +124,30 @@ class Pages:
                 hidden -= tag in UNSHOWN
                 self.last[node] = len(self.parent)
 
+        def read(text: str) -> None:
+            nonlocal linked
+            if hidden and opened[-1][0] == "head" and text.strip():
+                close(len(opened) - 1)
+            if not hidden and not annotation:
+                held.append(text)
+                linked += len(text) * (links > 0)
+
         for token in TOKEN.finditer(page):
-            if token.start() > at and not hidden:
-                held.append(page[at:token.start()])
-                linked += (token.start() - at) * (links > 0)
+            if token.start() > at and (not hidden or opened[-1][0] == "head"):
+                read(page[at:token.start()])
             at = token.end()
             tag = (token["tag"] or "").lower()
+            if hidden and opened[-1][0] == "head" and tag and not token["end"] and tag not in IN_HEAD:
+                close(len(opened) - 1)
+            if formula or tag in ("math", "svg"):
+                closed = not token["end"] and (token["attributes"] or "").endswith("/")
+                if tag == "math":
+                    formula, annotation = not token["end"] and not closed, False
+                elif tag in ANNOTATIONS:
+                    annotation = not token["end"] and not closed
+                if (tag == "math" or tag == "svg" and closed
+                        or formula and tag not in TAG_KIND and tag not in UNSHOWN and tag != "body"):
+                    continue
             if not tag or tag in INLINE:
                 if tag == "a":
                     links = 0 if token["end"] else 1
@@ -134,6 +157,7 @@ class Pages:
                 continue
             flush()
             links = 0
+            formula = annotation = False
             if token["end"]:
                 for depth in range(len(opened) - 1, 0, -1):
                     if opened[depth][0] == tag:
@@ -146,8 +170,7 @@ class Pages:
                     close(len(opened) - 1)
                 opened.append((tag, self._open(opened[-1][1], tag, token["attributes"], len(opened))))
                 hidden += tag in UNSHOWN
-        if not hidden:
-            held.append(page[at:])
+        read(page[at:])
         flush()
         close(0)
 

@@ -202,6 +202,19 @@ def test_main_text_of_unseen_pages(spark):
     assert found[60]["text"] == found[61]["text"] == "" and len(found) == 63
 
 
+@pytest.mark.parametrize("page, blocks", [
+    ("<head><title>T</title><p>Article<p>More", ["Article", "More"]),
+    ("<head><meta charset=utf-8><title>T</title>Article <b>text</b>", ["Article text"]),
+    ("<head><style>p {}</style><link rel=icon></head><body><p>Article</body>", ["Article"]),
+    ("<div><svg class='icon'/>Article<p>More</div>", ["Article", "More"]),
+    ("<div><svg><text>Icon</text></svg>Article</div>", ["Article"]),
+    ("<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a = 2</annotation></math> holds.", ["So a=2 holds."]),
+    ("<p>So <math><mi>a</mi><annotation-xml><ci>a</ci><p>Article", ["So a", "Article"]),
+])
+def test_hidden_elements_end_where_text_begins(page, blocks):
+    assert [text for text in main_text.Pages([page]).text if text] == blocks
+
+
 def test_fingerprints_edits_and_neighbours(docs, texts, empty):
     found = by_id(text_fingerprints.text_fingerprints(docs, every=7))
     bits = [int(found[7 * i]["fingerprint"], 16) for i in range(len(texts))]
