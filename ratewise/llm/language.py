@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import defaultdict
+from collections import Counter
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratewise.llm.common import Shared, Words, fold, offsets_of, portions, sums_by_run
+from ratewise.llm.common import Shared, Words, fold, offsets_of, portions, stage, sums_by_run
 from ratewise.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Bounds of the fitted model: labelled documents read, words kept and longest letter group.
+#: Bounds of the fitted model: labelled documents read, words kept and longest letter group.  As many documents and
+#: words again are shared out evenly among the languages, so that a common one does not crowd out the others.
 TRAINING_DOCS, KNOWN_WORDS, LONGEST_GROUP = 40_000, 100_000, 4
 
 #: Rows of this fold, of FOLDS, are never learned from.
@@ -39,26 +41,30 @@ def has_letters(texts: pa.Array) -> np.ndarray:
     return words.sums(lettered[words.codes]) > 0
 
 
+def letter_groups(word: str, size: int) -> list[str]:
+    """The runs of ``size`` letters in a word with a space at either end, each marked with the size."""
+    padded = f" {word} "
+    return [f"{size}{padded[i:i + size]}" for i in range(len(padded) - size + 1)]
+
+
 class LanguageModel:
     """Log frequencies of words and of letter groups, by language.
 
-    ``counts[word]`` holds the word's count in each of ``languages``.
+    ``words`` and ``groups`` have rows of ``entry``, ``lang`` and ``n``, its count in the language.
     """
 
-    def __init__(self, languages: list[str], counts: dict[str, np.ndarray]):
-        self.languages = languages
+    def __init__(self, words: pa.Table, groups: pa.Table):
+        self.languages = sorted(set(words["lang"].unique().to_pylist()))
         self.place: dict[str, int] = {}
         tables = []
-        groups = counts
-        for size in range(LONGEST_GROUP + 1, 0, -1):
-            if size <= LONGEST_GROUP:
-                groups = defaultdict(lambda: np.zeros(len(languages)))
-                for word, n in counts.items():
-                    padded = f" {word} "
-                    for i in range(len(padded) - size + 1):
-                        groups[f"{size}{padded[i:i + size]}"] += n
-            self.place.update(zip(groups, range(len(self.place), len(self.place) + len(groups))))
-            table = np.array(list(groups.values()), float).reshape(-1, len(languages)) + 0.5
+        sizes = pc.utf8_slice_codeunits(groups["entry"], 0, 1)
+        for counts in (words, *(groups.filter(pc.equal(sizes, str(k))) for k in range(LONGEST_GROUP, 0, -1))):
+            coded = counts["entry"].combine_chunks().dictionary_encode()
+            table = np.zeros((len(coded.dictionary), len(self.languages)))
+            columns = pc.index_in(counts["lang"], pa.array(self.languages, pa.string())).to_numpy()
+            table[coded.indices.to_numpy(), columns] = counts["n"].to_numpy()
+            self.place.update(zip(coded.dictionary.to_pylist(), range(len(self.place), len(self.place) + len(table))))
+            table += 0.5
             tables.append(np.log(table / table.sum(axis=0)))
         self.scores = np.concatenate(tables)
 
@@ -67,10 +73,8 @@ class LanguageModel:
         known = self.place.get(word)
         if known is not None:
             return [known]
-        padded = f" {word} "
         for size in range(LONGEST_GROUP, 0, -1):
-            found = [self.place.get(f"{size}{padded[i:i + size]}") for i in range(len(padded) - size + 1)]
-            found = [x for x in found if x is not None]
+            found = [x for x in map(self.place.get, letter_groups(word, size)) if x is not None]
             if found:
                 return found
         return []
@@ -96,16 +100,51 @@ class LanguageModel:
                 np.where(lettered, share, 0.0))
 
 
+def border(sizes: Counter, most: float) -> tuple[int, int]:
+    """Where to cut ``sizes``, the number of entries by count, so that about ``most`` of the most frequent are left.
+
+    Entries above the first number stay, and of those equal to it minus the second in a million.
+    """
+    for n in sorted(sizes, reverse=True):
+        if sizes[n] > most:
+            return n, -int(1_000_000 * most / sizes[n])
+        most -= sizes[n]
+    return 0, 0
+
+
+def most_frequent(counts: DataFrame, most: int) -> pa.Table:
+    """The rows of ``counts`` (``entry``, ``lang``, ``n``) for the most frequent entries.
+
+    Those are about ``most`` of all languages together, and of each language
+    its even share of ``most``.
+    """
+    by_lang: dict[str, Counter] = {}
+    for lang, n, size in counts.groupBy("lang", "n").count().collect():
+        by_lang.setdefault(lang, Counter())[n] = size
+    overall = border(sum(by_lang.values(), Counter()), most)
+    borders = [(lang, *min(overall, border(sizes, most / len(by_lang)))) for lang, sizes in by_lang.items()]
+    cuts = F.broadcast(counts.sparkSession.createDataFrame(borders, "lang string, least long, part long"))
+    at_border = (F.col("n") == F.col("least")) & (F.pmod(F.xxhash64("entry"), F.lit(1_000_000)) < -F.col("part"))
+    kept = counts.join(cuts, "lang").where((F.col("n") > F.col("least")) | at_border).select("entry").distinct()
+    return counts.join(kept, "entry", "left_semi").select("entry", "lang", "n").toArrow()
+
+
 def fit_language_model(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageModel | None:
     """Learn from labelled documents outside the held-out fold; None when there are none.
 
-    Reads about ``training_docs`` of them at most, chosen by a hash of their
-    id, and keeps the KNOWN_WORDS most frequent words.
+    Reads about ``training_docs`` of them, chosen by a hash of their id, and
+    more of the languages that have less than an even share of those.  Letter
+    groups are counted over all words read, then the most frequent words are kept.
     """
+    spark = docs.sparkSession
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold("doc_id", FOLDS) != HELD_OUT))
-    n = labelled.select("doc_id").count()
-    share = int(1_000_000 * min(1.0, training_docs / max(n, 1)))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("lang", "text")
+    sizes = dict(labelled.groupBy("lang").count().collect())
+    if not sizes:
+        return None
+    parts = [(lang, int(1_000_000 * min(1.0, training_docs / min(sum(sizes.values()), n * len(sizes)))))
+             for lang, n in sizes.items()]
+    sample = (labelled.join(F.broadcast(spark.createDataFrame(parts, "lang string, part long")), "lang")
+              .where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("part")).select("lang", "text"))
 
     def count(batches):
         for batch in portions(batches):
@@ -115,23 +154,32 @@ def fit_language_model(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> L
             keys, n = np.unique(np.repeat(languages.indices.to_numpy(zero_copy_only=False), words.counts)
                                 .astype(np.int64) * n_words + words.codes, return_counts=True)
             names = languages.dictionary.to_pylist()
-            found = [(names[k // n_words], w, c) for k, c in zip(keys.tolist(), n.tolist())
+            found = [(w, names[k // n_words], c) for k, c in zip(keys.tolist(), n.tolist())
                      for w in letter_words(words.distinct[k % n_words])]
             columns = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in
                                               zip(columns, (pa.string(), pa.string(), pa.int64()))],
-                                             ["lang", "word", "n"])
-
-    counts = sample.mapInArrow(count, "lang string, word string, n long").groupBy("word", "lang").agg(
-        F.sum("n").alias("n"))
-    frequent = (counts.groupBy("word").agg(F.sum("n").alias("total"), F.map_from_entries(
-        F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-        .orderBy(F.desc("total"), "word").limit(KNOWN_WORDS).collect())
-    languages = sorted({k for row in frequent for k in row["by_lang"]})
-    if not languages:
-        return None
-    return LanguageModel(languages, {row["word"]: np.array([row["by_lang"].get(k, 0) for k in languages], float)
-                                     for row in frequent})
+                                             ["entry", "lang", "n"])
+
+    def split(batches):
+        for batch in batches:
+            found = Counter()
+            for word, lang, n in zip(*(column.to_pylist() for column in batch.columns)):
+                for size in range(1, LONGEST_GROUP + 1):
+                    for group in letter_groups(word, size):
+                        found[group, lang] += n
+            groups, languages = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(groups, pa.string()), pa.array(languages, pa.string()),
+                                              pa.array(found.values(), pa.int64())], ["entry", "lang", "n"])
+
+    def totals(found: DataFrame) -> DataFrame:
+        return found.groupBy("entry", "lang").agg(F.sum("n").alias("n"))
+
+    schema = "entry string, lang string, n long"
+    words = stage(spark, totals(sample.mapInArrow(count, schema)), "word-counts")
+    groups = stage(spark, totals(words.mapInArrow(split, schema)), "letter-group-counts")
+    known = most_frequent(words, KNOWN_WORDS)
+    return LanguageModel(known, most_frequent(groups, LONGEST_GROUP * KNOWN_WORDS)) if len(known) else None
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -241,6 +241,16 @@ def test_language_of_held_out_texts(docs, texts, empty):
     assert {r["lang_pred"] for r in language.identify_language(docs, None).collect()} == {"und"}
 
 
+def test_rare_language_is_learned_beside_a_common_one(spark):
+    """Made-up words: one language in 403 documents, another in 9, and a sample of 16."""
+    rng = random.Random(6)
+    rows = [(i, prose(rng, 40, "аеинос" if i % 50 == 0 else "etaoinsh"), "xx" if i % 50 == 0 else "yy")
+            for i in range(412)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = by_id(language.identify_language(table, language.fit_language_model(table, 16)))
+    assert all(found[i]["lang_pred"] == lang for i, _, lang in rows)
+
+
 def test_unlabelled_documents_with_letters_stay(docs, texts):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert language.fit_language_model(unlabelled) is None
