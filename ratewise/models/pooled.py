@@ -107,13 +107,12 @@ def fit_huber_irls(samples: DataFrame, *, delta: float = 1.0, reg_params: tuple[
             if best[2] is None and val is None:
                 best = (float("inf"), rnd, model)
             prev_model = model
-            if since_best >= patience:
-                break
-            if losses["_outside"] == 0 or (change is not None and change <= tol):
+            if since_best >= patience or losses["_outside"] == 0 or (change is not None and change <= tol):
                 if not strengths:
                     break
                 lr.setRegParam(strengths.pop(0))
                 prev_model = None
+                since_best = 0
     finally:
         data.unpersist()
     return FitResult(model=best[2], best_round=best[1], history=history)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from ratewise.models import pooled
@@ -58,3 +59,12 @@ def test_refresh_finishes_a_batch_stopped_after_landing(spark, sf001, few_quotes
         tables.append(store.read("macro_daily").cache())
     assert tables[0].count() > 0
     assert tables[0].exceptAll(tables[1]).count() == tables[1].exceptAll(tables[0]).count() == 0
+
+
+def test_every_strength_is_tried_when_patience_runs_out(spark):
+    rows = [(Vectors.dense(float(i % 7), float(i % 5)), i % 7 + 9.0 * (i % 11 == 0),
+             "train" if i % 4 else "validation")
+            for i in range(80)]
+    samples = spark.createDataFrame(rows, ["features", "label", "split"])
+    fit = pooled.fit_huber_irls(samples, delta=0.01, reg_params=(10.0, 1.0, 0.1), patience=1, max_rounds=60)
+    assert sum(change is None for *_, change in fit.history) == 3
