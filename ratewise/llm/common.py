@@ -44,8 +44,13 @@ class Words:
     @classmethod
     def separated(cls, column: pa.Array, separator: str) -> Words:
         """Words parted by single separators instead of white space."""
+        return cls.listed(pc.split_pattern(column, separator))
+
+    @classmethod
+    def listed(cls, split: pa.Array) -> Words:
+        """The parts of texts that are split already, one list for each text."""
         words = object.__new__(cls)
-        words._code(pc.split_pattern(column, separator))
+        words._code(split)
         return words
 
     def _code(self, split: pa.Array) -> None:
