@@ -10,6 +10,7 @@ chunks, each a word with the white space before it.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import sys
 from itertools import chain
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
@@ -35,6 +37,16 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Pairs of ids whose counts are sent to the tasks, the most frequent ones; the counts of all others are joined.
 SENT_PAIRS = 500_000
 
+#: Bytes of text aligned at once: the more, the fewer chunks are looked up again.
+TEXT_TOGETHER = 12_000_000
+#: Chunks encoded at once, which bounds the memory of the libraries' results.
+CHUNKS_TOGETHER = 10_000
+
+#: How byte-level vocabularies part a text before they merge bytes.
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Characters before this one are letters, digits or neither in every version of Unicode.
+SETTLED = "\u0500"
+
 #: White space outside ASCII, in UTF-8.
 WIDE_SPACES = [c.encode() for c in map(chr, range(128, 0x3001)) if c.isspace()]
 
@@ -58,7 +70,9 @@ def chunks(column: pa.Array) -> Words:
     for size in (2, 3):
         wide = [int.from_bytes(s, "big") for s in WIDE_SPACES if len(s) == size]
         cut, last = (x[~np.isin(last & (1 << 8 * size) - 1, wide)] for x in (cut, last))
-    starts = np.union1d(cut, ends[:-1][np.diff(ends) > 0])
+    opens = np.zeros(len(data), bool)
+    opens[cut] = opens[ends[:-1][np.diff(ends) > 0]] = True
+    starts = np.flatnonzero(opens)
     parts = pa.Array.from_buffers(pa.large_binary(), len(starts),
                                   [None, pa.py_buffer(np.append(starts, ends[-1]).astype(np.int64)), raw])
     return Words.listed(pa.LargeListArray.from_arrays(pa.array(np.searchsorted(starts, ends)), parts))
@@ -87,28 +101,66 @@ class Aligned:
         self.pairs, self.groups = pairs, groups
 
 
+class ByteEncoder:
+    """Encodes chunks with a byte-level vocabulary whose ids follow the order of its merges.
+
+    Chunks of common characters are encoded as one text, which is faster, as
+    chunks part there anyway.  The vocabulary's own library encodes the others.
+    """
+
+    def __init__(self, definition: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.full = Tokenizer.from_str(definition.decode())
+        self.full.encode_special_tokens = True
+        values = byte_values()
+        ranks = {bytes(map(values.__getitem__, t)): i for t, i in json.loads(definition)["model"]["vocab"].items()}
+        self.fast = tiktoken.Encoding("bytes", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
+        tokens = [b""] * self.full.get_vocab_size()
+        for token, i in ranks.items():
+            tokens[i] = token
+        self.bytes = TokenBytes(tokens)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks in a row, and their number by chunk."""
+        plain = np.fromiter((max(t) < SETTLED and not t[-1].isspace() for t in texts), bool, len(texts))
+        ids = np.array(self.fast.encode_ordinary("".join([t for t, x in zip(texts, plain) if x])), np.int64)
+        ends = np.cumsum([len(t.encode()) for t, x in zip(texts, plain) if x])
+        own = [e.ids for e in self.full.encode_batch_fast([t for t, x in zip(texts, plain) if not x],
+                                                          add_special_tokens=False)]
+        n = np.zeros(len(texts), np.int64)
+        n[plain] = np.diff(np.searchsorted(np.cumsum(self.bytes.sizes[ids]), ends, "right"), prepend=0)
+        n[~plain] = [len(x) for x in own]
+        flat, by_fast = np.empty(int(n.sum()), np.int64), np.repeat(plain, n)
+        flat[by_fast] = ids
+        flat[~by_fast] = list(chain.from_iterable(own))
+        return flat, n
+
+
 class Aligner:
     """Encodes chunks with both tokenizers and aligns them."""
 
     def __init__(self, vocabulary: bytes, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_str(vocabulary.decode())
-        self.a.encode_special_tokens = True
-        values = byte_values()
-        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.a_bytes = TokenBytes([bytes(values.get(c, 0) for c in name) for name in names])
+        self.a = ByteEncoder(vocabulary)
+        self.a_bytes = self.a.bytes
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.n_b = self.b.get_piece_size()
         self.b_bytes = TokenBytes([bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                                    else self.b.id_to_piece(i).replace(SPACE, " ").encode() for i in range(self.n_b)])
-        self.numbers = [b"%d" % i for i in range(max(len(names), self.n_b))]
+        self.numbers = [b"%d" % i for i in range(max(len(self.a_bytes.sizes), self.n_b))]
 
-    def _encoded(self, parts: list[bytes]) -> tuple[list, list]:
-        texts = [p.decode() for p in parts]
-        found = self.b.encode([t[1:] for t in texts], num_threads=1)  # the library puts the space back
+    def _encoded(self, parts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids of all chunks in a row and their number by chunk, of A and of B."""
         alone = [self.b.piece_to_id(SPACE)]
-        return ([e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)],
-                [ids if t != " " else alone for t, ids in zip(texts, found)])
+        found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(4)]
+        for at in range(0, len(parts), CHUNKS_TOGETHER):
+            texts = [p.decode() for p in parts[at:at + CHUNKS_TOGETHER]]
+            spaced = self.b.encode([t[1:] for t in texts], num_threads=1)  # the library puts the space back
+            own = [x if t != " " else alone for t, x in zip(texts, spaced)]
+            n = np.fromiter(map(len, own), np.int64, len(own))
+            for to, x in zip(found, (*self.a.encode(texts), np.fromiter(chain.from_iterable(own), np.int64, n.sum()), n)):
+                to.append(x)
+        a, n_a, b, n_b = map(np.concatenate, found)
+        return [(a, n_a), (b, n_b)]
 
     def align(self, parts: list[bytes]) -> Aligned:
         """Align chunks that each start with a space.
@@ -120,9 +172,7 @@ class Aligner:
         data, ends = np.frombuffer(b"".join(parts), np.uint8), offsets_of(sizes)
         encoded = []
         whole = np.ones(len(parts), bool)
-        for ids, table in zip(self._encoded(parts), (self.a_bytes, self.b_bytes)):
-            n = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter(chain.from_iterable(ids), np.int64, int(n.sum()))
+        for (flat, n), table in zip(self._encoded(parts), (self.a_bytes, self.b_bytes)):
             lengths = sums_by_run(table.sizes[flat], offsets_of(n))
             full = lengths == sizes
             own = ragged_positions(ends[:-1][full], sizes[full])
@@ -171,7 +221,7 @@ def aligned_documents(docs: DataFrame, vocabulary: str | None = None, model: str
 
     def run(batches):
         aligner = Aligner(*shared.value)
-        for batch in portions(batches):
+        for batch in portions(batches, TEXT_TOGETHER):
             words = chunks(batch.column(1))
             found = aligner.align(words.distinct)
             whole = words.sums(~found.whole[words.codes]) == 0

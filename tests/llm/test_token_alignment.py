@@ -62,7 +62,7 @@ def odd_texts():
 
 def test_alignment_equals_the_plain_version(spark, monkeypatch):
     texts = odd_texts()
-    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, row long")
+    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, row long").coalesce(2)
     expected = plain_alignment(texts)
     for sent in (token_alignment.SENT_PAIRS, 20):  # with nearly all counts sent, and nearly all joined
         monkeypatch.setattr(token_alignment, "SENT_PAIRS", sent)
