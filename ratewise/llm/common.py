@@ -149,6 +149,14 @@ def chunks_by_size(sizes: np.ndarray, most: int) -> Iterator[slice]:
         at = to
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as make it different from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def fold(doc_id: str, parts: int):
     """The fold of a row, from 0: the CRC-32 of its id as text, modulo ``parts``."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts

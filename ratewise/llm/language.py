@@ -26,6 +26,9 @@ TRAINING_DOCS, KNOWN_WORDS, LONGEST_GROUP = 40_000, 100_000, 4
 FOLDS, HELD_OUT = 4, 2
 
 UNKNOWN = "und"
+
+#: Bytes of text judged at once, which bounds a task's memory, and the score below which a text has no clear language.
+TEXT_TOGETHER, LEAST_SCORE = 4_000_000, 0.5
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -129,14 +132,18 @@ def most_frequent(counts: DataFrame, most: int) -> pa.Table:
     return counts.join(kept, "entry", "left_semi").select("entry", "lang", "n").toArrow()
 
 
-def fit_language_model(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageModel | None:
+def fit_language_model(docs: DataFrame, training_docs: int = TRAINING_DOCS,
+                       known_words: int = KNOWN_WORDS) -> LanguageModel | None:
     """Learn from labelled documents outside the held-out fold; None when there are none.
 
     Reads about ``training_docs`` of them, chosen by a hash of their id, and
     more of the languages that have less than an even share of those.  Letter
-    groups are counted over all words read, then the most frequent words are kept.
+    groups are counted over all words read, then about ``known_words`` of the
+    most frequent words and ``LONGEST_GROUP`` times as many groups are kept, and
+    more of the languages that have less than an even share.  Repeated rows
+    count as often as they occur.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.select("doc_id", "lang", "text")
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold("doc_id", FOLDS) != HELD_OUT))
     sizes = dict(labelled.groupBy("lang").count().collect())
     if not sizes:
@@ -178,14 +185,15 @@ def fit_language_model(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> L
     schema = "entry string, lang string, n long"
     words = stage(spark, totals(sample.mapInArrow(count, schema)), "word-counts")
     groups = stage(spark, totals(words.mapInArrow(split, schema)), "letter-group-counts")
-    known = most_frequent(words, KNOWN_WORDS)
-    return LanguageModel(known, most_frequent(groups, LONGEST_GROUP * KNOWN_WORDS)) if len(known) else None
+    known = most_frequent(words, known_words)
+    return LanguageModel(known, most_frequent(groups, LONGEST_GROUP * known_words)) if len(known) else None
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every row, from its text alone.
 
-    ``und`` with score 0 where the text is null or has no letter, or there is no model.
+    ``und`` with score 0 where the text is null or has no letter, or there is no
+    model.  Repeated rows give repeated results, an empty table gives no rows.
     """
     if model is None:
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(UNKNOWN).alias("lang_pred"),
@@ -194,7 +202,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
 
     def run(batches):
         fitted = shared.value
-        for batch in portions(batches):
+        for batch in portions(batches, TEXT_TOGETHER):
             names, scores = fitted.predict(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)],
                                              ["doc_id", "lang_pred", "score"])
@@ -203,17 +211,27 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
             .mapInArrow(run, "doc_id long, lang_pred string, score double"))
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` without the rows that have no language: null or letterless texts, with or without a model."""
+def settle_languages(docs: DataFrame, model: LanguageModel | None, least_score: float = LEAST_SCORE) -> DataFrame:
+    """``docs`` without the rows that have no clear language; a null ``lang`` becomes the predicted one.
+
+    Null and letterless texts go, and those whose likeliest language scores
+    less than ``least_score``.  Labels that are there stay as they are, as do
+    all other columns.  Without a model only null and letterless texts go.
+    """
     shared = Shared(docs.sparkSession, model)
-    text = docs.columns.index("text")
+    text, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def run(batches):
         fitted = shared.value
-        for batch in portions(batches):
-            texts = batch.column(text)
-            told = [name != UNKNOWN for name in fitted.predict(texts)[0]] if fitted else has_letters(texts)
-            yield batch.filter(pa.array(told, pa.bool_()))
+        for batch in portions(batches, TEXT_TOGETHER):
+            if not fitted:
+                yield batch.filter(pa.array(has_letters(batch.column(text)), pa.bool_()))
+                continue
+            names, scores = fitted.predict(batch.column(text))
+            columns = list(batch.columns)
+            columns[lang] = pc.coalesce(columns[lang], pa.array(names, columns[lang].type))
+            clear = (np.array(names, object) != UNKNOWN) & (scores >= least_score)
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(pa.array(clear.astype(bool)))
 
     return docs.mapInArrow(run, docs.schema)
 
@@ -222,4 +240,4 @@ def identify_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, and whether it was held out from learning."""
     docs = read_table(spark, data_dir, "documents")
     found = identify_language(docs, fit_language_model(docs))
-    return found.select("doc_id", (fold("doc_id", FOLDS) == HELD_OUT).alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", F.coalesce(fold("doc_id", FOLDS) == HELD_OUT, F.lit(False)).alias("held_out"), "lang_pred", "score")

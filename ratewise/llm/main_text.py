@@ -28,13 +28,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Pages made for fitting, and the size of the fitted model.
 TRAINING_PAGES, TREES, DEPTH = 1_500, 20, 5
 
-#: Elements whose content is never text of the page.
-UNSHOWN = ("script", "style", "noscript", "template", "head", "title", "svg", "iframe", "select", "textarea", "button",
-           "object", "canvas")
+#: Elements within a line whose content is no text of the page.
+UNSHOWN = ("svg", "select", "button", "object", "canvas")
 RAW = ("script", "style", "title", "textarea", "iframe", "noscript", "template")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
-                   "span strike strong sub sup time tt u var".split())
+#: Elements that end the line they stand in; all others, unknown ones included, are part of it.
+BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset "
+                   "figcaption figure footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li "
+                   "listing main menu nav noframes ol optgroup option p plaintext pre search section summary table "
+                   "tbody td tfoot th thead tr ul xmp".split())
 #: What can stand in a page's head; anything else ends it, as its closing tag may be left out.
 IN_HEAD = frozenset("base basefont bgsound head html link meta noframes".split())
 #: Forms of a formula for programs, beside the one that readers see.
@@ -45,7 +47,7 @@ CLOSES = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|"
-    r"<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>[^<>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^<>\"']*+)*+)>|"
+    r"<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|"
     r"<[!?/][^>]*>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 PARTS = re.compile(r"[a-z]+")
@@ -104,8 +106,9 @@ class Pages:
 
     def _read(self, page: str) -> None:
         opened = [("", self._open(-1, "", "", 0))]
-        hidden = links = linked = at = 0
+        hidden = links = linked = at = nested = 0
         formula = annotation = False
+        unshown = ""
         held: list[str] = []
 
         def flush() -> None:
@@ -121,14 +124,14 @@ class Pages:
             nonlocal hidden
             while len(opened) > depth:
                 tag, node = opened.pop()
-                hidden -= tag in UNSHOWN
+                hidden -= tag == "head"
                 self.last[node] = len(self.parent)
 
         def read(text: str) -> None:
             nonlocal linked
             if hidden and opened[-1][0] == "head" and text.strip():
                 close(len(opened) - 1)
-            if not hidden and not annotation:
+            if not (hidden or annotation or unshown):
                 held.append(text)
                 linked += len(text) * (links > 0)
 
@@ -139,21 +142,30 @@ class Pages:
             tag = (token["tag"] or "").lower()
             if hidden and opened[-1][0] == "head" and tag and not token["end"] and tag not in IN_HEAD:
                 close(len(opened) - 1)
-            if formula or tag in ("math", "svg"):
-                closed = not token["end"] and (token["attributes"] or "").endswith("/")
+            opens = not token["end"] and not (token["attributes"] or "").endswith("/")
+            if unshown:
+                if tag == unshown:
+                    nested += 1 if opens else -1 if token["end"] else 0
+                    unshown = unshown if nested else ""
+                if tag not in BLOCKS or not token["end"] or all(name != tag for name, _ in opened):
+                    continue
+                unshown = ""  # the closing tag was left out
+            if tag in UNSHOWN:
+                if opens:
+                    unshown, nested = tag, 1
+                continue
+            if formula or tag == "math":
                 if tag == "math":
-                    formula, annotation = not token["end"] and not closed, False
+                    formula, annotation = opens, False
                 elif tag in ANNOTATIONS:
-                    annotation = not token["end"] and not closed
-                if (tag == "math" or tag == "svg" and closed
-                        or formula and tag not in TAG_KIND and tag not in UNSHOWN and tag != "body"):
+                    annotation = opens
+                if tag not in BLOCKS:
                     continue
-            if not tag or tag in INLINE:
+            if tag not in BLOCKS:
                 if tag == "a":
                     links = 0 if token["end"] else 1
-                continue
-            if tag in ("br", "wbr", "img"):
-                held.append(" " if tag == "br" else "")
+                elif tag == "br":
+                    held.append(" ")
                 continue
             flush()
             links = 0
@@ -169,7 +181,7 @@ class Pages:
                 while len(opened) > 1 and opened[-1][0] in CLOSES.get(tag, ("p",)):
                     close(len(opened) - 1)
                 opened.append((tag, self._open(opened[-1][1], tag, token["attributes"], len(opened))))
-                hidden += tag in UNSHOWN
+                hidden += tag == "head"
         read(page[at:])
         flush()
         close(0)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ratewise.llm.common import Words, portions, stage
+from ratewise.llm.common import Words, free_name, portions, stage
 from ratewise.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -176,13 +176,13 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_b
     have none, go only as near copies.  A row without an id stays only where
     no row of its group has one.
     """
-    spark = docs.sparkSession
-    keyed = stage(spark, docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
-    marked = stage(spark, fingerprints(keyed, shingle_words, ("doc_id", "row_key")), "fingerprints")
-    firsts = marked.groupBy("bits").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first"))
+    spark, key = docs.sparkSession, free_name(docs, "row_key")
+    keyed = stage(spark, docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    marked = stage(spark, fingerprints(keyed, shingle_words, ("doc_id", key)), "fingerprints")
+    firsts = marked.groupBy("bits").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", key)).alias("first"))
     kept = (link_groups(marked.select("bits").distinct(), most_bits).join(firsts, "bits")
-            .groupBy("root").agg(F.min("first")["row_key"].alias("row_key")))
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+            .groupBy("root").agg(F.min("first")[key].alias(key)))
+    return keyed.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SYMBOLS = r"[#*$%&|<>]"
 SEPARATORS = frozenset([b"|", b">", b">>", b"<", b"/", b"-", b"\xc2\xbb", b"\xe2\x80\xa2", b"\xc2\xb7", b"\xe2\x80\xba"])
 END_MARKS = (b".", b"!", b"?", b":", b";", b'"', b")", b"\xe2\x80\xa6", b"\xc2\xbb", b"\xe2\x80\x9d", b"\xe3\x80\x82")
-#: Wording around a term, as in "we use cookies", counts as part of the notice.
-NOTICES = (r"((we |sites? |websites? )?(uses? |use of |accept |accept all |enable ))?(cookies?\b|javascript)|"
-           r"privacy policy|terms of (use|service)|all rights reserved|"
+#: The wording of site notices in English, German, French and Spanish.  Their subjects alone, such as cookies or
+#: JavaScript, are no notice.
+NOTICES = (r"(we|(this |our )?(web)?sites?) uses? cookies|use of cookies|accept (all )?cookies|"
+           r"cookie (policy|settings|preferences|consent|notice)|(enable|activate|turn on) (cookies|javascript)|"
+           r"javascript (is|must be|has been|needs to be) (required|disabled|enabled|turned o(n|ff))|"
+           r"(verwenden|nutzt|akzeptieren) cookies|utilis(e|ons) des cookies|(utiliza(mos)?|usa(mos)?|aceptar) cookies|"
+           r"privacy policy|terms of (use|service)|all rights reserved|datenschutzerkl.rung|alle rechte vorbehalten|"
+           r"politique de confidentialit.|tous droits r.serv.s|pol.tica de privacidad|todos los derechos reservados|"
            r"sign (in|up) (to|for)|subscribe (to|now)|lorem ipsum")
 
 #: A line fails when more than this share of its words are of the kind the rule looks for.
@@ -153,15 +158,19 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents that ``quality_rules`` keeps, with their clean text and its ``n_chars``; other columns stay."""
-    places = {name: docs.columns.index(name) for name in ("doc_id", "text", "n_chars")}
+    """The documents that ``quality_rules`` keeps, with their clean text; other columns stay.
+
+    ``n_chars``, if there is such a column, is the length of the clean text.
+    """
+    places = {name: docs.columns.index(name) for name in ("doc_id", "text", "n_chars") if name in docs.columns}
 
     def run(batches):
         for batch in portions(batches):
             found = judge(batch.column(places["doc_id"]), batch.column(places["text"]))
             columns = list(batch.columns)
             columns[places["text"]] = found["clean_text"].cast(batch.schema.field("text").type)
-            columns[places["n_chars"]] = pc.utf8_length(found["clean_text"]).cast(batch.schema.field("n_chars").type)
+            if "n_chars" in places:
+                columns[places["n_chars"]] = pc.utf8_length(found["clean_text"]).cast(batch.schema.field("n_chars").type)
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(found["kept"])
 
     return docs.mapInArrow(run, docs.schema)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ratewise.llm.common import Words, offsets_of, portions, stage
+from ratewise.llm.common import Words, portions, stage
 from ratewise.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,75 +32,108 @@ ADDED, WHOLE = 5, 1_000_000_000
 TOP_TERMS = 50
 
 #: Bytes of text counted at once: the more, the fewer rows hold the same chunk.
-TEXT_TOGETHER = 24_000_000
-#: Chunks with their terms go to every task up to this number, and are shuffled beyond it.
+TEXT_TOGETHER = 36_000_000
+#: Sources, and chunks with their terms, go to every task up to this number of rows; beyond it they are shuffled.
 MOST_SENT = 1_000_000
 #: Counts of kept terms compared in one task, about, and shares held at once there.
-COUNTS_TOGETHER, SHARES_TOGETHER = 1_000_000, 4_000_000
+COUNTS_TOGETHER, SHARES_TOGETHER = 50_000, 4_000_000
+
+POSTING = np.dtype([("doc", "<u4"), ("n", "<u4")])
+
+
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """A staged table, to be broadcast if it has no more than MOST_SENT rows."""
+    return F.broadcast(df) if df.count() <= MOST_SENT else df
+
+
+def binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """``values[ends[i]:ends[i + 1]]`` as bytes, for every i."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * values.itemsize).astype(np.int32)),
+                                                             pa.py_buffer(values)])
 
 
 def chunk_postings(docs: DataFrame) -> DataFrame:
-    """Where each chunk occurs, one row for each portion of the texts, language and chunk.
+    """Where each chunk occurs: one row for every different chunk of a portion of the texts.
 
-    ``docs`` lists the portion's texts that hold the chunk, ``sources`` and
-    ``counts`` how often the texts of each source do.  A-Z count as a-z.
+    ``docs`` has ``group`` and ``text``.  ``postings`` are the places of the
+    texts that hold the chunk and how often they do, ``n_docs`` their number.
+    One row without a chunk gives the groups of the portion's texts.  A-Z
+    count as a-z.
     """
+    names = ["portion", "chunk", "n_docs", "postings"]
+
     def run(batches):
         task = TaskContext.get().partitionId()
         for number, batch in enumerate(portions(batches, TEXT_TOGETHER)):
-            words = Words(batch.column(2), lower=True)
-            langs, sources = (batch.column(k).dictionary_encode() for k in (0, 1))
-            lang, source = (x.indices.to_numpy(zero_copy_only=False).astype(np.int64) for x in (langs, sources))
-            order = np.lexsort([source, lang])
-            place = np.argsort(order)
-            owner, n_docs, n_chunks = words.owners(), max(1, len(batch)), max(1, len(words.distinct))
-            keys, n = np.unique((lang[owner] * n_chunks + words.codes) * n_docs + place[owner], return_counts=True)
-            row, doc = np.divmod(keys, n_docs)
-            own = source[order[doc]]
-            opens = np.diff(row, prepend=-1) > 0
-            rows, runs = np.flatnonzero(opens), np.flatnonzero(opens | (np.diff(own, prepend=-1) != 0))
-            ends = np.append(rows, len(keys))
-            in_runs = pa.array(np.searchsorted(runs, ends).astype(np.int32))
-            chunks = pa.array(words.distinct, pa.binary()).cast(pa.string())
+            portion, n_docs = (task << 32) + number, len(batch)
+            groups = batch.column(0).to_numpy().astype("<i8")
+            yield pa.RecordBatch.from_arrays([pa.array([portion]), pa.array([None], pa.string()), pa.array([0]),
+                                              binaries(groups, np.array([0, n_docs]))], names)
+            words = Words(batch.column(1), lower=True)
+            keys, n = np.unique(words.codes.astype(np.int64) * n_docs + words.owners(), return_counts=True)
+            postings = np.empty(len(keys), POSTING)
+            chunk, postings["doc"] = np.divmod(keys, max(1, n_docs))
+            postings["n"] = n
+            ends = np.searchsorted(chunk, np.arange(len(words.distinct) + 1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(rows), (task << 32) + number)), langs.dictionary.take(pa.array(row[rows] // n_chunks)),
-                 chunks.take(pa.array(row[rows] % n_chunks)),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(doc.astype(np.int32))),
-                 pa.ListArray.from_arrays(in_runs, sources.dictionary.take(pa.array(own[runs]))),
-                 pa.ListArray.from_arrays(in_runs, pa.array(np.diff(offsets_of(n)[np.append(runs, len(n))])))],
-                ["portion", "lang", "chunk", "docs", "sources", "counts"])
+                [pa.array(np.full(len(ends) - 1, portion)), pa.array(words.distinct, pa.binary()).cast(pa.string()),
+                 pa.array(np.diff(ends)), binaries(postings, ends)], names)
 
-    return docs.select("lang", "source", "text").mapInArrow(
-        run, "portion long, lang string, chunk string, docs array<int>, sources array<string>, counts array<long>")
+    return docs.select("group", "text").mapInArrow(run, "portion long, chunk string, n_docs long, postings binary")
 
 
-def chunk_terms(postings: DataFrame, least_docs: int) -> DataFrame:
-    """``chunk`` and ``term`` for every term of every different chunk, without terms too rare to be kept.
+def common_terms(postings: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
+    """Terms with an id, and the chunks that hold them, without terms too rare to be kept.
 
-    The documents of a term's chunks, added up, are at least as many as the
-    term's own, so no term that ``least_docs`` documents hold is left out.
+    Every different chunk is parted into terms once.  The documents of a
+    term's chunks, added up, are at least as many as the term's own, so no
+    term that ``least_docs`` documents hold is left out.
     """
-    parted = stage(postings.sparkSession, postings.groupBy("chunk").agg(F.sum(F.size("docs")).alias("most"))
+    spark = postings.sparkSession
+    parted = stage(spark, postings.where("n_docs > 0").groupBy("chunk").agg(F.sum("n_docs").alias("most"))
                    .select("chunk", "most", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term")),
                    "chunk-terms")
-    common = parted.groupBy("term").agg(F.sum("most").alias("most")).where(F.col("most") >= least_docs)
-    return parted.select("chunk", "term").join(common, "term", "left_semi")
-
-
-def kept_term_counts(docs: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
-    """``lang``, ``source``, ``term`` and ``n``: occurrences of the terms that each language keeps."""
+    terms = stage(spark, parted.groupBy("term").agg(F.sum("most").alias("most")).where(F.col("most") >= least_docs)
+                  .select("term", F.monotonically_increasing_id().alias("term_id")), "common-terms")
+    return terms, stage(spark, parted.join(terms, "term").select("chunk", "term_id"), "common-chunk-terms")
+
+
+def counts_in_portion(table: pa.Table) -> pa.Table:
+    """Documents and occurrences of each term in each group, from one portion's postings with their terms."""
+    headed = pc.is_null(table["term_id"])
+    groups = np.frombuffer(table["postings"].filter(headed)[0].as_py(), "<i8")
+    rows = table.filter(pc.invert(headed))
+    held = rows["postings"].to_pylist()
+    postings = np.frombuffer(b"".join(held), POSTING)
+    sizes = np.fromiter(map(len, held), np.int64, len(held)) // POSTING.itemsize
+    terms, term = np.unique(rows["term_id"].to_numpy(), return_inverse=True)
+    # A text may hold a term in several chunks: first one entry for each text and term, then for each group and term.
+    keys, at = np.unique(postings["doc"].astype(np.int64) * len(terms) + np.repeat(term, sizes), return_inverse=True)
+    n = np.bincount(at, postings["n"], len(keys))
+    doc, term = np.divmod(keys, max(1, len(terms)))
+    names, group = np.unique(groups, return_inverse=True)
+    keys, at = np.unique(group[doc] * len(terms) + term, return_inverse=True)
+    group, term = np.divmod(keys, max(1, len(terms)))
+    return pa.table({"group": names[group], "term_id": terms[term], "n_docs": np.bincount(at, minlength=len(keys)),
+                     "n": np.bincount(at, n, len(keys)).astype(np.int64)})
+
+
+def kept_term_counts(docs: DataFrame, groups: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
+    """``lang``, ``source``, ``term`` and ``n``: occurrences of the terms that each language keeps.
+
+    ``groups`` has an id, ``group``, for every ``lang`` and ``source``.
+    """
     spark = docs.sparkSession
-    postings = stage(spark, chunk_postings(docs), "chunk-postings")
-    terms = stage(spark, chunk_terms(postings, least_docs), "common-chunk-terms")
-    if terms.count() <= MOST_SENT:
-        terms = F.broadcast(terms)
-    found = postings.join(terms, "chunk")
-    in_docs = (found.groupBy("portion", "lang", "term")
-               .agg(F.size(F.array_distinct(F.flatten(F.collect_list("docs")))).alias("n"))
-               .groupBy("lang", "term").agg(F.sum("n").alias("n")).where(F.col("n") >= least_docs))
-    counts = (found.select("lang", "term", F.inline(F.arrays_zip("sources", "counts")).alias("source", "n"))
-              .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
-    return counts.join(in_docs, ["lang", "term"], "left_semi")
+    postings = stage(spark, chunk_postings(docs.join(sent_if_small(groups), ["lang", "source"])), "chunk-postings")
+    terms, chunks = common_terms(postings, least_docs)
+    found = (postings.join(sent_if_small(chunks), "chunk", "left").where("chunk is null or term_id is not null")
+             .select("portion", "term_id", "postings").groupBy("portion")
+             .applyInArrow(counts_in_portion, "group long, term_id long, n_docs long, n long"))
+    counts = (stage(spark, found.groupBy("group", "term_id").agg(F.sum("n_docs").alias("n_docs"), F.sum("n").alias("n")),
+                    "term-counts").join(groups, "group"))
+    kept = counts.groupBy("lang", "term_id").agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= least_docs)
+    return (counts.join(kept.select("lang", "term_id"), ["lang", "term_id"]).join(terms, "term_id")
+            .select("lang", "source", "term", "n"))
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -168,12 +201,14 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
     """
     spark = docs.sparkSession
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = stage(spark, kept_term_counts(docs, least_docs), "kept-term-counts")
+    numbered = stage(spark, docs.groupBy("lang", "source").agg(F.count("*").alias("n_docs"))
+                     .select("lang", "source", F.monotonically_increasing_id().alias("group")), "sources")
+    counts = stage(spark, kept_term_counts(docs, numbered, least_docs), "kept-term-counts")
     by_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"))
     langs = by_lang.groupBy("lang").agg(F.sum("n_lang").alias("total_lang"), F.count("*").alias("terms"))
-    groups = stage(spark, docs.groupBy("lang", "source").agg(F.count("*").alias("n_docs"))
+    groups = stage(spark, numbered.drop("group")
                    .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
-                   .join(langs, "lang", "left").drop("n_docs"), "source-totals")
+                   .join(langs, "lang", "left"), "source-totals")
     shares = (counts.join(groups, ["lang", "source"])
               .withColumn("p", share(F.col("n"), F.col("total"), F.col("terms"))))
     absent = groups.withColumn("p", share(F.lit(0), F.col("total"), F.coalesce("terms", F.lit(0))))

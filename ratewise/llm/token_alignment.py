@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 
 from ratewise.llm.common import Shared, Words, offsets_of, portions, ragged_positions, stage, sums_by_run, tokenizer_file
 from ratewise.llm.piece_codec import SPACE, read_model
+from ratewise.llm.tokens import byte_values
 from ratewise.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,7 +39,7 @@ VOCABULARY = "byte_bpe_50k.json"
 SENT_PAIRS = 500_000
 
 #: Bytes of text aligned at once: the more, the fewer chunks are looked up again.
-TEXT_TOGETHER = 12_000_000
+TEXT_TOGETHER = 5_000_000
 #: Chunks encoded at once, which bounds the memory of the libraries' results.
 CHUNKS_TOGETHER = 10_000
 
@@ -51,12 +52,6 @@ SETTLED = "\u0500"
 WIDE_SPACES = [c.encode() for c in map(chr, range(128, 0x3001)) if c.isspace()]
 
 
-def byte_values() -> dict[str, int]:
-    """The byte that each character of a byte-level token stands for: its own if it can be seen, else from 256 on."""
-    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    return {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*seen}))}
-
-
 def chunks(column: pa.Array) -> Words:
     """Texts with a space put first, cut in front of every run of spaces that follows something else."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

@@ -33,7 +33,7 @@ def odd_texts():
     rng = random.Random(5)
     base = prose(rng, 120)
     menu = "Home | News | Sport | Shop | Help | About | Contact | More | Jobs | Press | Terms | Map"
-    return [None, "", " \n\t ", "¡!? 123", "One", "A<|endoftext|>b it's  ½ é́ ▁x\x01", base, base,
+    return [None, "", " \n\t ", "¡!? 123", "One", "A<|endoftext|>b it's  ½ é́ ▁x\x01 CUMHURİYETİ, ΟΔΟΣ.", base, base,
             base.replace(" ", " very ", 1), base.upper(), "\n".join([base, "", base, menu]), menu * 3,
             "Go go " * 60, prose(rng, 9000), *(prose(rng, rng.randint(5, 300)) for _ in range(20)),
             *(prose(rng, rng.randint(5, 300), "аеинос") for _ in range(20))]
@@ -210,8 +210,12 @@ def test_main_text_of_unseen_pages(spark):
     ("<div><svg><text>Icon</text></svg>Article</div>", ["Article"]),
     ("<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a = 2</annotation></math> holds.", ["So a=2 holds."]),
     ("<p>So <math><mi>a</mi><annotation-xml><ci>a</ci><p>Article", ["So a", "Article"]),
+    ("<p>Text <svg viewBox='0'><path/><text>Icon</text></svg> goes on.</p>", ["Text goes on."]),
+    ("<p>A <picture><source srcset=x><img src=y></picture>b <x-note>c</x-note><input> <nobr>d</nobr></p>e", ["A b c d", "e"]),
+    ("<p>One<button>Menu</p><p>Two", ["One", "Two"]),
+    ("<p title=\"It\"s\">Text</p><p title='a > b'>More <a href=\"/x>link</a>", ["Text", "More link"]),
 ])
-def test_hidden_elements_end_where_text_begins(page, blocks):
+def test_lines_end_only_where_blocks_do(page, blocks):
     assert [text for text in main_text.Pages([page]).text if text] == blocks
 
 
@@ -254,10 +258,42 @@ def test_rare_language_is_learned_beside_a_common_one(spark):
 def test_unlabelled_documents_with_letters_stay(docs, texts):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert language.fit_language_model(unlabelled) is None
-    left = {r["doc_id"] for r in language.drop_unidentified(unlabelled, None).collect()}
+    left = {r["doc_id"] for r in language.settle_languages(unlabelled, None).collect()}
     assert left == {7 * i for i, t in enumerate(texts) if any(map(str.isalpha, t or ""))}
 
 
+def test_languages_are_settled_by_prediction(spark, docs):
+    """Made-up words: unlabelled texts get a language, and one that is half of each goes."""
+    rng, model = random.Random(9), language.fit_language_model(docs)
+    known = [prose(rng, 40, "аеинос"), prose(rng, 40)]
+    rows = [(1, known[0], None), (2, known[1], None), (3, known[1], "zz"), (4, known[0], "xx"), (5, "¡!? 123", "xx"), (6, None, "xx")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"]: r["lang"] for r in language.settle_languages(table, model).collect()} == {
+        1: "xx", 2: "yy", 3: "zz", 4: "xx"}
+    assert language.settle_languages(table, model, least_score=1.1).count() == 0
+
+
+def test_columns_of_any_name_stay(spark, texts):
+    """Columns named like those that the stages use inside."""
+    names = ["part", "row_key", "ROW_KEY_", "bits", "root", "word", "block", "n", "sequence_id", "Rank"]
+    rows = [(i, t, "xx" if i % 2 else None, *range(i, i + len(names))) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"`{n}` long" for n in names)).coalesce(2)
+    for name, step in corpus_pipeline.STAGES[:-1]:
+        table = step(spark, table, "")
+        assert table.columns[3:] == names
+    for row in table.collect():
+        assert list(row)[3:] == list(range(row["doc_id"], row["doc_id"] + len(names)))
+    assert corpus_pipeline.STAGES[-1][1](spark, table, "").count() >= table.count() > 0
+
+
+def test_words_of_notices_are_no_notices(spark):
+    """Made-up articles about cookies and JavaScript."""
+    recipe = "\n".join(["Bake the cookies for ten minutes until golden.", "Let all the cookies cool on a rack first.",
+                        "These cookies keep for a week in a tin.", "JavaScript runs in every browser of today."])
+    found = by_id(quality_rules.quality_rules(spark.createDataFrame([(1, recipe)], "doc_id long, text string")))
+    assert found[1]["kept"] and found[1]["clean_text"] == recipe
+
+
 def test_near_copies_equal_pairwise_comparison(spark, empty):
     rng = random.Random(2)
     base = [rng.getrandbits(64) for _ in range(40)]
