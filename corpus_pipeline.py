@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, one staged table after another.
 
-Documents without a language go first, then those of poor quality; of each
+Documents without a clear language go first, then those of poor quality; of each
 group of near copies one stays; the rest is packed.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.llm.common import stage
-from ratewise.llm.language import drop_unidentified, fit_language_model
+from ratewise.llm.language import fit_language_model, settle_languages
 from ratewise.llm.near_copies import drop_near_copies
 from ratewise.llm.pattern_packing import pack_documents
 from ratewise.llm.quality_rules import clean_documents
@@ -17,8 +17,8 @@ from ratewise.sources.tables import read_table
 
 
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, as they have no letters."""
-    return drop_unidentified(docs, fit_language_model(docs))
+    """Fill in missing languages and drop documents whose language cannot be told."""
+    return settle_languages(docs, fit_language_model(docs))
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
