@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratewise.models import per_series, pooled
+from ratewise.models import per_series, pooled, sequence
 from ratewise.operators import features as ft
+from ratewise.operators import panel_store as ps
 from ratewise.operators import samples as sp
 from ratewise.plans import backtest as bt
+from ratewise.plans import scheduled, walk_forward
 from ratewise.session import scratch_path, tune_for_wide_plans
 from ratewise.sources.store import TableStore
 from ratewise.sources.tables import read_table
 
+#: First days of the quarters that the walk-forward evaluation scores, and the day after the last.
+QUARTERS = ("2026-01-01", "2026-04-01", "2026-07-01", "2026-10-01", "2027-01-01")
+
 TRAINED_DATE = "2027-01-01T03:00:00"
 
 
@@ -24,11 +29,11 @@ def fitted_pooled(spark: SparkSession, data_dir: str, store: TableStore):
     """Fit the pooled forecaster; store the model, its scaler statistics and the per-round losses."""
     features = ft.build_feature_table(_stored(spark, data_dir))
     samples, fit = bt.fit_global(features)
-    pooled.save(fit.model, f"{store.root}/model")
+    pooled.save(spark, fit.model, f"{store.root}/model")
     store.replace("scaler_statistics", sp.scaler_statistics(features))
     store.replace("loss_history", fit.history_frame(spark).withColumn(
         "selected", F.col("round") == fit.best_round))
-    return samples, pooled.load(f"{store.root}/model"), store.read("scaler_statistics")
+    return samples, pooled.load(spark, f"{store.root}/model"), store.read("scaler_statistics")
 
 
 def fit_pooled_forecaster_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +88,40 @@ def fit_per_series_forecaster_job(spark: SparkSession, data_dir: str) -> DataFra
     """One ridge model per panel on its training windows (the trainer is pluggable)."""
     samples = sp.samples_global_scaled(ft.build_feature_table(_stored(spark, data_dir)))
     return per_series.fit_per_series(samples)
+
+
+def score_per_series_forecaster_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation and test windows scored by their own panel's model, as scaled labels."""
+    samples = sp.samples_global_scaled(ft.build_feature_table(_stored(spark, data_dir))).persist()
+    store = TableStore(spark, scratch_path(spark, "per-series"))
+    store.replace("models", per_series.fit_per_series(samples))
+    scored = per_series.predict_per_series(pooled.flat_windows(samples.where("split <> 'train'")), store.read("models"))
+    store.replace("predictions", scored.select("series_id", "origin_date", "split", "label", "predicted_label"))
+    samples.unpersist()
+    return store.read("predictions")
+
+
+def score_sequence_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window scored by the recurrent network whose weights the data folder holds."""
+    samples = sp.samples_global_scaled(ft.build_feature_table(_stored(spark, data_dir)))
+    weights = sequence.read_weights(read_table(spark, data_dir, "network_weights"))
+    return sequence.score_windows(spark, samples.select("series_id", "origin_date", "split", "window"), weights)
+
+
+def walk_forward_evaluation_job(spark: SparkSession, data_dir: str, quarters: tuple[str, ...] = QUARTERS) -> DataFrame:
+    """Accuracy of forecasts by models retrained each quarter on what was known by then."""
+    return walk_forward.walk_forward(spark, _stored(spark, data_dir), list(zip(quarters, quarters[1:])))
+
+
+def scheduled_forecast_run_job(spark: SparkSession, data_dir: str, as_of: str = "2027-01-01T00:00:00",
+                               trained_date: str = TRAINED_DATE, store: TableStore | None = None) -> DataFrame:
+    """Refresh, rebuild, retrain, test and publish in one run; reports what became of each panel.
+
+    Give the same ``store`` again to go on from the last run; a new one starts from the stored panels of the folder.
+    """
+    stored = _stored(spark, data_dir)
+    store = store or TableStore(spark, scratch_path(spark, "scheduled-run"))
+    if not store.exists(scheduled.TABLE):
+        ps.write_panel_table(store, scheduled.TABLE, stored)
+    panels, quotes, rates, instruments = (read_table(spark, data_dir, n) for n in ("panels", "quotes", "rates", "instruments"))
+    return scheduled.scheduled_run(store, panels, quotes, rates, instruments, as_of, trained_date)

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
+from ratewise.models.pooled import weighted_sum
+
 # Ship this module's code with each task, so executors need only NumPy and pandas.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -49,3 +51,15 @@ def fit_per_series(samples: DataFrame, trainer: Callable[[pd.DataFrame], pd.Data
     rows = (samples.where(F.col("split") == split)
             .select("series_id", "origin_date", F.flatten("window").alias("x"), "label"))
     return rows.groupBy("series_id").applyInPandas(trainer or ridge_trainer(), schema)
+
+
+def predict_per_series(samples: DataFrame, models: DataFrame, out: str = "predicted_label") -> DataFrame:
+    """Score each series' samples (with a flattened window ``x``) with its own row of ``models``.
+
+    A join to the table of coefficients and a dot product in array functions;
+    series without a model give no rows.
+    """
+    weights = models.select("series_id", F.col("intercept").alias("_intercept"), F.col("coefficients").alias("_weights"))
+    return (samples.join(weights, "series_id")
+            .withColumn(out, weighted_sum(F.col("x"), F.col("_weights")) + F.col("_intercept"))
+            .drop("_intercept", "_weights"))

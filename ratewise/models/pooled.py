@@ -1,17 +1,13 @@
 """A pooled, outlier-robust linear forecaster from a window to its label.
 
 The model is linear in the flattened window (60 rows x 28 features) and is
-fitted to minimise the mean Huber loss (fixed ``delta``) by iteratively
-reweighted least squares: each round is one MLlib ``LinearRegression`` with
-the normal-equation solver and Huber weights ``min(1, delta / |r|)`` from the
-previous round's residuals.  Every round is one distributed pass that
-aggregates the weighted Gram matrix; the driver only solves a system of the
-feature dimension.  Each round is scored on the validation split, and early
-stopping keeps the round with the lowest validation Huber loss (``patience``
-rounds without a strictly lower one, at most ``max_rounds``).  The search goes
-through several strengths of regularisation, weakest first.  It moves on to
-the next when a round's weights no longer change, or when no training residual
-lies outside ``delta``, as every later round would then repeat this one.
+fitted to minimise the mean Huber loss (fixed ``delta``).  One pass over the
+samples gathers the sums of products of features and label, a matrix whose
+size depends on the window alone.  Ridge regressions of every strength are
+solved from it, and one more pass scores them all.  Where training residuals
+lie outside ``delta``, the fit goes on by reweighting: each further round
+gathers the sums with weights ``min(1, delta / |r|)`` and scores the result.
+The model with the lowest validation loss is kept.
 
 This is a different model family from a recurrent network; it is chosen
 because it trains as a handful of distributed aggregations and scores with
@@ -21,111 +17,195 @@ plain JVM expressions.  Sequence networks trained elsewhere are scored by
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ratewise.operators.evaluate import huber
+# Ship this module's code with each task, so executors need only NumPy and Arrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+STRENGTHS = (1e-4, 1e-2, 1e-1, 1.0, 10.0)
+
+#: Windows handled at once in a task.
+WINDOWS_TOGETHER = 1_000
+
+
+@dataclass
+class LinearForecaster:
+    intercept: float
+    coefficients: np.ndarray
 
-def with_vectors(samples: DataFrame) -> DataFrame:
-    """Add ``features``: the flattened window as an MLlib vector (JVM-side)."""
-    return samples.withColumn("features", array_to_vector(F.flatten("window")))
+    def change(self, other: LinearForecaster) -> float:
+        """The largest change of a weight from ``other``."""
+        return float(max(np.abs(self.coefficients - other.coefficients).max(), abs(self.intercept - other.intercept)))
 
 
 @dataclass
 class FitResult:
-    model: LinearRegressionModel
+    model: LinearForecaster
     best_round: int
-    history: list = field(default_factory=list)  # (round, train_loss, val_loss, max_weight_change)
+    strength: float
+    history: list = field(default_factory=list)  # (round, train_loss, val_loss, weight_change)
 
     def history_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.history, "round INT, train_loss DOUBLE, val_loss DOUBLE, weight_change DOUBLE")
 
 
-def _losses(model: LinearRegressionModel, data: DataFrame, delta: float) -> dict:
-    """Mean Huber loss per split, and the number of training rows outside ``delta``."""
-    scored = model.transform(data)
-    r = F.col("label") - F.col("prediction")
-    rows = (scored.groupBy("split").agg(F.avg(huber(r, delta)).alias("loss"),
-                                        F.sum((F.abs(r) > delta).cast("long")).alias("outside"))
-            .collect())
-    out = {x["split"]: x["loss"] for x in rows}
-    out["_outside"] = sum(x["outside"] for x in rows if x["split"] == "train")
-    return out
+def flat_windows(samples: DataFrame) -> DataFrame:
+    """``samples`` with each ``window`` flattened to one array, ``x``, which is cheaper to keep and to pass on."""
+    return samples.withColumn("x", F.flatten("window")).drop("window")
 
 
-def _num(v):
-    return None if v is None else float(v)
+def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Split names, windows as rows, and labels, a bounded number at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), WINDOWS_TOGETHER):
+            part = batch.slice(at, WINDOWS_TOGETHER)
+            yield (np.array(part.column(0).to_pylist()), part.column(1).flatten().to_numpy().reshape(len(part), -1),
+                   part.column(2).to_numpy())
 
 
-STRENGTHS = (1e-4, 1e-2, 1e-1, 1.0, 10.0)
+def sums_of_products(samples: DataFrame, model: LinearForecaster | None = None,
+                     delta: float = 1.0) -> dict[str, np.ndarray]:
+    """For each split the weighted sums of products of ``1``, the window's values and the label.
+
+    Weights are 1, or with a ``model`` those of its Huber residuals.  Tasks
+    add up their own samples; the matrices are summed row by row.
+    """
+    def gather(batches):
+        total: dict[str, np.ndarray] = {}
+        for splits, x, y in _arrays(batches):
+            weight = np.ones(len(y))
+            if model:
+                weight = delta / np.maximum(delta, np.abs(y - x @ model.coefficients - model.intercept))
+            rows = np.column_stack([np.ones(len(y)), x, y])
+            for split in np.unique(splits):
+                own = rows[splits == split]
+                total[split] = total.get(split, 0) + (own * weight[splits == split][:, None]).T @ own
+        for split, matrix in total.items():
+            ends = np.arange(len(matrix) + 1, dtype=np.int32) * len(matrix)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([str(split)] * len(matrix)), pa.array(np.arange(len(matrix))),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(matrix.ravel()))], ["split", "row", "sums"])
+
+    found = (samples.select("split", "x", "label").mapInArrow(gather, "split string, row long, sums array<double>")
+             .groupBy("split", "row").agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
+             .select("split", "row", vector_to_array("sums").alias("sums")).toArrow().sort_by("row"))
+    return {split: np.array(own["sums"].to_pylist()) for split in found["split"].unique().to_pylist()
+            for own in [found.filter(pc.equal(found["split"], split))]}
+
+
+def ridge(sums: np.ndarray, strength: float) -> LinearForecaster:
+    """The weighted ridge regression of the label, its penalty on standardised features; constant ones get 0."""
+    mean = sums[0, 1:] / sums[0, 0]
+    spread = sums[1:, 1:] / sums[0, 0] - np.outer(mean, mean)
+    deviation = np.sqrt(np.maximum(np.diag(spread), 0))
+    used = np.flatnonzero(deviation[:-1] > 1e-9)
+    coefficients = np.zeros(len(mean) - 1)
+    if len(used) and deviation[-1] > 0:
+        scaled = spread[np.ix_(used, used)] / np.outer(deviation[used], deviation[used])
+        scaled[np.diag_indices(len(used))] += strength / deviation[-1]
+        solved = np.linalg.solve(scaled, spread[used, -1] / (deviation[used] * deviation[-1]))
+        coefficients[used] = solved * deviation[-1] / deviation[used]
+    return LinearForecaster(float(mean[-1] - coefficients @ mean[:-1]), coefficients)
+
+
+def losses(samples: DataFrame, models: list[LinearForecaster], delta: float = 1.0) -> list[dict]:
+    """For each model the mean Huber loss per split, and as ``outside`` the training rows beyond ``delta``."""
+    weights = np.column_stack([m.coefficients for m in models])
+    intercepts = np.array([m.intercept for m in models])
+
+    def score(batches):
+        for splits, x, y in _arrays(batches):
+            r = np.abs(y[:, None] - x @ weights - intercepts)
+            loss = np.where(r <= delta, r * r / 2, delta * (r - delta / 2))
+            for split in np.unique(splits):
+                own = splits == split
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([str(split)] * len(models)), pa.array(np.arange(len(models))), pa.array(loss[own].sum(axis=0)),
+                     pa.array(np.full(len(models), own.sum())), pa.array((r[own] > delta).sum(axis=0))],
+                    ["split", "model", "loss", "n", "outside"])
+
+    rows = (samples.select("split", "x", "label")
+            .mapInArrow(score, "split string, model long, loss double, n long, outside long")
+            .groupBy("split", "model").agg(*(F.sum(c).alias(c) for c in ("loss", "n", "outside"))).collect())
+    out: list[dict] = [{"outside": 0} for _ in models]
+    for row in rows:
+        out[row["model"]][row["split"]] = row["loss"] / row["n"]
+        out[row["model"]]["outside"] += row["outside"] * (row["split"] == "train")
+    return out
 
 
 def fit_huber_irls(samples: DataFrame, *, delta: float = 1.0, reg_params: tuple[float, ...] = STRENGTHS,
-                   patience: int = 15, max_rounds: int = 100, tol: float = 1e-9) -> FitResult:
-    """Fit on ``split == 'train'`` rows, select the round on ``split == 'validation'`` rows.
-
-    ``samples`` has ``features`` (vector), ``label`` and ``split``.
+                   patience: int = 15, max_rounds: int = 100, tol: float = 1e-9, refit: bool = False) -> FitResult:
+    """Fit on ``split == 'train'`` rows, choose the round by ``split == 'validation'`` rows.
+
+    ``samples`` has ``x`` (the flattened window), ``label`` and ``split``, and
+    is read several times, so keep it.  Rounds go through the strengths of
+    regularisation.  Each strength goes on until no training residual lies
+    outside ``delta``, the weights stay, or ``patience`` rounds bring no lower
+    validation loss.  With ``refit`` the chosen strength is fitted again on
+    the rows of all splits.
     """
-    data = (samples.where(F.col("split").isin("train", "validation"))
-            .select("features", "label", "split").persist(StorageLevel.MEMORY_AND_DISK))
-    train = data.where(F.col("split") == "train")
-    strengths = list(reg_params)
-    lr = LinearRegression(featuresCol="features", labelCol="label", weightCol="w", solver="normal",
-                          regParam=strengths.pop(0), elasticNetParam=0.0, standardization=True)
-    prev_model = None
-    best = (float("inf"), -1, None)
-    history = []
-    since_best = 0
-    try:
-        for rnd in range(max_rounds):
-            if prev_model is None:
-                fit_rows = train.withColumn("w", F.lit(1.0))
-                change = None
-            else:
-                scored = prev_model.transform(train)
-                r = F.abs(F.col("label") - F.col("prediction"))
-                fit_rows = scored.withColumn("w", F.when(r <= delta, F.lit(1.0)).otherwise(F.lit(delta) / r)) \
-                    .drop("prediction")
-            model = lr.fit(fit_rows)
-            if prev_model is not None:
-                change = max(abs(a - b) for a, b in zip(model.coefficients.toArray(),
-                                                        prev_model.coefficients.toArray()))
-                change = float(max(change, abs(model.intercept - prev_model.intercept)))
-            losses = _losses(model, data, delta)
-            val = losses.get("validation")
-            history.append((rnd, _num(losses.get("train")), _num(val), change))
-            if val is not None and val < best[0]:
-                best = (val, rnd, model)
-                since_best = 0
+    data = samples.where(F.col("split").isin("train", "validation"))
+    plain = sums_of_products(samples if refit else data.where("split = 'train'"), delta=delta)
+    if "train" not in plain:
+        raise ValueError("there are no training samples")
+    first = [ridge(plain["train"], strength) for strength in reg_params]
+    best, history = (float("inf"), -1, None, None), []
+    for strength, model, loss in zip(reg_params, first, losses(data, first, delta)):
+        change, since_best = None, 0
+        while True:
+            value = loss.get("validation")
+            history.append((len(history), loss["train"], value, change))
+            if best[2] is None or value is not None and value < best[0]:
+                best, since_best = (float("inf") if value is None else value, len(history) - 1, model, strength), 0
             else:
                 since_best += 1
-            if best[2] is None and val is None:
-                best = (float("inf"), rnd, model)
-            prev_model = model
-            if since_best >= patience or losses["_outside"] == 0 or (change is not None and change <= tol):
-                if not strengths:
-                    break
-                lr.setRegParam(strengths.pop(0))
-                prev_model = None
-                since_best = 0
-    finally:
-        data.unpersist()
-    return FitResult(model=best[2], best_round=best[1], history=history)
-
-
-def predict(model: LinearRegressionModel, samples: DataFrame, out: str = "predicted_label") -> DataFrame:
-    """Score samples with a ``features`` column; JVM-side, no Python."""
-    return model.transform(samples).withColumnRenamed("prediction", out)
-
-
-def save(model: LinearRegressionModel, path: str) -> None:
-    model.write().save(path)
-
-
-def load(path: str) -> LinearRegressionModel:
-    return LinearRegressionModel.load(path)
+            if (loss["outside"] == 0 or since_best >= patience or len(history) >= max_rounds
+                    or change is not None and change <= tol):
+                break
+            model, before = ridge(sums_of_products(data.where("split = 'train'"), model, delta)["train"], strength), model
+            change, loss = model.change(before), losses(data, [model], delta)[0]
+        if len(history) >= max_rounds:
+            break
+    result = FitResult(model=best[2], best_round=best[1], strength=best[3], history=history)
+    if refit:
+        every = samples.withColumn("split", F.lit("train"))
+        result.model = ridge(sum(plain.values()), result.strength)
+        for _ in range(max_rounds):
+            if losses(every, [result.model], delta)[0]["outside"] == 0:
+                break
+            before = result.model
+            result.model = ridge(sums_of_products(every, before, delta)["train"], result.strength)
+            if result.model.change(before) <= tol:
+                break
+    return result
+
+
+def weighted_sum(x: Column, coefficients: Column) -> Column:
+    """The dot product of two arrays."""
+    return F.aggregate(F.zip_with(x, coefficients, lambda a, b: a * b), F.lit(0.0), lambda total, v: total + v)
+
+
+def predict(model: LinearForecaster, samples: DataFrame, out: str = "predicted_label") -> DataFrame:
+    """Score samples that have a flattened window ``x``; JVM-side, no Python."""
+    return samples.withColumn(out, weighted_sum(F.col("x"), F.lit(model.coefficients)) + F.lit(model.intercept))
+
+
+def save(spark: SparkSession, model: LinearForecaster, path: str) -> None:
+    spark.createDataFrame([(model.intercept, model.coefficients.tolist())],
+                          "intercept double, coefficients array<double>").write.parquet(path)
+
+
+def load(spark: SparkSession, path: str) -> LinearForecaster:
+    row = spark.read.parquet(path).first()
+    return LinearForecaster(row["intercept"], np.array(row["coefficients"]))

@@ -37,14 +37,19 @@ def _scaled(c: str, lo: Column, hi: Column) -> Column:
     return F.when(hi == lo, F.lit(0.0)).otherwise((F.col(c) - lo) / (hi - lo))
 
 
-def minmax_scale(df: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
-    """Scale ``columns`` in place by each series' own minimum and maximum.
+def minmax_scale(df: DataFrame, columns: list[str], keys: list[str] | None = None,
+                 fit_on: Column | None = None) -> DataFrame:
+    """Scale ``columns`` in place by each series' own minimum and maximum, over all rows or those where ``fit_on``.
 
     The statistics are whole-partition window aggregates, computed once per
     series on the existing clustering, so no join back to a statistics table.
     """
     w = Window.partitionBy(*(keys or ["series_id"]))
-    return df.select(*[_scaled(c, F.min(c).over(w), F.max(c).over(w)).alias(c) if c in columns else F.col(c)
+
+    def own(c: str) -> Column:
+        return F.col(c) if fit_on is None else F.when(fit_on, F.col(c))
+
+    return df.select(*[_scaled(c, F.min(own(c)).over(w), F.max(own(c)).over(w)).alias(c) if c in columns else F.col(c)
                        for c in df.columns])
 
 
@@ -83,6 +88,29 @@ def samples_global_scaled(features: DataFrame, window: int = WINDOW_SIZE,
             .where(F.col("_r") >= window).drop("_r"))
 
 
+def samples_scaled_by(features: DataFrame, stats: DataFrame, window: int = WINDOW_SIZE,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
+    """The windows before each row, scaled with given statistics instead of the rows' own.
+
+    ``stats`` is as ``scaler_statistics`` returns it; series without
+    statistics give no rows.  Returns ``series_id``, ``origin_date``, ``window``
+    and the columns of ``carry`` as ``raw_<name>``.
+    """
+    by_column = stats.groupBy("series_id").agg(F.map_from_entries(F.collect_list(
+        F.struct("column", F.struct("min", "range")))).alias("_stats"))
+    w = Window.partitionBy("series_id").orderBy("date")
+
+    def scaled(c: str) -> Column:
+        own = F.col("_stats")[c]
+        return F.when(own["range"] == 0, F.lit(0.0)).otherwise((F.col(c) - own["min"]) / own["range"])
+
+    rows = features.join(by_column, "series_id").select(
+        "series_id", "date", F.array(*map(scaled, FEATURE_COLUMNS)).alias("_x"),
+        *[F.col(c).alias(f"raw_{c}") for c in carry])
+    return (rows.withColumn("window", F.collect_list("_x").over(w.rowsBetween(-window, -1))).drop("_x")
+            .where(F.size("window") == window).withColumnRenamed("date", "origin_date"))
+
+
 def samples_window_scaled(features: DataFrame, window: int = WINDOW_SIZE, test_share: float = 0.1,
                           validation_share: float = 0.2, with_window: bool = True,
                           carry: tuple[str, ...] = ()) -> DataFrame:

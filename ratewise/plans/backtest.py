@@ -15,11 +15,11 @@ the exponential of a log return.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ratewise.catalog import FORECAST_DAYS, LABEL, TARGET
+from ratewise.catalog import FORECAST_DAYS, LABEL, TARGET, WINDOW_SIZE
 from ratewise.models import pooled
 from ratewise.operators import evaluate as ev
 from ratewise.operators import features as ft
@@ -30,14 +30,6 @@ from ratewise.sources.store import TableStore
 MODEL_TYPE = "huber-linear-irls"
 
 
-@dataclass
-class Backtest:
-    samples: DataFrame
-    fit: pooled.FitResult
-    scored: DataFrame
-    stats: DataFrame | None
-
-
 def target_dates(stored: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame:
     """``series_id, origin_date, target_date``: the date ``horizon`` stored rows later."""
     w = Window.partitionBy("series_id").orderBy("date")
@@ -55,8 +47,7 @@ def label_inverse(scored: DataFrame, stats: DataFrame, pred: str = "predicted_la
 
 
 def fit_global(features: DataFrame, **fit_args) -> tuple[DataFrame, pooled.FitResult]:
-    samples = pooled.with_vectors(sp.samples_global_scaled(features, carry=(TARGET, LABEL)))
-    samples = samples.persist()
+    samples = pooled.flat_windows(sp.samples_global_scaled(features, carry=(TARGET, LABEL))).persist()
     return samples, pooled.fit_huber_irls(samples, **fit_args)
 
 
@@ -96,12 +87,20 @@ def _run_id(trained_date: str, variant: str):
 def backtest_global(spark: SparkSession, stored: DataFrame, store: TableStore, trained_date: str,
                     **fit_args) -> DataFrame:
     """The globally scaled variant; writes its tables into ``store`` and returns the run records."""
-    features = ft.build_feature_table(stored)
-    store.replace("feature_table", features)
-    features = store.read("feature_table")
+    write_feature_table(store, stored)
+    return backtest_features(store, stored, trained_date, **fit_args)
+
+
+def write_feature_table(store: TableStore, stored: DataFrame) -> None:
+    store.replace("feature_table", ft.build_feature_table(stored))
+
+
+def backtest_features(store: TableStore, stored: DataFrame, trained_date: str, **fit_args) -> DataFrame:
+    """Fit, test and record on the feature table that ``store`` holds."""
+    spark, features = store.spark, store.read("feature_table")
     stats = sp.scaler_statistics(features)
     samples, fit = fit_global(features, **fit_args)
-    pooled.save(fit.model, f"{store.root}/model_global")
+    pooled.save(spark, fit.model, f"{store.root}/model_global-{uuid.uuid4().hex[:12]}")
     store.replace("scaler_statistics", stats)
     store.replace("loss_history", fit.history_frame(spark))
     scored = score_global(fit.model, samples, store.read("scaler_statistics"), stored)
@@ -122,9 +121,9 @@ def backtest_window(spark: SparkSession, stored: DataFrame, store: TableStore, t
                     **fit_args) -> DataFrame:
     """The per-window scaled variant; the model predicts the log return itself."""
     features = ft.build_feature_table(stored)
-    samples = pooled.with_vectors(sp.samples_window_scaled(features, carry=(TARGET,))).persist()
+    samples = pooled.flat_windows(sp.samples_window_scaled(features, carry=(TARGET,))).persist()
     fit = pooled.fit_huber_irls(samples, **fit_args)
-    pooled.save(fit.model, f"{store.root}/model_window")
+    pooled.save(spark, fit.model, f"{store.root}/model_window-{uuid.uuid4().hex[:12]}")
     scored = pooled.predict(fit.model, samples.where(F.col("split") == "test"), out="predicted_return")
     priced = scored.select("series_id", "origin_date",
                            (F.col(f"raw_{TARGET}") * F.exp("predicted_return")).alias("predicted_price"),
@@ -140,20 +139,16 @@ def backtest_window(spark: SparkSession, stored: DataFrame, store: TableStore, t
 def next_week(model, stored: DataFrame, stats: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame:
     """Forecast the real next ``horizon`` rows from each series' latest windows.
 
-    The feature table keeps its unlabelled last rows; their windows are built
-    and scaled like training windows and scored with the stored model.
+    The feature table keeps its unlabelled last rows.  Only the rows that the
+    latest windows need are kept, scaled with the statistics stored with the
+    model (so values may lie outside 0 to 1), and scored.  Series with fewer
+    rows than that give none.
     """
-    features = ft.build_feature_table(stored, keep_unlabelled=True)
-    w_all = Window.partitionBy("series_id")
-    w = Window.partitionBy("series_id").orderBy(F.col("date").desc())
-    samples = pooled.with_vectors(sp.samples_global_scaled(features, carry=(TARGET,)))
-    recent = (samples.withColumn("_back", F.row_number().over(Window.partitionBy("series_id")
-                                                               .orderBy(F.col("origin_date").desc())))
-              .where(F.col("_back") <= horizon))
-    enough = features.select("series_id", F.count(F.lit(1)).over(w_all).alias("_n"),
-                             F.row_number().over(w).alias("_k")).where(F.col("_k") == 1) \
-        .where(F.col("_n") >= 60 + horizon).select("series_id")
-    scored = label_inverse(pooled.predict(model, recent.join(enough, "series_id", "left_semi")), stats)
-    return scored.select("series_id", (F.lit(horizon + 1) - F.col("_back")).cast("int").alias("step"),
+    back = Window.partitionBy("series_id").orderBy(F.col("date").desc())
+    recent = (ft.build_feature_table(stored, keep_unlabelled=True).withColumn("_back", F.row_number().over(back))
+              .where(F.col("_back") <= WINDOW_SIZE + horizon))
+    samples = pooled.flat_windows(sp.samples_scaled_by(recent, stats, carry=(TARGET, "_back")))
+    scored = label_inverse(pooled.predict(model, samples), stats)
+    return scored.select("series_id", (F.lit(horizon + 1) - F.col("raw__back")).cast("int").alias("step"),
                          "origin_date", F.col(f"raw_{TARGET}").alias("base_price"),
                          (F.col(f"raw_{TARGET}") * F.exp("predicted_return")).alias("predicted_price"))

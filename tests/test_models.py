@@ -28,7 +28,7 @@ def _planted(spark, n=3000, rows=6, cols=4, seed=5):
 
 
 def test_pooled_huber_recovers_planted_signal_and_reloads(spark):
-    samples = pooled.with_vectors(_planted(spark)).persist()
+    samples = pooled.flat_windows(_planted(spark)).persist()
     fit = pooled.fit_huber_irls(samples, reg_params=(1e-6,))
     assert fit.history and fit.model is not None
     test = pooled.predict(fit.model, samples.where(F.col("split") == "test"))
@@ -36,8 +36,8 @@ def test_pooled_huber_recovers_planted_signal_and_reloads(spark):
                       F.avg(huber(F.col("label") - F.col("truth"))).alias("truth")).first()
     assert losses.model <= losses.truth * 1.10
     path = scratch_path(spark, "model-test")
-    pooled.save(fit.model, path)
-    again = pooled.predict(pooled.load(path), samples.where(F.col("split") == "test"))
+    pooled.save(spark, fit.model, path)
+    again = pooled.predict(pooled.load(spark, path), samples.where(F.col("split") == "test"))
     a = {r.origin_date: r.predicted_label for r in test.collect()}
     b = {r.origin_date: r.predicted_label for r in again.collect()}
     assert a == b and all(np.isfinite(list(a.values())))

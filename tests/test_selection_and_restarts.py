@@ -2,8 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from ratewise.models import pooled
@@ -20,8 +18,7 @@ def test_regularisation_is_chosen_on_validation_loss(spark):
     y = 0.4 + 0.05 * (x[:, :5].sum(axis=1) - 2.5) + 0.05 * rng.normal(size=260)
     split = ["train"] * 170 + ["validation"] * 60 + ["test"] * 30
     rows = [(a.tolist(), float(b), s) for a, b, s in zip(x, y, split)]
-    samples = (spark.createDataFrame(rows, "x array<double>, label double, split string")
-               .select(array_to_vector("x").alias("features"), "label", "split"))
+    samples = spark.createDataFrame(rows, "x array<double>, label double, split string")
     fit = pooled.fit_huber_irls(samples)
     losses = [row[2] for row in fit.history]
     assert len(losses) >= len(pooled.STRENGTHS)
@@ -62,9 +59,9 @@ def test_refresh_finishes_a_batch_stopped_after_landing(spark, sf001, few_quotes
 
 
 def test_every_strength_is_tried_when_patience_runs_out(spark):
-    rows = [(Vectors.dense(float(i % 7), float(i % 5)), i % 7 + 9.0 * (i % 11 == 0),
+    rows = [([float(i % 7), float(i % 5)], i % 7 + 9.0 * (i % 11 == 0),
              "train" if i % 4 else "validation")
             for i in range(80)]
-    samples = spark.createDataFrame(rows, ["features", "label", "split"])
+    samples = spark.createDataFrame(rows, "x array<double>, label double, split string")
     fit = pooled.fit_huber_irls(samples, delta=0.01, reg_params=(10.0, 1.0, 0.1), patience=1, max_rounds=60)
     assert sum(change is None for *_, change in fit.history) == 3
