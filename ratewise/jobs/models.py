@@ -27,7 +27,8 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_pooled(spark: SparkSession, data_dir: str, store: TableStore):
     """Fit the pooled forecaster; store the model, its scaler statistics and the per-round losses."""
-    features = ft.build_feature_table(_stored(spark, data_dir))
+    bt.write_feature_table(store, _stored(spark, data_dir))
+    features = store.read("feature_table")
     samples, fit = bt.fit_global(features)
     pooled.save(spark, fit.model, f"{store.root}/model")
     store.replace("scaler_statistics", sp.scaler_statistics(features))

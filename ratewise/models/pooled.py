@@ -17,16 +17,14 @@ plain JVM expressions.  Sequence networks trained elsewhere are scored by
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 # Ship this module's code with each task, so executors need only NumPy and Arrow.
@@ -34,8 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STRENGTHS = (1e-4, 1e-2, 1e-1, 1.0, 10.0)
 
-#: Windows handled at once in a task.
-WINDOWS_TOGETHER = 1_000
+#: Windows handled at once in a task, and rows of the matrix of sums that are added up together.
+WINDOWS_TOGETHER, ROWS_TOGETHER = 1_000, 128
 
 
 @dataclass
@@ -78,7 +76,7 @@ def sums_of_products(samples: DataFrame, model: LinearForecaster | None = None,
     """For each split the weighted sums of products of ``1``, the window's values and the label.
 
     Weights are 1, or with a ``model`` those of its Huber residuals.  Tasks
-    add up their own samples; the matrices are summed row by row.
+    add up their own samples; the matrices are summed in blocks of rows.
     """
     def gather(batches):
         total: dict[str, np.ndarray] = {}
@@ -91,16 +89,20 @@ def sums_of_products(samples: DataFrame, model: LinearForecaster | None = None,
                 own = rows[splits == split]
                 total[split] = total.get(split, 0) + (own * weight[splits == split][:, None]).T @ own
         for split, matrix in total.items():
-            ends = np.arange(len(matrix) + 1, dtype=np.int32) * len(matrix)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([str(split)] * len(matrix)), pa.array(np.arange(len(matrix))),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(matrix.ravel()))], ["split", "row", "sums"])
-
-    found = (samples.select("split", "x", "label").mapInArrow(gather, "split string, row long, sums array<double>")
-             .groupBy("split", "row").agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
-             .select("split", "row", vector_to_array("sums").alias("sums")).toArrow().sort_by("row"))
-    return {split: np.array(own["sums"].to_pylist()) for split in found["split"].unique().to_pylist()
-            for own in [found.filter(pc.equal(found["split"], split))]}
+            blocks = [matrix[at:at + ROWS_TOGETHER].tobytes() for at in range(0, len(matrix), ROWS_TOGETHER)]
+            yield pa.RecordBatch.from_arrays([pa.array([str(split)] * len(blocks)), pa.array(np.arange(len(blocks))),
+                                              pa.array(blocks, pa.binary())], ["split", "block", "sums"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x, float) for x in table["sums"].to_pylist())
+        return table.slice(0, 1).set_column(2, "sums", pa.array([total.tobytes()], pa.binary()))
+
+    schema = "split string, block long, sums binary"
+    found = samples.select("split", "x", "label").mapInArrow(gather, schema).groupBy("split", "block").applyInArrow(add, schema)
+    flat: dict[str, bytes] = {}
+    for split, _, sums in sorted(found.collect()):
+        flat[split] = flat.get(split, b"") + bytes(sums)
+    return {split: np.frombuffer(sums, float).reshape(math.isqrt(len(sums) // 8), -1) for split, sums in flat.items()}
 
 
 def ridge(sums: np.ndarray, strength: float) -> LinearForecaster:

@@ -225,3 +225,16 @@ def merge_into_store(store, name: str, batch: DataFrame, now, *, report: dict |
     finally:
         batch.unpersist()
     return store.read(name)
+
+
+def delete_from_store(store, name: str, keys: DataFrame) -> None:
+    """Take the rows with these ``series_id`` and ``date`` out of table ``name``; only their years are rewritten."""
+    held = keys.join(store.read(name).select("series_id", "date"), ["series_id", "date"], "left_semi")
+    years = sorted(r[0] for r in held.select(F.year("date")).distinct().collect())
+    if not years:
+        return
+    if store.partition_column(name) == YEAR_PART:
+        left = store.read(name, only=years).join(keys, ["series_id", "date"], "left_anti").select(*STORED_COLUMNS)
+        store.overwrite_partitions(name, left, YEAR_PART, F.year("date"), years)
+    else:
+        write_panel_table(store, name, store.read(name).join(keys, ["series_id", "date"], "left_anti"))

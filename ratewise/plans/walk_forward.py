@@ -78,8 +78,9 @@ def walk_forward(spark: SparkSession, stored: DataFrame, periods: list[tuple[str
     ``series_id``, ``quarter_start``, ``n_train``, ``n_test``, ``rmse`` of the
     predicted prices and ``rmse_unchanged`` of an unchanged price.
     """
-    features = dated_features(stored).persist()
     folder = scratch_path(spark, "walk-forward")
+    dated_features(stored).write.parquet(f"{folder}/features")
+    features = spark.read.parquet(f"{folder}/features")
     schema = "series_id string, quarter_start date, n_train long, n_test long, rmse double, rmse_unchanged double"
     spark.createDataFrame([], schema).write.parquet(f"{folder}/none")
     paths = [f"{folder}/none"]
@@ -98,5 +99,4 @@ def walk_forward(spark: SparkSession, stored: DataFrame, periods: list[tuple[str
              .select("series_id", F.lit(start).cast("date").alias("quarter_start"), "n_train", "n_test", "rmse",
                      "rmse_unchanged").write.parquet(paths[-1]))
         samples.unpersist()
-    features.unpersist()
     return spark.read.schema(schema).parquet(*paths)

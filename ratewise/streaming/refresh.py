@@ -3,7 +3,9 @@
 Every landed row counts.  A micro-batch lands its rows, rebuilds the panels
 it touches from *all* their landed quotes and rates, and merges the rebuilt
 rows into the stored table (measures replaced, ``created_at`` kept,
-``updated_at`` moved only where a measure changed).  The last batch touching
+``updated_at`` moved only where a measure changed).  Keys that a batch inserts
+are listed, and one that a later revision ends is taken out again; keys stored
+before the stream began always stay.  The last batch touching
 a panel sees all of its rows, so when the streams are drained each panel
 equals a full rebuild where the rebuild has the key and keeps its stored
 rows elsewhere; late quotes and revisions therefore reach old dates.
@@ -27,11 +29,15 @@ from ratewise.plans.refresh import integrated_panels
 from ratewise.sources.quotes import quote_scan
 from ratewise.sources.rates import rate_scan
 from ratewise.sources.store import TableStore
-from ratewise.sources.tables import QUOTES_SCHEMA, RATES_SCHEMA
+from ratewise.sources.tables import QUOTES_SCHEMA, RATES_SCHEMA, STORED_SCHEMA
 from ratewise.streaming.common import land_batch, run_file_stream
 
 TABLE = "macro_daily"
 
+#: The keys that the stream has inserted into the table.
+INSERTED = "inserted_keys"
+KEY = ["series_id", "date"]
+
 
 def _landed(store: TableStore, name: str, schema) -> DataFrame:
     if store.exists(name):
@@ -72,6 +78,23 @@ def recompute_bounds(closes: DataFrame, observations: DataFrame, batch: DataFram
                     "history_from"))
 
 
+def merge_rebuilt(store: TableStore, rebuilt: DataFrame, ranges: DataFrame, now) -> None:
+    """Merge rebuilt rows, and take out the keys of the stream that the rebuild no longer has.
+
+    ``ranges`` has each rebuilt panel with the date ``after`` which it was
+    rebuilt, NULL for all dates.
+    """
+    rebuilt = rebuilt.persist()
+    store.ensure(TABLE, STORED_SCHEMA)
+    store.append(INSERTED, rebuilt.select(*KEY).join(store.read(TABLE).select(*KEY), KEY, "left_anti"), key=KEY)
+    ps.merge_into_store(store, TABLE, rebuilt, now)
+    ended = (store.read(INSERTED).join(ranges.select("series_id", "after"), "series_id")
+             .where(F.col("after").isNull() | (F.col("date") > F.col("after"))).select(*KEY)
+             .join(rebuilt.select(*KEY), KEY, "left_anti"))
+    ps.delete_from_store(store, TABLE, ended)
+    rebuilt.unpersist()
+
+
 def process_batch(store: TableStore, instruments: DataFrame, kind: str, batch: DataFrame, batch_id: int,
                   now: str | None = None, bounded: bool = True) -> None:
     """Land a micro-batch and merge the panel rows it changes.
@@ -87,7 +110,7 @@ def process_batch(store: TableStore, instruments: DataFrame, kind: str, batch: D
     stamp = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
     if not bounded:
         rebuilt = integrated_panels(quotes, rates, instruments, series=touched)
-        ps.merge_into_store(store, TABLE, rebuilt, F.lit(stamp).cast("timestamp_ntz"))
+        merge_rebuilt(store, rebuilt, touched.withColumn("after", F.lit(None).cast("date")), F.lit(stamp).cast("timestamp_ntz"))
         return
     closes = quote_scan(quotes.join(touched, "series_id", "left_semi"), instruments)
     obs = rate_scan(rates.join(touched, "series_id", "left_semi"), instruments)
@@ -99,7 +122,7 @@ def process_batch(store: TableStore, instruments: DataFrame, kind: str, batch: D
                .join(bounds, "series_id")
                .where(F.col("after").isNull() | (F.col("date") > F.col("after")))
                .drop("after", "history_from"))
-    ps.merge_into_store(store, TABLE, rebuilt, F.lit(stamp).cast("timestamp_ntz"))
+    merge_rebuilt(store, rebuilt, bounds, F.lit(stamp).cast("timestamp_ntz"))
     bounds.unpersist()
 
 

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.models import pooled
+from ratewise.operators import panel_store
+from ratewise.plans.refresh import integrated_panels
 from ratewise.session import scratch_path
 from ratewise.sources.store import TableStore
 from ratewise.sources.tables import read_table
@@ -65,3 +67,26 @@ def test_every_strength_is_tried_when_patience_runs_out(spark):
     samples = spark.createDataFrame(rows, "x array<double>, label double, split string")
     fit = pooled.fit_huber_irls(samples, delta=0.01, reg_params=(10.0, 1.0, 0.1), patience=1, max_rounds=60)
     assert sum(change is None for *_, change in fit.history) == 3
+
+
+def test_a_day_that_a_revision_ends_leaves_the_streamed_table(spark, sf001, few_quotes):
+    """Made-up revisions: the closes of two days are withdrawn, one stored before the stream began, one not."""
+    instruments, rates = read_table(spark, sf001, "instruments"), read_table(spark, sf001, "rates")
+    series, days = "pn-00-0000", ["2026-11-04", "2026-12-02"]
+    own = few_quotes.where(F.col("series_id") == series).cache()
+    withdrawn = (own.where(F.col("date").cast("string").isin(days)).withColumn("close", F.lit(None).cast("double"))
+                 .withColumn("loaded_at", F.lit("2027-06-01T00:00:00").cast("timestamp_ntz")))
+    store = TableStore(spark, scratch_path(spark, "ended-days"))
+    stored = read_table(spark, sf001, "macro_daily").where((F.col("series_id") == series) & (F.col("date") <= "2026-11-04"))
+    panel_store.write_panel_table(store, "macro_daily", stored)
+    refresh.process_batch(store, instruments, "rates", rates.where(F.col("series_id") == series), 0)
+    refresh.process_batch(store, instruments, "quotes", own, 0)
+    assert store.read("macro_daily").where(F.col("date").cast("string").isin(days)).count() == 2
+    refresh.process_batch(store, instruments, "quotes", withdrawn, 1)
+    rebuilt = integrated_panels(own.union(withdrawn), rates.where(F.col("series_id") == series), instruments)
+    found = {r["date"]: r["usd_krw"] for r in store.read("macro_daily").collect()}
+    expected = {r["date"]: r["usd_krw"] for r in rebuilt.collect()}
+    kept = {r["date"] for r in stored.collect()}
+    assert set(found) == set(expected) | kept
+    assert sum(str(d) in days for d in found) == 1
+    assert all(found[d] == pytest.approx(v) for d, v in expected.items())
