@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewise.llm.common import stage
+from ratewise.llm.common import bound_batches, stage
 from ratewise.llm.language import fit_language_model, settle_languages
 from ratewise.llm.near_copies import drop_near_copies
 from ratewise.llm.pattern_packing import pack_documents
@@ -18,6 +18,7 @@ from ratewise.sources.tables import read_table
 
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fill in missing languages and drop documents whose language cannot be told."""
+    bound_batches(spark)
     return settle_languages(docs, fit_language_model(docs))
 
 
