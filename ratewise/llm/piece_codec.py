@@ -22,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MODEL = "piece_bpe_32k.model"
 
 SPACE = "\u2581"
-NEVER = np.iinfo(np.int64).max
+NEVER = np.iinfo(np.int32).max
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -65,14 +65,14 @@ class PieceCodec:
                     merged.append(i)
         order = np.argsort(keys)
         self.size, self.keys, self.merged = size, np.array(keys, np.int64)[order], np.array(merged, np.int64)[order]
-        self.rank = rank.astype(np.int64)
+        self.rank = rank.astype(np.int32)
 
     def pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank of merging each pair of symbols, NEVER if it makes no piece, and the piece it makes."""
         keys = np.where((left < 0) | (right < 0), -1, left * self.size + right)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         merged = self.merged[at]
-        return np.where(self.keys[at] == keys, self.rank[merged], NEVER), merged
+        return np.where(self.keys[at] == keys, self.rank[merged], np.int32(NEVER)), merged
 
     def merge(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Apply merges until none is left; returns symbols, their words and their sources.
@@ -81,50 +81,57 @@ class PieceCodec:
         all words in a row, ``word`` the word of each.  In each round every
         word merges its pairs of least rank from the left, as far as merging
         one by one would: it stops behind a merge that makes a pair as good
-        or better.  Words without a pair are set aside.
+        or better.  Only pairs next to a merge are looked up again.  Merged
+        symbols leave gaps, which are closed, and words without a pair set
+        aside, once they take up a good part of the arrays.
         """
         source = np.arange(len(symbols))
         done: list[tuple[np.ndarray, ...]] = []
-        while len(symbols) > 1:
-            inner = word[1:] == word[:-1]
-            rank, merged = self.pairs(symbols[:-1], symbols[1:])
-            rank[~inner] = NEVER
-            starts = np.flatnonzero(np.concatenate([[True], ~inner]))
-            least = np.minimum.reduceat(np.append(rank, NEVER), starts)
-            sizes = np.diff(np.append(starts, len(symbols)))
-            finished = np.repeat(least == NEVER, sizes)
-            if finished.any():
-                done.append((symbols[finished], word[finished], source[finished]))
-                going = ~finished
-                kept = np.flatnonzero(going)[:-1]
-                rank, merged = np.where(going[kept + 1], rank[kept], NEVER), merged[kept]
-                symbols, word, source = symbols[going], word[going], source[going]
-                sizes, least = sizes[least != NEVER], least[least != NEVER]
-                if not len(symbols):
+        while len(symbols):
+            n = len(symbols)
+            starts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+            sizes = np.diff(np.append(starts, n))
+            # Neighbours by place; place n stands for the outside of a word and merges with nothing.
+            symbols = np.append(symbols, -1)
+            behind, before = np.arange(1, n + 2), np.arange(-1, n)
+            behind[starts[1:] - 1] = behind[n - 1:] = before[starts] = n
+            held = np.ones(n, bool)
+            rank, merged = self.pairs(symbols[:n], symbols[behind[:n]])
+            rank = np.append(rank, np.int32(NEVER))
+            merged = np.append(merged, 0)
+            gaps = 0
+            while True:
+                least = np.minimum.reduceat(rank[:n], starts)
+                going = least != NEVER
+                if sizes[going].sum() - gaps <= 0.7 * n:
                     break
-            low = np.flatnonzero(rank == np.repeat(least, sizes)[:-1])
-            # Of pairs that overlap in a run, every other one counts, from the left.
-            runs = np.concatenate([[True], np.diff(low) > 1])
-            run_start = np.maximum.accumulate(np.where(runs, np.arange(len(low)), 0))
-            low = low[(np.arange(len(low)) - run_start) % 2 == 0]
-            made = merged[low]
-            before = np.where(np.concatenate([[False], np.diff(low) == 2]), np.roll(made, 1), symbols[low - 1])
-            before = np.where((low > 0) & (word[low - 1] == word[low]), before, -1)
-            behind = np.minimum(low + 2, len(symbols) - 1)
-            after = np.where((low + 2 < len(symbols)) & (word[behind] == word[low]), symbols[behind], -1)
-            bound = rank[low]
-            stops = (self.pairs(before, made)[0] <= bound) | (self.pairs(made, after)[0] <= bound)
-            fresh = np.concatenate([[True], word[low[1:]] != word[low[:-1]]])
-            stopped = np.concatenate([[0], np.cumsum(stops)[:-1]])
-            first = np.maximum.accumulate(np.where(fresh, np.arange(len(low)), 0))
-            allowed = stopped == stopped[first]
-            low, made = low[allowed], made[allowed]
-            symbols = symbols.copy()
-            symbols[low] = made
-            held = np.ones(len(symbols), bool)
-            held[low + 1] = False
-            symbols, word, source = symbols[held], word[held], source[held]
-        done.append((symbols, word, source))
+                low = np.flatnonzero(rank[:n] == np.repeat(np.where(going, least, np.int32(-1)), sizes))
+                # Of pairs that overlap in a run, every other one counts, from the left.
+                runs = np.concatenate([[True], behind[low[:-1]] != low[1:]])
+                run_start = np.maximum.accumulate(np.where(runs, np.arange(len(low)), 0))
+                low = low[(np.arange(len(low)) - run_start) % 2 == 0]
+                made, right = merged[low], behind[low]
+                beside = np.concatenate([[False], behind[right[:-1]] == low[1:]])
+                left = np.where(beside, np.roll(made, 1), symbols[before[low]])
+                bound = rank[low]
+                stops = (self.pairs(left, made)[0] <= bound) | (self.pairs(made, symbols[behind[right]])[0] <= bound)
+                fresh = np.concatenate([[True], word[low[1:]] != word[low[:-1]]])
+                stopped = np.concatenate([[0], np.cumsum(stops)[:-1]])
+                first = np.maximum.accumulate(np.where(fresh, np.arange(len(low)), 0))
+                allowed = stopped == stopped[first]
+                low, right = low[allowed], right[allowed]
+                symbols[low], held[right], rank[right] = made[allowed], False, NEVER
+                after = behind[right]
+                behind[low], before[after] = after, low
+                gaps += len(low)
+                changed = np.concatenate([low, before[low]])
+                rank[changed], merged[changed] = self.pairs(symbols[changed], symbols[behind[changed]])
+            going = np.repeat(going, sizes)
+            ended, kept = held & ~going, held & going
+            done.append((symbols[:n][ended], word[ended], source[ended]))
+            symbols, word, source = symbols[:n][kept], word[kept], source[kept]
+        if not done:
+            return symbols, word, source
         symbols, word, source = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(source)
         return symbols[order], word[order], source[order]
@@ -194,7 +201,9 @@ def encoding_digests(docs: DataFrame, model: str | None = None) -> DataFrame:
     """Encode every whole text, decode its ids again, and give the size and digests of both.
 
     ``ids_sha256`` is over the decimal ids joined by one space,
-    ``decoded_sha256`` over the decoded text in UTF-8.
+    ``decoded_sha256`` over the decoded text in UTF-8.  One row per row of
+    ``docs``, repeated ones included; a null or empty text has the end id
+    alone, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_model(model))
 

@@ -20,6 +20,8 @@ HEAVIEST = 32
 
 #: Neighbouring rows ordered in one task, and the least number of such tasks.
 ROWS_TOGETHER, LEAST_BLOCKS = 16_384, 96
+#: Quantiles of the ids taken as borders at most; between them borders are evenly spaced.
+MOST_QUANTILES = 1_024
 
 #: Bits that near fingerprints may differ in, and blocks that then still agree.
 RADIUS, AGREEING = 3, 3
@@ -56,17 +58,34 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(F.bit_count(a.bitwiseXOR(b)) * F.lit(3.141592653589793 / 64)))
 
 
+def id_blocks(docs: DataFrame) -> Column:
+    """The block of a row's ``doc_id``: blocks follow the order of ids and hold about equal numbers of rows.
+
+    Borders are approximate quantiles of the ids, so a few ids far from the
+    others do not crowd the rest together.  Rows without an id come first,
+    in blocks by their text.
+    """
+    blocks = max(LEAST_BLOCKS, docs.count() // ROWS_TOGETHER)
+    quantiles = min(blocks, MOST_QUANTILES)
+    inner = -(-blocks // quantiles)
+    found = docs.approxQuantile("doc_id", [k / quantiles for k in range(quantiles + 1)], 1 / (4 * quantiles))
+    borders = sorted({min(int(x), (1 << 63) - 1) for x in found}) or [0]
+    widths = [max(1, -(-(b - a) // inner)) for a, b in zip(borders, borders[1:])] + [1]
+    at = F.greatest(F.lit(1), F.size(F.filter(F.lit(borders).cast("array<bigint>"), lambda x: x <= F.col("doc_id"))))
+    low, width = (F.element_at(F.lit(x).cast("array<bigint>"), at) for x in (borders, widths))
+    # Divided as doubles, since the distance of two ids may exceed a long.
+    within = F.floor((F.col("doc_id").cast("double") - low.cast("double")) / width)
+    return F.when(F.col("doc_id").isNull(), -1 - F.pmod(F.xxhash64("text"), F.lit(blocks))).otherwise(
+        at * inner + F.greatest(F.lit(0), F.least(F.lit(inner - 1), within)))
+
+
 def in_blocks(docs: DataFrame) -> DataFrame:
     """Rows in blocks of neighbouring ids, each block with a copy of the row that follows it (``guest``).
 
-    Block borders are evenly spaced between the least and the greatest id.
     The last block is followed by the first.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    n, low, high = docs.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    low, high = low or 0, high or 0
-    width = max(1, -(-(high - low + 1) // max(LEAST_BLOCKS, n // ROWS_TOGETHER)))
-    docs = docs.withColumn("block", F.coalesce(F.expr(f"(doc_id - {low}) div {width}"), F.lit(-1)))
+    docs = docs.withColumn("block", id_blocks(docs))
     heads = docs.groupBy("block").agg(F.min("doc_id").alias("head"))
     every = Window.orderBy("block")
     heads = heads.select("block", "head", F.coalesce(

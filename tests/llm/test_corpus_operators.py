@@ -234,6 +234,21 @@ def test_fingerprints_edits_and_neighbours(docs, texts, empty):
     assert text_fingerprints.text_fingerprints(empty).count() == 0
 
 
+def test_edits_follow_ids_far_apart(spark):
+    """Ids in a cluster, one far below it and some missing: the next text is right and blocks stay small."""
+    ids = [-(1 << 62), *range(10**12, 10**12 + 960), (1 << 62) + 5, None, None]
+    texts = [f"text {i} of a row" * (1 + i % 3) for i in range(len(ids))]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").repartition(4)
+    found = by_id(text_fingerprints.text_fingerprints(docs).where("doc_id is not null"))
+    assert len(found) == len(ids) - 2
+    for i in range(len(ids) - 3):
+        quarter = len(texts[i]) // 4
+        edited = texts[i][:len(texts[i]) - quarter] + texts[i + 1][:quarter]
+        assert found[ids[i]]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+    sizes = docs.groupBy(text_fingerprints.id_blocks(docs)).count().agg(F.max("count")).first()[0]
+    assert sizes <= 40
+
+
 def test_language_of_held_out_texts(docs, texts, empty):
     found = by_id(language.identify_language(docs, language.fit_language_model(docs)))
     for i, text in enumerate(texts):
@@ -350,6 +365,29 @@ def test_codec_equals_library(texts):
         assert codec.decode(own) == library.decode(own)
 
 
+def test_codec_on_long_words():
+    """Words of many thousand letters: whole runs of merges, and letters at random."""
+    rng = random.Random(3)
+    model = piece_codec.read_model()
+    codec, library = piece_codec.PieceCodec(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    long = ["a" * 5001, "ab" * 3000, "".join(rng.choices("etaoinshr漢", k=30_000)), "short words behind it"]
+    ids, ends = codec.encode(pa.array(long))
+    for text, a, b in zip(long, ends, ends[1:]):
+        assert ids[a:b].tolist() == library.encode(text) + [library.eos_id()]
+
+
+def test_encoding_digests(docs, texts, empty):
+    """Every row, null and repeated texts included, against the library."""
+    library = sentencepiece.SentencePieceProcessor(model_proto=piece_codec.read_model())
+    found = by_id(piece_codec.encoding_digests(docs))
+    assert len(found) == len(texts) and piece_codec.encoding_digests(empty).count() == 0
+    for i, text in enumerate(texts):
+        ids, row = library.encode(text or "") + [library.eos_id()], found[7 * i]
+        assert row["n_tokens"] == len(ids)
+        assert row["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert row["decoded_sha256"] == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, texts, empty):
     left = docs
     for _, step in corpus_pipeline.STAGES[:-1]:
