@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratewise.operators import align as al
+from ratewise.operators.as_known import panel_as_known
 from ratewise.session import scratch_path, tune_for_wide_plans
 from ratewise.sources.quotes import quote_quarantine, quote_revisions, quote_scan
 from ratewise.sources.rates import rate_scan
@@ -162,6 +163,12 @@ HAVING count(DISTINCT coalesce(CAST(close AS VARCHAR), 'null')) >= 2
 """
 
 
+def point_in_time_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each panel's daily table as it was known at the time, unchanged by later revisions and late rows."""
+    tune_for_wide_plans(spark)
+    return panel_as_known(*_inputs(spark, data_dir, "quotes", "rates", "instruments"))
+
+
 def scan_sql(loaded_before: str | None = None) -> tuple[str, str]:
     """Valid closes and rate observations over all dates, optionally loaded before a time."""
     cut_q = f"AND q.loaded_at < TIMESTAMP '{loaded_before}'" if loaded_before else ""

@@ -53,6 +53,14 @@ def outlook_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rn.outlook_accuracy(read_table(spark, data_dir, "run_records"), closes.where(F.col("measure") == "usd_krw"))
 
 
+def outlook_intervals_job(spark: SparkSession, data_dir: str, as_of: str = "2027-01-01") -> DataFrame:
+    """Each panel's outlook with an interval from the errors of its earlier outlooks, and how often such held."""
+    runs = _runs(spark, data_dir)
+    closes = quote_scan(read_table(spark, data_dir, "quotes"), read_table(spark, data_dir, "instruments"))
+    pairs = rn.outlook_pairs(runs, closes.where(F.col("measure") == "usd_krw"))
+    return rn.outlook_intervals(rn.forecast_horizon(rn.latest_run(runs), as_of), pairs)
+
+
 OUTLOOK_ACCURACY_SQL = f"""
 WITH c AS (SELECT series_id, date, close FROM ({scan_sql()[0]}) WHERE measure = 'usd_krw'),
 r AS (SELECT series_id, CAST(trained_date AS DATE) AS day, predicted_rates[-7:] AS rates FROM run_records),
@@ -153,3 +161,24 @@ SELECT run_id, series_id, epochs, first_loss, first_val_loss, last_loss, last_va
        best_epoch, best_val_loss, CAST(CASE WHEN epochs - 15 > 0 THEN epochs - 15 END AS INTEGER) AS marker_epoch
 FROM a
 """
+
+OUTLOOK_INTERVALS_SQL = f"""
+WITH c AS (SELECT series_id, date, close FROM ({scan_sql()[0]}) WHERE measure = 'usd_krw'),
+r AS (SELECT series_id, CAST(trained_date AS DATE) AS day, predicted_rates[-7:] AS rates FROM run_records),
+s AS (SELECT series_id, day, unnest(rates) AS rate, unnest(range(len(rates))) AS pos FROM r),
+e AS (SELECT row_number() OVER () AS id, s.series_id, s.day, c.date, CAST(pos + 1 AS INTEGER) AS day_number,
+             c.close - s.rate AS error
+      FROM s JOIN c ON c.series_id = s.series_id AND c.date = s.day + CAST(s.pos AS INTEGER)
+      WHERE s.rate IS NOT NULL AND NOT isnan(s.rate)
+        AND EXISTS (SELECT 1 FROM c AS b WHERE b.series_id = s.series_id AND b.date < s.day)),
+t AS (SELECT a.id, a.series_id, a.day_number,
+             a.error BETWEEN quantile_cont(b.error, 0.1) AND quantile_cont(b.error, 0.9) AS hit
+      FROM e a JOIN e b ON a.series_id = b.series_id AND a.day_number = b.day_number AND b.date < a.day
+      GROUP BY a.id, a.series_id, a.day_number, a.error HAVING count(*) >= 10),
+h AS (SELECT series_id, day_number, count(*) AS tested, avg(CAST(hit AS INTEGER)) AS hit_rate FROM t GROUP BY 1, 2),
+i AS (SELECT series_id, day_number, count(*) AS n, quantile_cont(error, 0.1) AS low, quantile_cont(error, 0.9) AS high
+      FROM e GROUP BY 1, 2)
+SELECT f.series_id, f.run_id, f.day_number, f.forecast_date, f.rate, coalesce(i.n, 0) AS n, f.rate + i.low AS low,
+       f.rate + i.high AS high, coalesce(h.tested, 0) AS tested, h.hit_rate
+FROM ({FORECAST_HORIZON_SQL}) f LEFT JOIN i USING (series_id, day_number) LEFT JOIN h USING (series_id, day_number)
+"""

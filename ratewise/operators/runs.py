@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ratewise.catalog import DEFAULT_MODEL_TYPE, FEATURE_COLUMNS, FORECAST_DAYS, WINDOW_SIZE
@@ -57,11 +59,11 @@ def backtest_tail(latest: DataFrame, last: int = 60) -> DataFrame:
                      F.col("z.a").alias("actual_rate"))
 
 
-def outlook_accuracy(runs: DataFrame, target_closes: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
-    """Errors of every outlook shown, per series and day ahead, beside those of an unchanged rate.
+def outlook_pairs(runs: DataFrame, target_closes: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+    """Every outlook shown beside the market: ``series_id, day, date, day_number, rate, close, last_close``.
 
     A run's outlook is its last ``days`` predictions, dated from the run's
-    day.  Each is paired with the close of its date and with the last close
+    ``day``.  Each is paired with the close of its date and with the last close
     before the run's day; predictions that lack either are left out.  The
     last closes come from one window over closes and run days, so a series'
     task is bounded by the calendar.
@@ -77,15 +79,54 @@ def outlook_accuracy(runs: DataFrame, target_closes: DataFrame, days: int = FORE
             .withColumn("last_close", F.last("close", ignorenulls=True).over(before))
             .where((F.col("_kind") == 0) & F.col("last_close").isNotNull())
             .select("series_id", F.col("date").alias("day"), "last_close"))
-    pairs = (shown.withColumn("date", F.date_add("day", F.col("p")))
-             .join(last, ["series_id", "day"]).join(closes, ["series_id", "date"]))
+    return (shown.withColumn("date", F.date_add("day", F.col("p")))
+            .join(last, ["series_id", "day"]).join(closes, ["series_id", "date"])
+            .select("series_id", "day", "date", (F.col("p") + 1).cast("int").alias("day_number"), "rate", "close",
+                    "last_close"))
+
+
+def outlook_accuracy(runs: DataFrame, target_closes: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+    """Errors of every outlook shown, per series and day ahead, beside those of an unchanged rate."""
     error = F.col("rate") - F.col("close")
-    return pairs.groupBy("series_id", (F.col("p") + 1).cast("int").alias("day_number")).agg(
+    return outlook_pairs(runs, target_closes, days).groupBy("series_id", "day_number").agg(
         F.count(F.lit(1)).alias("n"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"),
         F.sqrt(F.avg(error * error)).alias("rmse"),
         F.avg(F.abs(F.col("last_close") - F.col("close"))).alias("mae_unchanged"))
 
 
+def outlook_intervals(horizon: DataFrame, pairs: DataFrame, ends: tuple[float, float] = (0.1, 0.9),
+                      least_errors: int = 10, days: int = FORECAST_DAYS) -> DataFrame:
+    """An interval around each outlook rate, from how far earlier outlooks of that day ahead missed the market.
+
+    ``horizon`` is as ``forecast_horizon`` returns it, ``pairs`` as
+    ``outlook_pairs`` does.  ``low`` and ``high`` add the quantiles ``ends`` of
+    the ``n`` past errors (close less rate) to the rate, and are null without
+    errors.  ``hit_rate`` tells how well such intervals held: each past error
+    is tested against the interval known on its run's day, from the outlooks
+    dated earlier, if those are ``least_errors`` or more.
+    """
+    errors = (pairs.where(F.col("rate").isNotNull() & ~F.isnan("rate"))
+              .select("series_id", "day_number", "date", (F.col("close") - F.col("rate")).alias("error")))
+    # An outlook is dated day_number - 1 days after its run.  In steps of day_number days, whatever is
+    # dated before the run lies one step back or more; a common multiple keeps the steps whole.
+    step = math.lcm(*range(1, days + 1))
+    at = F.unix_date("date").cast("long") * (F.lit(step) / F.col("day_number")).cast("long")
+    known = Window.partitionBy("series_id", "day_number").orderBy("_at").rangeBetween(Window.unboundedPreceding, -step)
+    tested = (errors.withColumn("_at", at)
+              .select("series_id", "day_number", "error", F.count("error").over(known).alias("_known"),
+                      F.percentile("error", F.lit(ends[0])).over(known).alias("_from"),
+                      F.percentile("error", F.lit(ends[1])).over(known).alias("_to")))
+    enough = F.col("_known") >= least_errors
+    by_day = tested.groupBy("series_id", "day_number").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile("error", F.lit(ends[0])).alias("_low"),
+        F.percentile("error", F.lit(ends[1])).alias("_high"), F.count(F.when(enough, 1)).alias("tested"),
+        F.avg(F.when(enough, F.col("error").between(F.col("_from"), F.col("_to")).cast("int"))).alias("hit_rate"))
+    return horizon.join(by_day, ["series_id", "day_number"], "left").select(
+        "series_id", "run_id", "day_number", "forecast_date", "rate", F.coalesce("n", F.lit(0)).alias("n"),
+        (F.col("rate") + F.col("_low")).alias("low"), (F.col("rate") + F.col("_high")).alias("high"),
+        F.coalesce("tested", F.lit(0)).alias("tested"), "hit_rate")
+
+
 def dashboard_pages(latest: DataFrame, panels: DataFrame, as_of: str, days: int = FORECAST_DAYS,
                     last: int = 60) -> DataFrame:
     """One dashboard document per series from its newest run.

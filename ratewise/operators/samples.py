@@ -111,6 +111,31 @@ def samples_scaled_by(features: DataFrame, stats: DataFrame, window: int = WINDO
             .where(F.size("window") == window).withColumnRenamed("date", "origin_date"))
 
 
+def window_extremes(df: DataFrame, columns: list[str], window: int, position: str = "_r") -> DataFrame:
+    """Add ``_lo`` and ``_hi``: each column's least and greatest value over the last ``window`` rows, as arrays.
+
+    ``position`` numbers a series' rows from 0.  Rows are cut into blocks of
+    ``window``; the last ``window`` rows are the end of one block and the
+    start of the next, so running extremes from both ends of every block
+    give the answer with a constant number of comparisons a row.  The first
+    ``window - 1`` rows get the extremes of the rows there are.
+    """
+    df = df.withColumn("_block", F.floor(F.col(position) / window))
+    block = Window.partitionBy("series_id", "_block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    onwards, back = block.orderBy("date"), block.orderBy(F.desc("date"))
+    series = Window.partitionBy("series_id").orderBy("_block", "date")
+    sides = (("_lo", F.min, F.least), ("_hi", F.max, F.greatest))
+    df = df.select("*", *[F.array(*[extreme(c).over(back) for c in columns]).alias(f"{name}_end")
+                          for name, extreme, _ in sides])
+    df = df.select("*", *[F.lag(f"{name}_end", window - 1).over(series).alias(f"{name}_before") for name, _, _ in sides],
+                   *[extreme(c).over(onwards).alias(f"{name}_{j}") for name, extreme, _ in sides
+                     for j, c in enumerate(columns)])
+    both = [F.array(*[outer(F.col(f"{name}_before")[j], F.col(f"{name}_{j}")) for j in range(len(columns))]).alias(name)
+            for name, _, outer in sides]
+    made = {"_block", *(f"{name}_{x}" for name, _, _ in sides for x in ("end", "before", *range(len(columns))))}
+    return df.select(*[c for c in df.columns if c not in made], *both)
+
+
 def samples_window_scaled(features: DataFrame, window: int = WINDOW_SIZE, test_share: float = 0.1,
                           validation_share: float = 0.2, with_window: bool = True,
                           carry: tuple[str, ...] = ()) -> DataFrame:
@@ -130,10 +155,8 @@ def samples_window_scaled(features: DataFrame, window: int = WINDOW_SIZE, test_s
           .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("series_id"))))
     cols = ["series_id", F.col("date").alias("origin_date")]
     if with_window:
-        lo = F.array(*[F.min(c).over(frame) for c in FEATURE_COLUMNS])
-        hi = F.array(*[F.max(c).over(frame) for c in FEATURE_COLUMNS])
-        raw = F.collect_list(F.array(*FEATURE_COLUMNS)).over(frame)
-        df = df.select("*", lo.alias("_lo"), hi.alias("_hi"), raw.alias("_raw"))
+        df = window_extremes(df, FEATURE_COLUMNS, window)
+        df = df.withColumn("_raw", F.collect_list(F.array(*FEATURE_COLUMNS)).over(frame))
         scaled = F.transform("_raw", lambda row: F.transform(
             row, lambda v, j: F.when(F.col("_hi")[j] == F.col("_lo")[j], F.lit(0.0))
             .otherwise((v - F.col("_lo")[j]) / (F.col("_hi")[j] - F.col("_lo")[j]))))

@@ -33,6 +33,7 @@ CASES = {
     "stale_series_report": (refresh.stale_series_report_job, refresh.STALE_SERIES_REPORT_SQL),
     "advice_messages": (advice.advice_messages_job, advice.ADVICE_MESSAGES_SQL),
     "outlook_accuracy": (runs.outlook_accuracy_job, runs.OUTLOOK_ACCURACY_SQL),
+    "outlook_intervals": (runs.outlook_intervals_job, runs.OUTLOOK_INTERVALS_SQL),
     "advice_summary": (advice.advice_summary_job, advice.ADVICE_SUMMARY_SQL),
 }
 
