@@ -27,6 +27,12 @@ def to_storage_names(df: DataFrame, instruments: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(names)
 
 
+def for_display(df: DataFrame, instruments: DataFrame, keys: tuple[str, ...] = ("series_id", "date")) -> DataFrame:
+    """A table for readers: keys and numeric columns under their display names, infinities as NULL, no empty rows."""
+    shown = numeric_columns(df, exclude=keys)
+    return to_display_names(drop_empty_rows(clean_non_finite(df.select(*keys, *shown), shown), shown), instruments)
+
+
 def drop_empty_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """Drop rows whose ``cols`` are all missing (NULL or NaN); key columns are not looked at."""
     return df.dropna(how="all", subset=cols)

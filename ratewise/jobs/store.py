@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewise.functions.columns import for_display
 from ratewise.operators import panel_store as ps
 from ratewise.sources.tables import read_table
 
@@ -97,3 +98,8 @@ def approx_target_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Approximate quantiles of each stored panel's target rate."""
     return ps.approx_quantiles(read_table(spark, data_dir, "macro_daily"), "usd_krw",
                                [0.05, 0.25, 0.5, 0.75, 0.95], ["p05", "p25", "p50", "p75", "p95"])
+
+
+def display_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table as readers see it: measures under their display names, without empty rows."""
+    return for_display(read_table(spark, data_dir, "macro_daily"), read_table(spark, data_dir, "instruments"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ratewise.catalog import FORECAST_DAYS
+from ratewise.catalog import FORECAST_DAYS, market_codes
 from ratewise.functions.columns import fixed_decimals
 
 
@@ -65,7 +65,7 @@ def request_validation(requests: DataFrame, runs: DataFrame, days: int = FORECAS
     """
     req = dedupe_requests(requests).withColumn("month", F.trunc(F.to_date("requested_at"), "month"))
     payload = ["run_id", "_has_forecast", "min_rate", "max_rate", "avg_rate", "_b"]
-    iv = run_intervals(runs, req, days).select(
+    iv = run_intervals(runs, requests, days).select(
         F.col("series_id").alias("_iv_series"), F.col("month").alias("_iv_month"),
         F.col("valid_from").alias("_iv_from"), F.col("valid_to").alias("_iv_to"), *payload)
     cond = ((F.col("series_id") == F.col("_iv_series")) & (F.col("month") == F.col("_iv_month"))
@@ -138,6 +138,36 @@ def advice_messages(advice: DataFrame, panels: DataFrame) -> DataFrame:
             .select("request_id", "series_id", "status", "action", message.alias("message")))
 
 
+def rate_alerts(quotes: DataFrame, requests: DataFrame, instruments: DataFrame, threshold: float = 1.0,
+                amount_per: float = 100.0) -> DataFrame:
+    """The first quote that is clearly better than each traveller's rate and arrives before they leave.
+
+    Every delivery of a valid target quote counts by itself: its close must be
+    lower than the request's rate by more than ``threshold``, its date not
+    before the request's day, and its arrival after the request and no later
+    than the travel date.  Of several the earliest to arrive is kept, then the
+    latest date.  Requests without a usable rate or travel date get no alert.
+
+    Requests meet the quotes of the months from request to travel, so a
+    busy panel is spread over its months.
+    """
+    target = market_codes(instruments).where(F.col("measure") == "usd_krw").select("code")
+    better = (quotes.join(F.broadcast(target), F.col("instrument") == F.col("code"))
+              .where(F.dayofweek("date").between(2, 6) & ~F.isnan("close") & (F.abs("close") != float("inf")))
+              .select("series_id", F.trunc("loaded_at", "month").alias("month"), "date", "close", "loaded_at").distinct())
+    rate, asked = F.col("current_rate"), F.to_date("requested_at")
+    waiting = (dedupe_requests(requests).where(~F.isnan(rate) & (rate != 0) & (F.col("travel_date") >= asked))
+               .select("request_id", "series_id", "requested_at", "current_rate", "travel_date", F.explode(F.sequence(
+                   F.trunc(asked, "month"), F.trunc("travel_date", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    found = waiting.join(better, ["series_id", "month"]).where(
+        (rate - F.col("close") > threshold) & (F.col("date") >= asked) & (F.col("loaded_at") > F.col("requested_at"))
+        & (F.to_date("loaded_at") <= F.col("travel_date")))
+    first = F.min(F.struct("loaded_at", (-F.unix_date("date")).alias("back"), "date", "close"))
+    return found.groupBy("request_id", "series_id", "current_rate").agg(first.alias("q")).select(
+        "request_id", "series_id", F.col("q.loaded_at").alias("alerted_at"), F.col("q.date").alias("quote_date"),
+        "q.close", ((rate - F.col("q.close")) * amount_per).alias("saving"))
+
+
 def advice_summary(advice: DataFrame) -> DataFrame:
     """Outcomes per series and request day with the money at stake."""
     outcome = F.when(F.col("status") == "ok", F.col("action")).otherwise(F.col("status"))

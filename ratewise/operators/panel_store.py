@@ -79,11 +79,9 @@ def constraint_violations(df: DataFrame, keys: tuple[str, ...] = ("series_id", "
     bad_target = F.col(target).isNull() | F.isnan(target)
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"),
                                     F.sum(bad_target.cast("long")).alias("_bad"))
-    dup = per_key.where(F.col("_rows") > 1).select(*keys, F.lit("duplicate_key").alias("kind"),
-                                                   F.col("_rows").alias("n"))
-    nul = per_key.where(F.col("_bad") > 0).select(*keys, F.lit("null_target").alias("kind"),
-                                                  F.col("_bad").alias("n"))
-    return dup.unionByName(nul)
+    found = F.array(F.when(F.col("_rows") > 1, F.struct(F.lit("duplicate_key").alias("kind"), F.col("_rows").alias("n"))),
+                    F.when(F.col("_bad") > 0, F.struct(F.lit("null_target").alias("kind"), F.col("_bad").alias("n"))))
+    return per_key.select(*keys, F.inline(F.array_compact(found)))
 
 
 class ConstraintViolation(ValueError):
@@ -145,16 +143,14 @@ def stored_vs_rebuilt(stored: DataFrame, rebuilt: DataFrame, rel_tol: float = 1e
         return ((sv.isNull() != rv.isNull())
                 | (both & (F.abs(sv - rv) > F.lit(rel_tol) * F.greatest(F.abs(sv), F.abs(rv)))))
 
-    cells = F.explode(F.array(*[
-        F.when(differs(m), F.struct(F.lit(m).alias("measure"), F.col(f"s_{m}").alias("stored_value"),
-                                   F.col(f"r_{m}").alias("rebuilt_value")))
-        for m in STORED_MEASURES]))
-    changed = (j.where(F.col("_in_r").isNotNull()).select(*key, cells.alias("c")).where(F.col("c").isNotNull())
-               .select(*key, "c.measure", "c.stored_value", "c.rebuilt_value", F.lit("changed").alias("status")))
-    only = (j.where(F.col("_in_r").isNull())
-            .select(*key, F.lit("*").alias("measure"), F.lit(None).cast("double").alias("stored_value"),
-                    F.lit(None).cast("double").alias("rebuilt_value"), F.lit("only_stored").alias("status")))
-    return changed.unionByName(only)
+    def cell(measure: str, stored_value, rebuilt_value, status: str):
+        return F.struct(F.lit(measure).alias("measure"), stored_value.alias("stored_value"),
+                        rebuilt_value.alias("rebuilt_value"), F.lit(status).alias("status"))
+
+    none = F.lit(None).cast("double")
+    changed = F.array_compact(F.array(*[
+        F.when(differs(m), cell(m, F.col(f"s_{m}"), F.col(f"r_{m}"), "changed")) for m in STORED_MEASURES]))
+    return j.select(*key, F.inline(F.when(F.col("_in_r"), changed).otherwise(F.array(cell("*", none, none, "only_stored")))))
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: list[float], names: list[str],
