@@ -157,9 +157,9 @@ def samples_window_scaled(features: DataFrame, window: int = WINDOW_SIZE, test_s
     if with_window:
         df = window_extremes(df, FEATURE_COLUMNS, window)
         df = df.withColumn("_raw", F.collect_list(F.array(*FEATURE_COLUMNS)).over(frame))
+        df = df.withColumn("_range", F.zip_with("_hi", "_lo", lambda hi, lo: F.when(hi == lo, F.lit(0.0)).otherwise(hi - lo)))
         scaled = F.transform("_raw", lambda row: F.transform(
-            row, lambda v, j: F.when(F.col("_hi")[j] == F.col("_lo")[j], F.lit(0.0))
-            .otherwise((v - F.col("_lo")[j]) / (F.col("_hi")[j] - F.col("_lo")[j]))))
+            row, lambda v, j: F.when(F.col("_range")[j] == 0, F.lit(0.0)).otherwise((v - F.col("_lo")[j]) / F.col("_range")[j])))
         cols.append(scaled.alias("window"))
     m = F.col("_n") - window
     k = F.col("_r") - (window - 1)
