@@ -98,7 +98,8 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours, then its smaller ones, to its least neighbour.  That takes a
     number of rounds that grows with the logarithm of the component size.
-    Rounds are staged in the shared folder.
+    Rounds are staged in the shared folder.  Joins are sort-merge joins, as
+    tables of 64-bit ids are small on disk and many times larger once broadcast.
     """
     edges = stage(spark, edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .distinct(), "links")
@@ -106,10 +107,10 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = (both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .where("a <> b").distinct())
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
+        small = (large.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
                  .union(least).distinct())
         edges = stage(spark, small, "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
@@ -136,19 +137,19 @@ def link_groups(bits: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     groups = components(spark, near_first)
 
     sizes = groups.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    members = groups.union(groups.select("root", "root").distinct()).join(sizes, "root")
-    grouped = stage(spark, bits.join(members, bits["bits"] == members["node"], "left")
+    members = groups.union(groups.select("root", "root").distinct()).join(sizes.hint("merge"), "root")
+    grouped = stage(spark, bits.join(members.hint("merge"), bits["bits"] == members["node"], "left")
                     .select("bits", F.coalesce("root", "bits").alias("root"), F.coalesce("size", F.lit(1)).alias("size")),
                     "grouped-fingerprints")
     indexed = grouped.select("bits", "root", "size", F.inline(variants(F.col("bits"), most_bits)))
     strays = (indexed.withColumn("main", F.max(F.struct("size", "root")).over(sharing)["root"]).where("root <> main")
               .select("place", "signature", F.col("bits").alias("stray"), F.col("root").alias("a")))
-    across = (strays.join(indexed, ["place", "signature"])
+    across = (strays.join(indexed.hint("merge"), ["place", "signature"])
               .where((F.col("a") != F.col("root")) & (distance("stray", "bits") <= most_bits)
                      & first_shared("stray", "bits", most_bits))
               .select("a", F.col("root").alias("b")))
     merged = components(spark, across)
-    return (grouped.join(merged, grouped["root"] == merged["node"], "left")
+    return (grouped.join(merged.hint("merge"), grouped["root"] == merged["node"], "left")
             .select("bits", F.coalesce(merged["root"], grouped["root"]).alias("root")))
 
 
@@ -164,8 +165,8 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits:
     marked = stage(spark, fingerprints(docs, shingle_words), "fingerprints")
     owners = marked.groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
     groups = stage(spark, link_groups(owners.select("bits"), most_bits), "fingerprint-groups")
-    first = groups.join(owners, "bits").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return (marked.join(groups.join(first, "root").select("bits", "component_id"), "bits")
+    first = groups.join(owners.hint("merge"), "bits").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return (marked.join(groups.join(first.hint("merge"), "root").select("bits", "component_id").hint("merge"), "bits")
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
 
 

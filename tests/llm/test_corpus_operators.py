@@ -335,6 +335,26 @@ def test_near_copies_equal_pairwise_comparison(spark, empty):
     assert near_copies.near_copies(empty).count() == 0
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the tables that the near-copy steps stage."""
+    plans, stage = [], near_copies.stage
+
+    def noted(spark, df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(spark, df, name)
+
+    monkeypatch.setattr(near_copies, "stage", noted)
+    return plans
+
+
+def test_fingerprints_are_not_broadcast(docs, written_plans):
+    found = near_copies.near_copies(docs)
+    written_plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in written_plans)
+    assert not any("Broadcast" in plan for plan in written_plans)
+
+
 def test_near_copy_fingerprints(docs, texts):
     found = by_id(near_copies.near_copies(docs))
     for i, text in enumerate(texts):
