@@ -181,9 +181,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_b
     keyed = stage(spark, docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
     marked = stage(spark, fingerprints(keyed, shingle_words, ("doc_id", key)), "fingerprints")
     firsts = marked.groupBy("bits").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", key)).alias("first"))
-    kept = (link_groups(marked.select("bits").distinct(), most_bits).join(firsts, "bits")
+    kept = (link_groups(marked.select("bits").distinct(), most_bits).join(firsts.hint("merge"), "bits")
             .groupBy("root").agg(F.min("first")[key].alias(key)))
-    return keyed.join(kept, key, "left_semi").select(*docs.columns)
+    return keyed.join(kept.hint("merge"), key, "left_semi").select(*docs.columns)
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

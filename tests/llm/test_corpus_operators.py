@@ -355,6 +355,11 @@ def test_fingerprints_are_not_broadcast(docs, written_plans):
     assert not any("Broadcast" in plan for plan in written_plans)
 
 
+def test_documents_are_not_broadcast_when_copies_are_dropped(docs, written_plans):
+    left = near_copies.drop_near_copies(docs)
+    assert not any("Broadcast" in plan for plan in [*written_plans, left._jdf.queryExecution().executedPlan().toString()])
+
+
 def test_near_copy_fingerprints(docs, texts):
     found = by_id(near_copies.near_copies(docs))
     for i, text in enumerate(texts):
