@@ -127,10 +127,13 @@ class TableStore:
                value=None) -> str:
         """Add rows; with ``key``, rows whose key is already stored are skipped (idempotent).
 
+        Stored keys are merged with the new ones and never broadcast: they are
+        small on disk, but there may be one for each row ever stored.
+
         With ``part`` the rows are stored partitioned by ``part = value``.
         """
         if key and self.exists(name):
-            df = df.join(self.read(name).select(*key).distinct(), key, "left_anti")
+            df = df.join(self.read(name).select(*key).hint("merge"), key, "left_anti")
         if part:
             return self._commit(name, df.withColumn(part, value), "append", [part], part=part)
         return self._commit(name, df, "append", None)

@@ -19,7 +19,7 @@ from ratewise.streaming.common import run_file_stream
 def process_batch(store: TableStore, runs: DataFrame, batch: DataFrame) -> None:
     fresh = ad.dedupe_requests(batch)
     if store.exists("exchange_advice"):
-        fresh = fresh.join(store.read("exchange_advice").select("request_id"), "request_id", "left_anti")
+        fresh = fresh.join(store.read("exchange_advice").select("request_id").hint("merge"), "request_id", "left_anti")
     advice = ad.exchange_advice(ad.request_validation(fresh, runs, with_advice_inputs=True))
     store.append("exchange_advice", advice.select(*ad.ADVICE_COLUMNS), key=["request_id"])
 

@@ -13,7 +13,7 @@ from ratewise.operators.advice import rate_alerts
 from ratewise.session import scratch_path
 from ratewise.sources.store import TableStore
 from ratewise.sources.tables import QUOTES_SCHEMA, REQUESTS_SCHEMA, read_table
-from ratewise.streaming import alerts
+from ratewise.streaming import advice as stream_advice, alerts
 
 
 def at(day, hour=6):
@@ -52,6 +52,22 @@ def test_streamed_alerts_keep_the_first_to_arrive(spark, sf001, requests):
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, found.collect()))
 
 
+def test_answered_requests_are_not_broadcast(spark, sf001, requests, monkeypatch):
+    plans, commit = [], TableStore._commit
+
+    def noted(store, name, df, *args, **more):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return commit(store, name, df, *args, **more)
+
+    monkeypatch.setattr(TableStore, "_commit", noted)
+    store = TableStore(spark, scratch_path(spark, "advice"))
+    for _ in range(2):
+        stream_advice.process_batch(store, read_table(spark, sf001, "run_records"), requests)
+    anti = [line for line in plans[1].splitlines() if "LeftAnti" in line]
+    assert len(anti) >= 2 and not any("Broadcast" in line for line in anti)
+    assert store.read("exchange_advice").count() == 5
+
+
 def test_display_table(spark):
     instruments = spark.createDataFrame([("gold", "Gold")], "measure string, display_name string")
     df = spark.createDataFrame([("a", 1, 2.0, "x"), ("b", 2, float("inf"), "y"), ("c", 3, None, "z")],
