@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewise.llm.common import bound_batches, stage
+from ratewise.llm.common import stage
 from ratewise.llm.language import fit_language_model, settle_languages
 from ratewise.llm.near_copies import drop_near_copies
 from ratewise.llm.pattern_packing import pack_documents
 from ratewise.llm.quality_rules import clean_documents
+from ratewise.session import bound_batches
 from ratewise.sources.tables import read_table
 
 

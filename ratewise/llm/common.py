@@ -102,14 +102,6 @@ def portions(batches: Iterator[pa.RecordBatch], most_bytes: int = 8_000_000) ->
         pa.default_memory_pool().release_unused()  # workers live on after a task, and would keep it
 
 
-def bound_batches(spark: SparkSession, most_bytes: int = 16_000_000) -> None:
-    """Let the session hand rows to Python in batches of about ``most_bytes``.
-
-    Spark's own bound is 10,000 rows, whose texts may be of any size.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(most_bytes))
-
-
 class Shared:
     """A value sent to every executor once, with the code of its class.
 

@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ratewise.session import bound_batches
+
 # Ship this module's code with each task, so executors need only NumPy and Arrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -58,7 +60,7 @@ class FitResult:
 
 
 def flat_windows(samples: DataFrame) -> DataFrame:
-    """``samples`` with each ``window`` flattened to one array, ``x``, which is cheaper to keep and to pass on."""
+    """``samples`` with each ``window`` flattened to one array, ``x``, which is cheaper to pass on."""
     return samples.withColumn("x", F.flatten("window")).drop("window")
 
 
@@ -69,6 +71,14 @@ def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
             part = batch.slice(at, WINDOWS_TOGETHER)
             yield (np.array(part.column(0).to_pylist()), part.column(1).flatten().to_numpy().reshape(len(part), -1),
                    part.column(2).to_numpy())
+        del batch
+        pa.default_memory_pool().release_unused()  # workers live on after a task, and would keep it
+
+
+def _in_few_tasks(samples: DataFrame) -> DataFrame:
+    """What the fit reads, in a number of tasks that follows the cluster's cores and not the rows."""
+    bound_batches(samples.sparkSession)
+    return samples.select("split", "x", "label").coalesce(2 * samples.sparkSession.sparkContext.defaultParallelism)
 
 
 def sums_of_products(samples: DataFrame, model: LinearForecaster | None = None,
@@ -76,7 +86,8 @@ def sums_of_products(samples: DataFrame, model: LinearForecaster | None = None,
     """For each split the weighted sums of products of ``1``, the window's values and the label.
 
     Weights are 1, or with a ``model`` those of its Huber residuals.  Tasks
-    add up their own samples; the matrices are summed in blocks of rows.
+    add up their own samples; the matrices are summed in blocks of rows.  A
+    task's matrix has the same size however few its samples, so tasks are few.
     """
     def gather(batches):
         total: dict[str, np.ndarray] = {}
@@ -93,12 +104,16 @@ def sums_of_products(samples: DataFrame, model: LinearForecaster | None = None,
             yield pa.RecordBatch.from_arrays([pa.array([str(split)] * len(blocks)), pa.array(np.arange(len(blocks))),
                                               pa.array(blocks, pa.binary())], ["split", "block", "sums"])
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, float) for x in table["sums"].to_pylist())
-        return table.slice(0, 1).set_column(2, "sums", pa.array([total.tobytes()], pa.binary()))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            for sums in batch.column(2):
+                total = total + np.frombuffer(sums.as_buffer(), float)
+            first = batch.slice(0, 1).columns[:2]
+        yield pa.RecordBatch.from_arrays([*first, pa.array([total.tobytes()], pa.binary())], ["split", "block", "sums"])
 
     schema = "split string, block long, sums binary"
-    found = samples.select("split", "x", "label").mapInArrow(gather, schema).groupBy("split", "block").applyInArrow(add, schema)
+    found = _in_few_tasks(samples).mapInArrow(gather, schema).groupBy("split", "block").applyInArrow(add, schema)
     flat: dict[str, bytes] = {}
     for split, _, sums in sorted(found.collect()):
         flat[split] = flat.get(split, b"") + bytes(sums)
@@ -136,7 +151,7 @@ def losses(samples: DataFrame, models: list[LinearForecaster], delta: float = 1.
                      pa.array(np.full(len(models), own.sum())), pa.array((r[own] > delta).sum(axis=0))],
                     ["split", "model", "loss", "n", "outside"])
 
-    rows = (samples.select("split", "x", "label")
+    rows = (_in_few_tasks(samples)
             .mapInArrow(score, "split string, model long, loss double, n long, outside long")
             .groupBy("split", "model").agg(*(F.sum(c).alias(c) for c in ("loss", "n", "outside"))).collect())
     out: list[dict] = [{"outside": 0} for _ in models]
@@ -151,7 +166,9 @@ def fit_huber_irls(samples: DataFrame, *, delta: float = 1.0, reg_params: tuple[
     """Fit on ``split == 'train'`` rows, choose the round by ``split == 'validation'`` rows.
 
     ``samples`` has ``x`` (the flattened window), ``label`` and ``split``, and
-    is read several times, so keep it.  Rounds go through the strengths of
+    is read several times.  Derive it from a stored table: windows are some
+    sixty times larger than the rows they are made of, so making them again
+    costs less than keeping them.  Rounds go through the strengths of
     regularisation.  Each strength goes on until no training residual lies
     outside ``delta``, the weights stay, or ``patience`` rounds bring no lower
     validation loss.  With ``refit`` the chosen strength is fitted again on

@@ -46,6 +46,14 @@ def tune_for_wide_plans(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
+def bound_batches(spark: SparkSession, most_bytes: int = 16_000_000) -> None:
+    """Let the session hand rows to Python in batches of about ``most_bytes``.
+
+    Spark's own bound is 10,000 rows, whose texts or arrays may be of any size.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(most_bytes))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 

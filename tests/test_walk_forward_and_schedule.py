@@ -44,6 +44,21 @@ def test_panels_are_scored_by_their_own_models(spark):
             assert got[s, k] == pytest.approx(models[s][0] + models[s][1] @ np.array(x))
 
 
+def test_sums_come_from_few_tasks(spark):
+    """Each task hands on a matrix of the same size, so their number must not follow the number of partitions."""
+    many = spark.range(400).select(F.lit("train").alias("split"), F.array(F.rand(1)).alias("x"), F.rand(2).alias("label")).repartition(300)
+    tasks, tracker = spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("sums", "sums")
+    try:
+        pooled.losses(many, [pooled.LinearForecaster(0.0, np.zeros(1))])
+        stages = {s for job in tracker.getJobIdsForGroup("sums") for s in tracker.getJobInfo(job).stageIds}
+        found = [info.numTasks for s in stages if (info := tracker.getStageInfo(s))]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert pooled.sums_of_products(many)["train"][0, 0] == 400
+    assert found and sorted(found)[-1] <= max(2 * tasks, 8)
+
+
 def test_later_prices_do_not_reach_a_quarters_model(spark, sf001):
     stored = read_table(spark, sf001, "macro_daily").cache()
     changed = stored.withColumn("usd_krw", F.when(F.col("date") >= "2026-10-01", F.col("usd_krw") * (1 + F.dayofmonth("date")))
