@@ -43,15 +43,13 @@ def fit_pooled_forecaster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, model, _ = fitted_pooled(spark, data_dir, store)
     scored = pooled.predict(model, samples.where(F.col("split").isin("validation", "test")))
     store.replace("predictions", scored.select("series_id", "origin_date", "split", "predicted_label"))
-    samples.unpersist()
     return store.read("predictions")
 
 
 def candidate_loss_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-round training and validation Huber loss of the pooled forecaster."""
     store = TableStore(spark, scratch_path(spark, "pooled"))
-    samples, _, _ = fitted_pooled(spark, data_dir, store)
-    samples.unpersist()
+    fitted_pooled(spark, data_dir, store)
     return store.read("loss_history")
 
 
@@ -61,15 +59,13 @@ def score_test_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, model, stats = fitted_pooled(spark, data_dir, store)
     scored = bt.score_global(model, samples, stats, _stored(spark, data_dir)).drop("split")
     store.replace("test_predictions", scored)
-    samples.unpersist()
     return store.read("test_predictions")
 
 
 def next_week_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real next seven rows of each panel from its latest windows."""
     store = TableStore(spark, scratch_path(spark, "pooled"))
-    samples, model, stats = fitted_pooled(spark, data_dir, store)
-    samples.unpersist()
+    _, model, stats = fitted_pooled(spark, data_dir, store)
     return bt.next_week(model, _stored(spark, data_dir), stats)
 
 

@@ -47,7 +47,7 @@ def label_inverse(scored: DataFrame, stats: DataFrame, pred: str = "predicted_la
 
 
 def fit_global(features: DataFrame, **fit_args) -> tuple[DataFrame, pooled.FitResult]:
-    samples = pooled.flat_windows(sp.samples_global_scaled(features, carry=(TARGET, LABEL))).persist()
+    samples = pooled.flat_windows(sp.samples_global_scaled(features, carry=(TARGET, LABEL)))
     return samples, pooled.fit_huber_irls(samples, **fit_args)
 
 
@@ -113,7 +113,6 @@ def backtest_features(store: TableStore, stored: DataFrame, trained_date: str, *
     records = rn.run_records(scored, split_counts(samples), data_range(features), trained_date=trained_date,
                              model_type=MODEL_TYPE, run_id=_run_id(trained_date, "global"))
     store.append("run_records", records, key=["run_id"])
-    samples.unpersist()
     return store.read("run_records")
 
 
@@ -132,7 +131,6 @@ def backtest_window(spark: SparkSession, stored: DataFrame, store: TableStore, t
                              trained_date=trained_date, model_type=MODEL_TYPE,
                              run_id=_run_id(trained_date, "window"))
     store.append("run_records", records, key=["run_id"])
-    samples.unpersist()
     return store.read("run_records")
 
 

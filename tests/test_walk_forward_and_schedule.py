@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratewise.jobs import models as jobs
 from ratewise.models import per_series, pooled, sequence
 from ratewise.operators import features as ft
+from ratewise.plans import backtest as bt
 from ratewise.plans import walk_forward as wf
 from ratewise.session import scratch_path
 from ratewise.sources.store import TableStore
@@ -59,6 +60,25 @@ def test_sums_come_from_few_tasks(spark):
     assert found and sorted(found)[-1] <= max(2 * tasks, 8)
 
 
+class Fitted(Exception):
+    """Ends a run where the fit would begin."""
+
+
+@pytest.mark.parametrize("run", ["global"])
+def test_windows_are_made_when_read_and_not_kept(spark, sf001, monkeypatch, run):
+    kept = []
+
+    def fit(samples, **_):
+        kept.append(samples.storageLevel)
+        raise Fitted
+
+    monkeypatch.setattr(pooled, "fit_huber_irls", fit)
+    stored, store = read_table(spark, sf001, "macro_daily"), TableStore(spark, scratch_path(spark, "kept"))
+    with pytest.raises(Fitted):
+        {"global": bt.backtest_global}[run](spark, stored, store, jobs.TRAINED_DATE)
+    assert not kept[0].useMemory and not kept[0].useDisk
+
+
 def test_later_prices_do_not_reach_a_quarters_model(spark, sf001):
     stored = read_table(spark, sf001, "macro_daily").cache()
     changed = stored.withColumn("usd_krw", F.when(F.col("date") >= "2026-10-01", F.col("usd_krw") * (1 + F.dayofmonth("date")))
