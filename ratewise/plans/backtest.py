@@ -119,8 +119,9 @@ def backtest_features(store: TableStore, stored: DataFrame, trained_date: str, *
 def backtest_window(spark: SparkSession, stored: DataFrame, store: TableStore, trained_date: str,
                     **fit_args) -> DataFrame:
     """The per-window scaled variant; the model predicts the log return itself."""
-    features = ft.build_feature_table(stored)
-    samples = pooled.flat_windows(sp.samples_window_scaled(features, carry=(TARGET,))).persist()
+    write_feature_table(store, stored)
+    features = store.read("feature_table")
+    samples = pooled.flat_windows(sp.samples_window_scaled(features, carry=(TARGET,)))
     fit = pooled.fit_huber_irls(samples, **fit_args)
     pooled.save(spark, fit.model, f"{store.root}/model_window-{uuid.uuid4().hex[:12]}")
     scored = pooled.predict(fit.model, samples.where(F.col("split") == "test"), out="predicted_return")
