@@ -43,18 +43,19 @@ def period_samples(features: DataFrame, start: str, end: str, window: int = WIND
         "series_id", "date", "known", *sp.SCALED_COLUMNS, F.col(TARGET).alias("base_price"), F.col(LABEL).alias("actual_return"),
         F.min(label).over(series).alias("min"), (F.max(label).over(series) - F.min(label).over(series)).alias("range"))
     in_order = series.orderBy("date")
-    samples = (sp.minmax_scale(rows, sp.SCALED_COLUMNS, fit_on=known)
-               .withColumn("window", F.collect_list(F.array(*FEATURE_COLUMNS)).over(in_order.rowsBetween(-window, -1)))
-               .where((F.size("window") == window) & F.col("min").isNotNull() & (known | (F.col("date") >= begins)))
-               .select("series_id", F.col("date").alias("origin_date"), "window", F.col(LABEL).alias("label"),
-                       "base_price", "actual_return", "min", "range", known.alias("_train")))
-    kind = Window.partitionBy("series_id", "_train")
-    place = F.row_number().over(kind.orderBy("origin_date"))
-    first = F.ceil(F.count("*").over(kind) * (1 - CHOOSING_SHARE))
-    split = (F.when(~F.col("_train"), "test").when(F.col("_k") > F.col("_first"), "validation")
-             .when(F.col("_k") > F.col("_first") - horizon, "gap").otherwise("train"))
-    return (samples.withColumn("_k", place).withColumn("_first", first).withColumn("split", split)
-            .drop("_train", "_k", "_first"))
+    full = (F.col("_r") > window) & F.col("min").isNotNull()
+    trains = F.when(full & known, 1)
+    first = F.ceil(F.col("_trained") * (1 - CHOOSING_SHARE))
+    split = (F.when(~known, "test").when(F.col("_k") > first, "validation")
+             .when(F.col("_k") > first - horizon, "gap").otherwise("train"))
+    return (sp.minmax_scale(rows, sp.SCALED_COLUMNS, fit_on=known)
+            .withColumn("_r", F.row_number().over(in_order))
+            .withColumn("_k", F.count(trains).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_trained", F.count(trains).over(series))
+            .withColumn("window", F.collect_list(F.array(*FEATURE_COLUMNS)).over(in_order.rowsBetween(-window, -1)))
+            .where(full & (known | (F.col("date") >= begins)))
+            .select("series_id", F.col("date").alias("origin_date"), "window", F.col(LABEL).alias("label"),
+                    "base_price", "actual_return", "min", "range", split.alias("split")))
 
 
 def fit_period(samples: DataFrame, **fit_args) -> pooled.FitResult | None:
@@ -85,7 +86,7 @@ def walk_forward(spark: SparkSession, stored: DataFrame, periods: list[tuple[str
     spark.createDataFrame([], schema).write.parquet(f"{folder}/none")
     paths = [f"{folder}/none"]
     for start, end in periods:
-        samples = pooled.flat_windows(period_samples(features, start, end)).persist()
+        samples = pooled.flat_windows(period_samples(features, start, end))
         fit = fit_period(samples, **fit_args)
         if fit:
             actual = F.col("base_price") * F.exp("actual_return")
@@ -98,5 +99,4 @@ def walk_forward(spark: SparkSession, stored: DataFrame, periods: list[tuple[str
             (errors.join(trained, "series_id")
              .select("series_id", F.lit(start).cast("date").alias("quarter_start"), "n_train", "n_test", "rmse",
                      "rmse_unchanged").write.parquet(paths[-1]))
-        samples.unpersist()
     return spark.read.schema(schema).parquet(*paths)

@@ -64,7 +64,7 @@ class Fitted(Exception):
     """Ends a run where the fit would begin."""
 
 
-@pytest.mark.parametrize("run", ["global", "window"])
+@pytest.mark.parametrize("run", ["global", "window", "quarters"])
 def test_windows_are_made_when_read_and_not_kept(spark, sf001, monkeypatch, run):
     kept = []
 
@@ -73,9 +73,13 @@ def test_windows_are_made_when_read_and_not_kept(spark, sf001, monkeypatch, run)
         raise Fitted
 
     monkeypatch.setattr(pooled, "fit_huber_irls", fit)
+    monkeypatch.setattr(wf, "fit_period", fit)
     stored, store = read_table(spark, sf001, "macro_daily"), TableStore(spark, scratch_path(spark, "kept"))
     with pytest.raises(Fitted):
-        {"global": bt.backtest_global, "window": bt.backtest_window}[run](spark, stored, store, jobs.TRAINED_DATE)
+        if run == "quarters":
+            wf.walk_forward(spark, stored, [("2026-10-01", "2027-01-01")])
+        else:
+            {"global": bt.backtest_global, "window": bt.backtest_window}[run](spark, stored, store, jobs.TRAINED_DATE)
     assert not kept[0].useMemory and not kept[0].useDisk
 
 
