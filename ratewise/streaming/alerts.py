@@ -1,7 +1,8 @@
 """Alerts of better rates from a stream of quote files.
 
 Each micro-batch finds the requests that its quotes alert and appends those
-that have no alert yet, or one from a quote that arrived later.  So a batch
+that have no alert yet, or one from a quote that arrived later.  Only requests
+that wait while the batch's quotes arrive are looked at.  So a batch
 that is handed over again, or a file delivered twice, adds nothing.  When the
 stream is drained the earliest alert of each request is published.
 """
@@ -26,7 +27,10 @@ def earliest_alerts(found: DataFrame) -> DataFrame:
 
 
 def process_batch(store: TableStore, requests: DataFrame, instruments: DataFrame, batch: DataFrame) -> None:
-    alerts = rate_alerts(batch, requests, instruments)
+    arrived = batch.agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).first()
+    waiting = requests.where((F.col("requested_at") < F.lit(arrived["last"]).cast("timestamp_ntz"))
+                             & (F.col("travel_date") >= F.to_date(F.lit(arrived["first"]).cast("timestamp_ntz"))))
+    alerts = rate_alerts(batch, waiting, instruments)
     if store.exists(FOUND):
         known = earliest_alerts(store.read(FOUND)).select("request_id", F.col("alerted_at").alias("_at"),
                                                           F.col("quote_date").alias("_date"))

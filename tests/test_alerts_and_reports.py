@@ -52,6 +52,15 @@ def test_streamed_alerts_keep_the_first_to_arrive(spark, sf001, requests):
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, found.collect()))
 
 
+def test_batches_look_at_waiting_requests_only(spark, sf001, requests, monkeypatch):
+    seen, found = [], alerts.rate_alerts
+    monkeypatch.setattr(alerts, "rate_alerts", lambda quotes, asked, codes: seen.append(asked) or found(quotes, asked, codes))
+    store = TableStore(spark, scratch_path(spark, "alerts"))
+    for rows in ([quote(10, 1390.0, at(21))], [quote(4, 1390.0, at(4))], []):
+        alerts.process_batch(store, requests, read_table(spark, sf001, "instruments"), spark.createDataFrame(rows, QUOTES_SCHEMA))
+    assert [{r["request_id"] for r in asked.collect()} for asked in seen] == [{1}, {1, 3, 4}, set()]
+
+
 def test_answered_requests_are_not_broadcast(spark, sf001, requests, monkeypatch):
     plans, commit = [], TableStore._commit
 
