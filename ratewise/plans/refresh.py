@@ -16,7 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ratewise.catalog import MARKET_MEASURES, STORED_COLUMNS, market_codes
+from ratewise.catalog import MARKET_MEASURES, RATE_MEASURES, STORED_COLUMNS, market_codes, rate_codes
 from ratewise.operators import align as al
 from ratewise.operators import panel_store as ps
 from ratewise.sources.quotes import quote_scan
@@ -133,24 +133,29 @@ def replay_schedule_batched(stored: DataFrame, panels: DataFrame, quotes: DataFr
     every earlier run's integrated dates before that run's day, a running
     maximum read with one range window over runs.  Work
     grows with rows times runs, as running the refreshes one by one does, but
-    without a separate plan, shuffle and write per run.  Market history a
-    panel's new rows cannot depend on is cut first (:func:`history_cut`), so
-    only recent rows are copied per run.
+    without a separate plan, shuffle and write per run.  History that the rows
+    a run inserts cannot depend on is left out of that run
+    (:func:`history_cuts`), so each run gets recent rows only, and panels that
+    never had a value of some measure, which get no rows, are left out of all
+    runs.  ``as_ofs`` ascend.
     """
     runs = F.array(*[F.struct(F.lit(i).alias("run"), _ts(a).alias("as_of")) for i, a in enumerate(as_ofs)])
-    ids = panels.select("series_id").distinct()
-    cut = history_cut(quotes, instruments, stored, as_ofs[0])
-    quotes = (quotes.join(cut, "series_id", "left")
-              .where(F.col("_cut").isNull() | (F.col("date") >= F.col("_cut"))).drop("_cut"))
-
-    def per_run(df: DataFrame) -> DataFrame:
-        seen = F.filter(runs, lambda r: r["as_of"] > F.col("loaded_at"))
-        return (df.join(ids, "series_id", "left_semi").select("*", F.explode(seen).alias("_r"))
+    lacking = al.missing_measures(
+        quotes.where(_present("close")).join(F.broadcast(market_codes(instruments)), F.col("instrument") == F.col("code")),
+        rates.where(_present("value")).join(F.broadcast(rate_codes(instruments)), F.col("indicator") == F.col("code")))
+    ids = panels.select("series_id").distinct().join(lacking, "series_id", "left_anti")
+    cuts = history_cuts(quotes, rates, instruments, stored, as_ofs, history_days)
+
+    def per_run(df: DataFrame, cut) -> DataFrame:
+        seen = F.filter(runs, lambda r: (r["as_of"] > F.col("loaded_at"))
+                        & F.coalesce(F.col("date") >= cut(r["run"]), F.lit(True)))
+        return (df.join(ids, "series_id", "left_semi").join(cuts, "series_id", "left")
+                .select(*df.columns, F.explode(seen).alias("_r"))
                 .withColumn("series_id", F.concat("series_id", F.lit(_RUN_SEP), F.col("_r.run").cast("string")))
                 .drop("_r"))
 
-    closes = quote_scan(per_run(quotes), instruments, cluster_by_series=True)
-    obs = rate_scan(per_run(rates), instruments, cluster_by_series=True)
+    closes = quote_scan(per_run(quotes, lambda run: F.col("_cuts.quotes")[run]), instruments, cluster_by_series=True)
+    obs = rate_scan(per_run(rates, lambda run: F.col("_cuts.rates")[F.least(run, F.lit(1))]), instruments, cluster_by_series=True)
     panel = al.integrate_panel(closes, obs)
     as_of_by_run = F.element_at(runs, F.col("run") + 1)["as_of"]
     panel = (panel.withColumn("run", F.substring_index("series_id", _RUN_SEP, -1).cast("int"))
@@ -171,31 +176,56 @@ def replay_schedule_batched(stored: DataFrame, panels: DataFrame, quotes: DataFr
     return stored.select(*STORED_COLUMNS).unionByName(inserted)
 
 
-def history_cut(quotes: DataFrame, instruments: DataFrame, stored: DataFrame, first_as_of: str) -> DataFrame:
-    """Per panel, the earliest market date the replay still needs: ``series_id, _cut``.
+def _present(value: str):
+    return F.col(value).isNotNull() & ~F.isnan(value)
 
-    Rows inserted by any run are dated after the panel's stored mark.  If
-    every market measure has a close dated at or before the mark that is
-    present in every run's view (all deliveries of that key carry a close,
-    and the first arrived before the first run), the filled values after the
-    mark depend only on market rows from the earliest such date on: the
-    nearest known value before any later day lies at or after it, and so do
-    the rows counted between.  Panels without such a date for every measure,
-    or without a mark, get no cut.  Rate observations are never cut.
+
+def _always_known(rows: DataFrame, value: str) -> DataFrame:
+    """Keys whose every delivery has a value, with the time of the first: known to all runs after it."""
+    return (rows.groupBy("series_id", "measure", "date")
+            .agg(F.min(_present(value).cast("int")).alias("_present"), F.min("loaded_at").alias("_first"))
+            .where((F.col("_present") == 1) & F.col("_first").isNotNull()).drop("_present"))
+
+
+def history_cuts(quotes: DataFrame, rates: DataFrame, instruments: DataFrame, stored: DataFrame, as_ofs: list[str],
+                 history_days: int) -> DataFrame:
+    """Per panel, the earliest dates that the replay still needs: ``series_id, _cuts``.
+
+    ``_cuts.quotes`` has a market date for each run, ``_cuts.rates`` a date of
+    observations for the first run and one for the others; NULL is no cut.
+
+    Rows inserted by a run are dated after the panel's mark.  Their filled
+    values depend only on market rows from the earliest of the measures' last
+    known closes at or before that mark: the nearest known value before any
+    later day lies at or after it, and so do the rows counted between.  Closes
+    dated up to the stored mark count from the first run on.  Later ones count
+    from the run after the first that sees them dated before its own day, as
+    that run stores their day or finds it stored.  The rates in force from such
+    a date on depend only on each measure's last observation up to it and on
+    later ones.  Panels where the first run lacks a measure get no cuts.
     """
-    codes = F.broadcast(market_codes(instruments))
-    q = (quotes.where(F.dayofweek("date").between(2, 6))
-         .join(codes, F.col("instrument") == codes["code"]))
-    present = F.col("close").isNotNull() & ~F.isnan("close")
-    keys = (q.groupBy("series_id", "measure", "date")
-            .agg(F.min(present.cast("int")).alias("_all_present"), F.min("loaded_at").alias("_first"))
-            .where((F.col("_all_present") == 1) & (F.col("_first") < _ts(first_as_of))))
     marks = stored.groupBy("series_id").agg(F.max("date").alias("_mark"))
-    last_known = (keys.join(marks, "series_id").where(F.col("date") <= F.col("_mark"))
-                  .groupBy("series_id", "measure").agg(F.max("date").alias("_c")))
-    return (last_known.groupBy("series_id")
-            .agg(F.min("_c").alias("_cut"), F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") == len(MARKET_MEASURES)).select("series_id", "_cut"))
+    market, published = F.broadcast(market_codes(instruments)), F.broadcast(rate_codes(instruments))
+    closes = _always_known(quotes.where(F.dayofweek("date").between(2, 6))
+                           .join(market, F.col("instrument") == market["code"]), "close").join(marks, "series_id", "left")
+    observations = _always_known(rates.join(published, F.col("indicator") == published["code"]), "value")
+    times, at_first = F.array(*map(_ts, as_ofs)), F.col("_first") < _ts(as_ofs[0])
+    before = F.size(F.filter(times, lambda t: (t <= F.col("_first")) | (F.to_date(t) <= F.col("date"))))
+    fetched = F.col("date") >= F.date_sub(F.to_date(_ts(as_ofs[-1])), history_days)
+    counts_from = F.when(F.col("date") <= F.col("_mark"), F.when(at_first, 0)).when(fetched, before + 1)
+    last = closes.groupBy("series_id", "measure", counts_from.alias("_from")).agg(F.max("date").alias("_last"))
+    runs = range(max(2, len(as_ofs)))
+    by_run = last.groupBy("series_id", "measure").agg(
+        *[F.max(F.when(F.col("_from") <= run, F.col("_last"))).alias(f"_{run}") for run in runs])
+
+    def earliest(name: str, measures: list[str]):
+        return F.when(F.count(name) == len(measures), F.min(name))
+
+    quote_cuts = by_run.groupBy("series_id").agg(F.array(*[earliest(f"_{run}", MARKET_MEASURES) for run in runs]).alias("quotes"))
+    rate_cuts = (observations.where(at_first).join(quote_cuts, "series_id").groupBy("series_id", "quotes", "measure")
+                 .agg(*[F.max(F.when(F.col("date") <= F.col("quotes")[run], F.col("date"))).alias(f"_{run}") for run in (0, 1)])
+                 .groupBy("series_id", "quotes").agg(F.array(*[earliest(f"_{run}", RATE_MEASURES) for run in (0, 1)]).alias("rates")))
+    return rate_cuts.where(F.col("rates")[1].isNotNull()).select("series_id", F.struct("quotes", "rates").alias("_cuts"))
 
 
 def replay_store_batched(store: TableStore, name: str, panels: DataFrame, quotes: DataFrame, rates: DataFrame,

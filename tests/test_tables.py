@@ -1,5 +1,6 @@
 """Jobs over the bundled test tables, including the odd copy with nulls and repeats."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -67,3 +68,34 @@ def test_batched_replay_equals_run_by_run(spark, sf001):
     a = rf.replay_store_batched(s1, "macro_daily", panels, quotes, rates, ins, as_ofs)
     b = rf.replay_schedule(s2, "macro_daily", panels, quotes, rates, ins, as_ofs)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_replay_gives_each_run_only_the_history_it_needs(spark, sf001):
+    """Made-up panels: one stored, one new without stored rows, one without any close of gold."""
+    quotes, rates, ins, stored = [read_table(spark, sf001, t).where(f"{key} >= '{first}'") for t, key, first in (
+        ("quotes", "date", "2026-01-01"), ("rates", "date", "2025-06-01"), ("instruments", "code", ""), ("macro_daily", "date", "2026-01-01"))]
+    one = stored.agg(F.min("series_id")).first()[0]
+
+    def panels_of(df, *names):
+        own = df.where(F.col("series_id") == one)
+        return own.withColumn("series_id", F.explode(F.array(*map(F.lit, names))))
+
+    gold = [r["code"] for r in ins.where("measure = 'gold'").collect()]
+    quotes = (panels_of(quotes, "stored", "new", "no gold")
+              .where((F.col("series_id") != "no gold") | ~F.col("instrument").isin(gold)).cache())
+    rates = panels_of(rates, "stored", "new", "no gold").cache()
+    stored = panels_of(stored, "stored").where("date < '2026-07-01'").cache()
+    panels = quotes.select("series_id").distinct()
+    as_ofs = rf.schedule("2026-07-02T03:00:00", "2026-11-01T03:00:00", 30)
+    cuts = {r["series_id"]: r["_cuts"] for r in rf.history_cuts(quotes, rates, ins, stored, as_ofs, 15 * 365).collect()}
+    assert set(cuts) == {"stored", "new"} and cuts["new"].quotes[0] is None
+    for name, cut in cuts.items():
+        assert all((dt.date.fromisoformat(a[:10]) - day).days < 45 for a, day in zip(as_ofs[1:], cut.quotes[1:])), name
+        assert cut.rates[1] > dt.date(2026, 3, 1)
+    tables = []
+    for replay in (rf.replay_store_batched, rf.replay_schedule):
+        store = TableStore(spark, scratch_path(spark, "replay-history"))
+        store.replace("macro_daily", stored)
+        tables.append(replay(store, "macro_daily", panels, quotes, rates, ins, as_ofs).cache())
+    assert tables[0].where("series_id = 'new'").count() > 100
+    assert tables[0].exceptAll(tables[1]).count() == tables[1].exceptAll(tables[0]).count() == 0
