@@ -104,6 +104,8 @@ def process_batch(store: TableStore, instruments: DataFrame, kind: str, batch: D
     stream hands it over again.
     """
     land_batch(store, f"landed_{kind}", batch, batch_id)
+    if not (store.exists("landed_quotes") and store.exists("landed_rates")):
+        return  # no panel has rows without both; the first batch of the other kind rebuilds from all that landed
     touched = batch.select("series_id").distinct()
     quotes = _landed(store, "landed_quotes", QUOTES_SCHEMA)
     rates = _landed(store, "landed_rates", RATES_SCHEMA)
@@ -129,6 +131,7 @@ def process_batch(store: TableStore, instruments: DataFrame, kind: str, batch: D
 def run(spark: SparkSession, quotes_dir: str, rates_dir: str, instruments: DataFrame, store: TableStore,
         checkpoint_root: str, files_per_batch: int | None = None, bounded: bool = True) -> DataFrame:
     """Drain both landing folders (quotes, then rates) into the stored table; return it."""
+    store.ensure(TABLE, STORED_SCHEMA)
     for kind, source, schema in (("quotes", quotes_dir, QUOTES_SCHEMA), ("rates", rates_dir, RATES_SCHEMA)):
         run_file_stream(spark, source, schema, f"{checkpoint_root}/{kind}",
                         lambda df, bid, k=kind: process_batch(store, instruments, k, df, bid, bounded=bounded),

@@ -90,3 +90,15 @@ def test_a_day_that_a_revision_ends_leaves_the_streamed_table(spark, sf001, few_
     assert set(found) == set(expected) | kept
     assert sum(str(d) in days for d in found) == 1
     assert all(found[d] == pytest.approx(v) for d, v in expected.items())
+
+
+def test_quotes_without_rates_are_landed_and_nothing_is_computed(spark, sf001, few_quotes):
+    instruments, rates = read_table(spark, sf001, "instruments"), read_table(spark, sf001, "rates")
+    store = TableStore(spark, scratch_path(spark, "quotes-first"))
+    refresh.process_batch(store, instruments, "quotes", few_quotes, 0)
+    assert store.read("landed_quotes").count() == few_quotes.count() and not store.exists(refresh.INSERTED)
+    refresh.process_batch(store, instruments, "rates", rates, 0)
+    columns = ["series_id", "date", "usd_krw", "us_rate"]
+    rebuilt, found = integrated_panels(few_quotes, rates, instruments).select(*columns), store.read("macro_daily").select(*columns)
+    assert found.count() > 0
+    assert found.exceptAll(rebuilt).count() == rebuilt.exceptAll(found).count() == 0
